@@ -1,0 +1,45 @@
+"""Extension points for user Python code.
+
+The library's own pipelines use built-in expressions only. These helpers let a
+user plug in Python where no built-in expression fits, always through the
+Arrow-batched paths (vectorized UDFs and ``mapInPandas``), never row by row.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def udf_scalar(df: DataFrame, fn: Callable[[pd.Series], pd.Series], col: str, out: str,
+               return_type: T.DataType | str = "string") -> DataFrame:
+    """Apply a vectorized function ``pd.Series -> pd.Series`` to one column."""
+    f = F.pandas_udf(fn, return_type)
+    return df.withColumn(out, f(F.col(col)))
+
+
+def udf_sql(spark: SparkSession, name: str, fn: Callable[[pd.Series], pd.Series],
+            return_type: T.DataType | str = "string") -> Callable[..., Column]:
+    """Register a vectorized function under ``name`` so SQL can call it."""
+    return spark.udf.register(name, F.pandas_udf(fn, return_type))
+
+
+def udf_map(df: DataFrame, fn: Callable[[pd.Series], pd.Series], col: str,
+            keys: list[str]) -> DataFrame:
+    """Apply a function returning one dict per value, then spread ``keys`` into columns."""
+    f = F.pandas_udf(fn, T.MapType(T.StringType(), T.StringType()))
+    mapped = df.withColumn("_map", f(F.col(col)))
+    return mapped.withColumns({k: F.try_element_at("_map", F.lit(k)) for k in keys}).drop("_map")
+
+
+def map_records(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame],
+                schema: T.StructType | str) -> DataFrame:
+    """Apply ``fn`` to every Arrow batch of records; evaluated lazily like any transform."""
+    def batches(it: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in it:
+            yield fn(pdf)
+    return df.mapInPandas(batches, schema)
