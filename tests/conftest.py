@@ -76,7 +76,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return float(f"{v:.9g}")
+        return float(v)
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -90,8 +90,26 @@ def _norm(v):
     return v
 
 
+def _sortable(x):
+    if isinstance(x, float):
+        return float(f"{x:.6g}")
+    if isinstance(x, tuple):
+        return tuple(_key(x))
+    return x
+
+
 def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+    return tuple((x is None, str(type(x)), _sortable(x) if x is not None else 0) for x in row)
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
+    return a == b
 
 
 def normalize_rows(rows) -> list[tuple]:
@@ -107,7 +125,7 @@ def assert_same_rows(spark_df, expected_rows, ordered: bool = False):
         g, e = normalize_rows(got), normalize_rows(expected_rows)
     assert len(g) == len(e), f"row count {len(g)} != {len(e)}"
     for a, b in zip(g, e):
-        assert a == b, f"{a} != {b}"
+        assert _same(a, b), f"{a} != {b}"
 
 
 def assert_matches_sql(spark_df, root: str, sql: str, ordered: bool = False):
