@@ -34,15 +34,21 @@ def regex_fields(c: ColumnOrName, pattern: str, names: list[str]) -> Column:
     """Capture groups of a whole-line ``pattern`` as a struct of named text fields.
 
     The pattern is applied in one pass: the line is rewritten to its groups joined
-    by a separator and then split, instead of running one regex per field. Lines
-    that do not match give a struct of NULLs.
+    by a control character and then split, instead of running one regex per
+    field. Lines that already contain that character take the per-field path.
+    Lines that do not match give a struct of NULLs; a group that does not take
+    part in the match gives the empty string.
     """
     c = _c(c)
     sep = "\u0001"
     joined = F.regexp_replace(c, pattern, sep.join(f"${i + 1}" for i in range(len(names))))
     parts = F.split(joined, sep, -1)
     matched = c.rlike(pattern)
-    return F.struct(*[F.when(matched, F.get(parts, i)).alias(n) for i, n in enumerate(names)])
+    plain = ~F.contains(c, F.lit(sep))
+    return F.struct(*[
+        F.when(matched, F.when(plain, F.get(parts, i))
+               .otherwise(F.regexp_extract(c, pattern, i + 1))).alias(n)
+        for i, n in enumerate(names)])
 
 
 def explode_array(c: ColumnOrName, keep_empty: bool = False) -> Column:
