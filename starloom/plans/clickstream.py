@@ -83,6 +83,27 @@ def avg_plays_between_visits(log: DataFrame, marker_page: str = HOME,
     return runs.agg(F.avg("plays").alias("avg_plays"))
 
 
+def approx_daily_listeners(log: DataFrame, rsd: float = 0.01, exact_below: int = 100) -> DataFrame:
+    """Distinct listening users per UTC day from a HyperLogLog++ sketch, plus
+    exact play counts.
+
+    Sketches are merged per day without shuffling user ids. With ``rsd`` 0.01
+    the relative standard error is 1%. Days whose estimate is small (at most
+    1.5 x ``exact_below``) are recounted exactly; only those days' rows take
+    part in that second pass, and the list of days is one row per day.
+    """
+    plays = known_users(log.where(F.col("page") == NEXT_SONG)).select(
+        F.to_date(from_epoch_millis("ts")).alias("play_date"), "userId")
+    sketched = plays.groupBy("play_date").agg(
+        F.approx_count_distinct("userId", rsd).alias("_approx"), F.count(F.lit(1)).alias("plays"))
+    small = sketched.where(F.col("_approx") <= int(exact_below * 1.5)).select("play_date")
+    exact = (plays.join(F.broadcast(small), "play_date", "left_semi")
+             .groupBy("play_date").agg(F.count_distinct("userId").alias("_exact")))
+    return (sketched.join(exact, "play_date", "left")
+            .select("play_date", F.coalesce("_exact", "_approx").cast("bigint").alias("listeners"),
+                    "plays"))
+
+
 # ---------------------------------------------------------------- jobs over a table folder
 
 def _log(spark: SparkSession, root: str) -> DataFrame:
@@ -117,6 +138,10 @@ def avg_plays_between_home_visits_job(spark: SparkSession, root: str) -> DataFra
     return avg_plays_between_visits(_log(spark, root))
 
 
+def approx_daily_listeners_job(spark: SparkSession, root: str) -> DataFrame:
+    return approx_daily_listeners(_log(spark, root))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB dialect)
 
 PLAYS_BY_HOUR_SQL = """
