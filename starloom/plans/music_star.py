@@ -550,9 +550,10 @@ FROM {_PLAYS} p JOIN song_catalog c
 """
 
 DIM_SONGS_SQL = """
-SELECT song_id, arg_min(title, source_file) AS title, arg_min(artist_id, source_file) AS artist_id,
-       arg_min(year, source_file) AS year, arg_min(duration, source_file) AS duration
-FROM song_catalog GROUP BY song_id
+SELECT song_id, r.title, r.artist_id, r.year, r.duration
+FROM (SELECT song_id, arg_min({'title': title, 'artist_id': artist_id, 'year': year,
+                               'duration': duration}, source_file) AS r
+      FROM song_catalog GROUP BY song_id)
 """
 
 DIM_ARTISTS_SQL = """
@@ -572,12 +573,12 @@ FROM {_PLAYS}
 """
 
 DIM_USERS_CURRENT_SQL = f"""
-SELECT TRY_CAST(userId AS BIGINT) AS user_id,
-       arg_min(firstName, (ts, sessionId, itemInSession)) AS first_name,
-       arg_min(lastName, (ts, sessionId, itemInSession)) AS last_name,
-       arg_min(gender, (ts, sessionId, itemInSession)) AS gender,
-       arg_max(level, (ts, sessionId, itemInSession)) AS level
-FROM {_PLAYS} GROUP BY 1
+SELECT user_id, f.first_name, f.last_name, f.gender, level
+FROM (SELECT TRY_CAST(userId AS BIGINT) AS user_id,
+             arg_min({{'first_name': firstName, 'last_name': lastName, 'gender': gender}},
+                     (ts, sessionId, itemInSession)) AS f,
+             arg_max(level, (ts, sessionId, itemInSession)) AS level
+      FROM {_PLAYS} GROUP BY 1)
 """
 
 DIM_TIME_SQL = f"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starloom.functions.time import year_range
 from starloom.operators.aggregates import top_k
@@ -30,7 +31,7 @@ def reviews_to_columnar(reviews: DataFrame, path: str, codec: str = "zstd") -> D
     """Store reviews as compressed Parquet partitioned by review year; read back with the declared schema."""
     write_parquet(reviews.withColumn("review_year", F.year("review_date")), path,
                   partition_by=["review_year"], codec=codec)
-    schema = REVIEWS.add("review_year", "int")
+    schema = T.StructType(REVIEWS.fields + [T.StructField("review_year", T.IntegerType())])
     return read_parquet(reviews.sparkSession, path, schema).drop("review_year")
 
 
