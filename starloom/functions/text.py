@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -30,25 +30,31 @@ def split_tokens(c: ColumnOrName, pattern: str = ASCII_WHITESPACE_RUN) -> Column
     return F.split(_c(c), pattern, -1)
 
 
-def regex_fields(c: ColumnOrName, pattern: str, names: list[str]) -> Column:
-    """Capture groups of a whole-line ``pattern`` as a struct of named text fields.
+def regex_groups(c: ColumnOrName, pattern: str, n: int) -> Column:
+    """The ``n`` capture groups of a whole-line ``pattern`` as an array of text,
+    or NULL when the line does not match. A group that takes no part in the
+    match gives the empty string.
 
-    The pattern is applied in one pass: the line is rewritten to its groups joined
-    by a control character and then split, instead of running one regex per
-    field. Lines that already contain that character take the per-field path.
-    Lines that do not match give a struct of NULLs; a group that does not take
-    part in the match gives the empty string.
+    The pattern is applied in one pass: the line is rewritten to its groups
+    joined by a control character and then split, instead of running one regex
+    per group. Lines that already contain that character take the per-group
+    path. Select the result as a column of its own before reading its
+    elements, so that the matching runs once per line.
     """
     c = _c(c)
     sep = "\u0001"
-    joined = F.regexp_replace(c, pattern, sep.join(f"${i + 1}" for i in range(len(names))))
-    parts = F.split(joined, sep, -1)
-    matched = c.rlike(pattern)
-    plain = ~F.contains(c, F.lit(sep))
-    return F.struct(*[
-        F.when(matched, F.when(plain, F.get(parts, i))
-               .otherwise(F.regexp_extract(c, pattern, i + 1))).alias(n)
-        for i, n in enumerate(names)])
+    joined = F.split(F.regexp_replace(c, pattern, sep.join(f"${i + 1}" for i in range(n))), sep, -1)
+    per_group = F.array(*[F.regexp_extract(c, pattern, i + 1) for i in range(n)])
+    return F.when(c.rlike(pattern),
+                  F.when(~F.contains(c, F.lit(sep)), joined).otherwise(per_group))
+
+
+def regex_fields(df: DataFrame, col: str, pattern: str, names: list[str], out: str) -> DataFrame:
+    """Add struct column ``out`` holding the named capture groups of ``col``
+    (all NULL when the line does not match)."""
+    staged = df.withColumn("_groups", regex_groups(col, pattern, len(names)))
+    return staged.withColumn(out, F.struct(*[F.get(F.col("_groups"), i).alias(n)
+                                             for i, n in enumerate(names)])).drop("_groups")
 
 
 def explode_array(c: ColumnOrName, keep_empty: bool = False) -> Column:

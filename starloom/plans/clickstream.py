@@ -88,15 +88,22 @@ def approx_daily_listeners(log: DataFrame, rsd: float = 0.01, exact_below: int =
     exact play counts.
 
     Sketches are merged per day without shuffling user ids. With ``rsd`` 0.01
-    the relative standard error is 1%. Days whose estimate is small (at most
-    1.5 x ``exact_below``) are recounted exactly; only those days' rows take
-    part in that second pass, and the list of days is one row per day.
+    the relative standard error is 1%. The per-day table (one row per day) is
+    checkpointed; days whose estimate is small (at most 1.5 x ``exact_below``)
+    are then recounted exactly, a pass that reads only those days' rows and is
+    skipped when there are none.
     """
     plays = known_users(log.where(F.col("page") == NEXT_SONG)).select(
         F.to_date(from_epoch_millis("ts")).alias("play_date"), "userId")
-    sketched = plays.groupBy("play_date").agg(
-        F.approx_count_distinct("userId", rsd).alias("_approx"), F.count(F.lit(1)).alias("plays"))
+    sketched = (plays.groupBy("play_date")
+                .agg(F.approx_count_distinct("userId", rsd).alias("_approx"),
+                     F.count(F.lit(1)).alias("plays"))
+                .checkpoint())
     small = sketched.where(F.col("_approx") <= int(exact_below * 1.5)).select("play_date")
+    if not small.head(1):
+        return sketched.select("play_date", F.col("_approx").cast("bigint").alias("listeners"),
+                               "plays")
+    # One row per small day: bounded by the number of days in the log.
     exact = (plays.join(F.broadcast(small), "play_date", "left_semi")
              .groupBy("play_date").agg(F.count_distinct("userId").alias("_exact")))
     return (sketched.join(exact, "play_date", "left")

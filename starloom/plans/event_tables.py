@@ -67,9 +67,11 @@ def csv_fields(line: Column, n: int = len(EVENT_HEADER)) -> Column:
 def parse_event_lines(lines: DataFrame) -> DataFrame:
     """All 17 columns of every well-formed data line, as text, tagged with
     ``source_file`` and ``line_no``."""
+    # Exploding a list of zero or one parsed line drops malformed lines without
+    # a filter that the optimizer would push below, and re-run, the parse.
     fields = (lines.where(F.col("line") != HEADER_LINE)
-              .select("source_file", "line_no", csv_fields(F.col("line")).alias("_f"))
-              .where(F.col("_f").isNotNull()))
+              .select("source_file", "line_no",
+                      F.explode(F.array_compact(F.array(csv_fields(F.col("line"))))).alias("_f")))
     return fields.select("source_file", "line_no",
                          *[F.get(F.col("_f"), i).alias(name) for i, name in enumerate(EVENT_HEADER)])
 

@@ -2,7 +2,7 @@
 
 Each raw line is matched once against the full Common Log Format shape; the
 fields are then cut out of that one match (see
-:func:`starloom.functions.text.regex_fields`), all as built-in expressions, so
+:func:`starloom.functions.text.regex_groups`), all as built-in expressions, so
 parsing stays inside generated code and never calls Python. A line that does
 not match keeps its text with every field NULL and ``parsed`` false, so no
 input row is lost.
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.text import regex_fields
+from starloom.functions.text import regex_groups
 from starloom.functions.time import parse_log_time
 from starloom.operators.aggregates import top_k
 from starloom.tables import read_table
@@ -28,34 +28,35 @@ ACCESS_COLUMNS = ["host", "client_identd", "user_id", "date_time", "method", "en
                   "response_code", "content_size", "parsed"]
 
 
-def parse_access_line(line: Column) -> Column:
-    """A raw access-log line as a struct of the nine typed fields plus ``parsed``."""
-    f = regex_fields(line, ACCESS_LINE, ACCESS_FIELDS)
-    when_time = parse_log_time(f["time"])
-    parsed = f["host"].isNotNull() & when_time.isNotNull()
-
-    def keep(c: Column) -> Column:
+def access_log_table(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
+    """One typed row per raw line; ``keep`` carries extra input columns along.
+
+    The work is staged in three projections (match, time, fields) so that each
+    regular expression and the time parse run once per line.
+    """
+    g = F.col("_g")
+    matched = lines.select(*keep, F.col(line_col).alias("line"),
+                           regex_groups(F.col(line_col), ACCESS_LINE, len(ACCESS_FIELDS)).alias("_g"))
+    timed = matched.withColumn("_t", parse_log_time(F.get(g, 3)))
+    parsed = F.col("_t").isNotNull()
+
+    def keep_if(c: Column) -> Column:
         return F.when(parsed, c)
 
-    return F.struct(
-        keep(f["host"]).alias("host"),
-        keep(f["client_identd"]).alias("client_identd"),
-        keep(f["user_id"]).alias("user_id"),
-        keep(when_time).alias("date_time"),
-        keep(f["method"]).alias("method"),
-        keep(f["endpoint"]).alias("endpoint"),
-        keep(F.when(f["protocol"] != "", f["protocol"])).alias("protocol"),
-        keep(f["status"].cast("int")).alias("response_code"),
-        keep(F.when(f["size"] == "-", F.lit(0).cast("bigint"))
-             .otherwise(f["size"].try_cast("bigint"))).alias("content_size"),
-        F.coalesce(parsed, F.lit(False)).alias("parsed"))
-
-
-def access_log_table(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
-    """One typed row per raw line; ``keep`` carries extra input columns along."""
-    return (lines.select(*keep, F.col(line_col).alias("line"),
-                         parse_access_line(F.col(line_col)).alias("_f"))
-            .select(*keep, "line", *[F.col(f"_f.{c}").alias(c) for c in ACCESS_COLUMNS]))
+    size = F.get(g, 8)
+    return timed.select(
+        *keep, "line",
+        keep_if(F.get(g, 0)).alias("host"),
+        keep_if(F.get(g, 1)).alias("client_identd"),
+        keep_if(F.get(g, 2)).alias("user_id"),
+        F.col("_t").alias("date_time"),
+        keep_if(F.get(g, 4)).alias("method"),
+        keep_if(F.get(g, 5)).alias("endpoint"),
+        keep_if(F.when(F.get(g, 6) != "", F.get(g, 6))).alias("protocol"),
+        keep_if(F.get(g, 7).cast("int")).alias("response_code"),
+        keep_if(F.when(size == "-", F.lit(0).cast("bigint")).otherwise(size.try_cast("bigint"))
+                ).alias("content_size"),
+        parsed.alias("parsed"))
 
 
 def parsed_requests(lines: DataFrame) -> DataFrame:

@@ -150,7 +150,7 @@ def test_text_functions(spark):
 
 def test_regex_fields_with_separator_in_text(spark):
     df = spark.createDataFrame([("k1=v\u0001x",), ("k2=w",), ("junk",)], "line string")
-    out = df.select(regex_fields("line", r"^([a-z0-9]+)=(.*)$", ["k", "v"]).alias("f")).collect()
+    out = regex_fields(df, "line", r"^([a-z0-9]+)=(.*)$", ["k", "v"], "f").collect()
     assert (out[0].f.k, out[0].f.v) == ("k1", "v\u0001x")
     assert (out[1].f.k, out[1].f.v) == ("k2", "w")
     assert out[2].f.k is None
