@@ -23,7 +23,10 @@ def write_colocated(df: DataFrame, table: str, key: str | Sequence[str], buckets
     sorts each bucket file, which tightens Parquet min/max statistics.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    writer = df.write.mode("overwrite").format("parquet").option("path", path)
+    # Hash partitioning into as many partitions as buckets uses the bucket
+    # hash, so each write task holds exactly one bucket and writes one file.
+    writer = (df.repartition(buckets, *keys).write.mode("overwrite").format("parquet")
+              .option("path", path))
     writer = writer.bucketBy(buckets, *keys)
     if sort_by:
         writer = writer.sortBy(*sort_by)

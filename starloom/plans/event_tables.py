@@ -133,9 +133,16 @@ def lookup(table: DataFrame, **equals) -> DataFrame:
 
 # ---------------------------------------------------------------- jobs over a table folder
 
+# Above this many input lines the consolidated CSV is written as parallel parts
+# instead of one file, which would put the whole output through one task.
+SINGLE_FILE_MAX_LINES = 5_000_000
+
+
 def consolidate_event_files_job(spark: SparkSession, root: str) -> DataFrame:
     path = f"{new_run_dir(spark, 'event_datafile')}/event_datafile_new.csv"
-    return consolidate_event_files(read_table(spark, root, "event_lines"), path)
+    lines = read_table(spark, root, "event_lines")
+    small = lines.limit(SINGLE_FILE_MAX_LINES + 1).count() <= SINGLE_FILE_MAX_LINES
+    return consolidate_event_files(lines, path, single_file=small)
 
 
 def _stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:

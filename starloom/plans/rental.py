@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.time import date_key, is_weekend, load_stamp
-from starloom.operators.aggregates import cube, cuboid, top_k
+from starloom.operators.aggregates import cube, cuboid, grouping_sets, top_k, union_subtotals
 from starloom.operators.quality import check_foreign_key, warn_failures
 from starloom.session import new_run_dir
 from starloom.sources.files import write_parquet
@@ -75,6 +75,33 @@ def revenue_cube(lineitem: DataFrame, orders: DataFrame, supplier: DataFrame, na
                       F.col("revenue").cast(REVENUE).alias("revenue"))
 
 
+def _month_country(lineitem, orders, supplier, nation, region) -> DataFrame:
+    stores = store_country(supplier, nation, region).select("s_suppkey", F.col("r_name").alias("country"))
+    return (payments(lineitem, orders)
+            .join(stores, F.col("l_suppkey") == F.col("s_suppkey"), "inner")
+            .select(F.month("o_orderdate").alias("month"), "country", "amount"))
+
+
+REVENUE_SETS = [["month", "country"], ["month"], ["country"], []]
+
+
+def revenue_grouping_sets(lineitem, orders, supplier, nation, region) -> DataFrame:
+    """The cube's cells as four explicit grouping sets, computed in one scan."""
+    out = grouping_sets(_month_country(lineitem, orders, supplier, nation, region), REVENUE_SETS,
+                        "amount")
+    return out.select("month", "country", "month_total", "country_total",
+                      F.col("revenue").cast(REVENUE).alias("revenue"))
+
+
+def revenue_subtotals_by_union(lineitem, orders, supplier, nation, region) -> DataFrame:
+    """The cube's cells as four grouped sums unioned (four aggregations of one
+    input), kept to compare against the single-scan cube."""
+    out = union_subtotals(_month_country(lineitem, orders, supplier, nation, region), REVENUE_SETS,
+                          "amount")
+    return out.select("month", "country", "month_total", "country_total",
+                      F.col("revenue").cast(REVENUE).alias("revenue"))
+
+
 def rental_cells(lineitem: DataFrame, orders: DataFrame, part: DataFrame, customer: DataFrame,
                  nation: DataFrame) -> DataFrame:
     """Payments labelled with day of month, film rating and customer city."""
@@ -284,6 +311,15 @@ def revenue_cube_job(spark: SparkSession, root: str) -> DataFrame:
     return revenue_cube(*_t(spark, root, "lineitem", "orders", "supplier", "nation", "region"))
 
 
+def revenue_grouping_sets_job(spark: SparkSession, root: str) -> DataFrame:
+    return revenue_grouping_sets(*_t(spark, root, "lineitem", "orders", "supplier", "nation", "region"))
+
+
+def revenue_subtotals_by_union_job(spark: SparkSession, root: str) -> DataFrame:
+    return revenue_subtotals_by_union(
+        *_t(spark, root, "lineitem", "orders", "supplier", "nation", "region"))
+
+
 def revenue_base_cuboid_job(spark: SparkSession, root: str) -> DataFrame:
     return revenue_base_cuboid(*_t(spark, root, "lineitem", "orders", "part", "customer", "nation"))
 
@@ -360,6 +396,9 @@ JOIN nation n ON s.s_nationkey = n.n_nationkey JOIN region r ON n.n_regionkey =
 GROUP BY CUBE (month(p.o_orderdate), r.r_name)
 """
 
+REVENUE_GROUPING_SETS_SQL = REVENUE_CUBE_SQL
+REVENUE_SUBTOTALS_BY_UNION_SQL = REVENUE_CUBE_SQL
+
 _CELLS_SQL = f"""
     SELECT dayofmonth(p.o_orderdate) AS day, pt.p_type AS rating, n.n_name AS city, p.amount
     FROM ({_PAYMENTS_SQL}) p JOIN part pt ON p.l_partkey = pt.p_partkey

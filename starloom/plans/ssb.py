@@ -166,6 +166,12 @@ def ssb_colocated_job(spark: SparkSession, root: str) -> DataFrame:
     return colocated_revenue(spark.table(names["lineorder"]), spark.table(names["part"]))
 
 
+def ssb_colocated_plain_job(spark: SparkSession, root: str) -> DataFrame:
+    """The co-located query over the plain tables, for comparison with the layout."""
+    fact = lineorder(*_t(spark, root, "lineitem", "orders"))
+    return colocated_revenue(fact, read_table(spark, root, "part"))
+
+
 def ssb_table_layout_job(spark: SparkSession, root: str) -> DataFrame:
     return spark.table(_layout(spark, root)["lineorder"])
 
@@ -206,6 +212,8 @@ FROM lineitem l JOIN orders o ON l.l_orderkey = o.o_orderkey JOIN part p ON l.l_
 GROUP BY 1 ORDER BY 1 NULLS FIRST
 """
 
+SSB_COLOCATED_PLAIN_SQL = SSB_COLOCATED_SQL
+
 SSB_TABLE_LAYOUT_SQL = """
 SELECT l.l_orderkey AS order_key, l.l_linenumber AS line_number, o.o_custkey AS cust_key,
        l.l_partkey AS part_key, l.l_suppkey AS supp_key, o.o_orderdate AS order_date,

@@ -13,7 +13,7 @@ from starloom.plans import (bikeshare, clickstream, music_star, rental, retail,
 
 MODULES = [bikeshare, clickstream, music_star, rental, retail, reviews, ssb, text, weblogs]
 
-ORDERED = {"revenue_by_month", "ssb_drill", "ssb_colocated"}
+ORDERED = {"revenue_by_month", "ssb_drill", "ssb_colocated", "ssb_colocated_plain"}
 
 
 def _cases():
