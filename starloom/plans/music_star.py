@@ -266,26 +266,41 @@ def keep_unmatched_load(log: DataFrame, catalog: DataFrame, out: str) -> dict[st
 
 # ---------------------------------------------------------------- questions
 
+def _matched_play_counts(log: DataFrame, catalog: DataFrame, extra: list[Column] | None = None
+                         ) -> DataFrame:
+    """Play counts per (song, artist[, extra]) for pairs found in the catalogue.
+
+    Plays are counted per pair before the semi join (partial aggregation runs
+    before the shuffle), so the join moves one row per pair and task instead
+    of one per play.
+    """
+    extra = extra or []
+    counts = (song_plays(log, known_users=False)
+              .groupBy("song", "artist", *extra).agg(F.count(F.lit(1)).alias("plays")))
+    return matched_plays(counts, catalog)
+
+
 def top_songs(log: DataFrame, catalog: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most-played titles among plays that match the catalogue."""
-    counts = (matched_plays(song_plays(log, known_users=False), catalog)
-              .groupBy(F.col("song").alias("title")).agg(F.count(F.lit(1)).alias("plays")))
+    counts = (_matched_play_counts(log, catalog).groupBy(F.col("song").alias("title"))
+              .agg(F.sum("plays").alias("plays")))
     return top_k(counts, [F.col("plays").desc(), F.col("title").asc()], k).select("rank", "title", "plays")
 
 
 def top_artists(log: DataFrame, catalog: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most-played artist names among plays that match the catalogue."""
-    counts = (matched_plays(song_plays(log, known_users=False), catalog)
-              .groupBy(F.col("artist").alias("name")).agg(F.count(F.lit(1)).alias("plays")))
+    counts = (_matched_play_counts(log, catalog).groupBy(F.col("artist").alias("name"))
+              .agg(F.sum("plays").alias("plays")))
     return top_k(counts, [F.col("plays").desc(), F.col("name").asc()], k).select("rank", "name", "plays")
 
 
 def daily_plays(log: DataFrame, catalog: DataFrame, artist: str = "Glass Harbor Quartet") -> DataFrame:
     """Matched plays of one artist per UTC day, with the number of distinct titles."""
-    plays = matched_plays(song_plays(log, known_users=False).where(F.col("artist") == artist),
-                          catalog.where(F.col("artist_name") == artist))
-    return (plays.groupBy(F.to_date(from_epoch_millis("ts")).alias("play_date"))
-            .agg(F.count(F.lit(1)).alias("plays"), F.count_distinct("song").alias("distinct_songs")))
+    day = F.to_date(from_epoch_millis("ts")).alias("play_date")
+    counts = _matched_play_counts(log.where(F.col("artist") == artist),
+                                  catalog.where(F.col("artist_name") == artist), [day])
+    return (counts.groupBy("play_date")
+            .agg(F.sum("plays").alias("plays"), F.count_distinct("song").alias("distinct_songs")))
 
 
 def match_audit(log: DataFrame, catalog: DataFrame) -> DataFrame:

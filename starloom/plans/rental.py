@@ -66,20 +66,25 @@ def customer_city(customer: DataFrame, nation: DataFrame) -> DataFrame:
 def revenue_cube(lineitem: DataFrame, orders: DataFrame, supplier: DataFrame, nation: DataFrame,
                  region: DataFrame) -> DataFrame:
     """Revenue by order month and store country with every subtotal and the grand total."""
-    stores = store_country(supplier, nation, region).select("s_suppkey", F.col("r_name").alias("country"))
-    pay = (payments(lineitem, orders)
-           .join(stores, F.col("l_suppkey") == F.col("s_suppkey"), "inner")
-           .select(F.month("o_orderdate").alias("month"), "country", "amount"))
-    out = cube(pay, ["month", "country"], "amount", name="revenue")
+    out = cube(_month_country(lineitem, orders, supplier, nation, region), ["month", "country"],
+               "amount", name="revenue")
     return out.select("month", "country", "month_total", "country_total",
                       F.col("revenue").cast(REVENUE).alias("revenue"))
 
 
 def _month_country(lineitem, orders, supplier, nation, region) -> DataFrame:
+    """Amounts per (order month, store country).
+
+    Payments are first summed per (month, supplier), which partial aggregation
+    shrinks before any shuffle, so the join to the supplier geography moves one
+    row per month and supplier instead of one per order line.
+    """
     stores = store_country(supplier, nation, region).select("s_suppkey", F.col("r_name").alias("country"))
-    return (payments(lineitem, orders)
-            .join(stores, F.col("l_suppkey") == F.col("s_suppkey"), "inner")
-            .select(F.month("o_orderdate").alias("month"), "country", "amount"))
+    per_store = (payments(lineitem, orders)
+                 .groupBy(F.month("o_orderdate").alias("month"), "l_suppkey")
+                 .agg(F.sum("amount").alias("amount")))
+    return (per_store.join(stores, F.col("l_suppkey") == F.col("s_suppkey"), "inner")
+            .select("month", "country", "amount"))
 
 
 REVENUE_SETS = [["month", "country"], ["month"], ["country"], []]
@@ -247,17 +252,26 @@ def build_rental_star(tables: dict[str, DataFrame], out: str,
 # ---------------------------------------------------------------- questions
 
 def top_grossing_products(lineitem, orders, part, k: int = 10) -> DataFrame:
-    """The ``k`` titles with the highest revenue (parts sharing a name share a title)."""
-    rev = (payments(lineitem, orders)
-           .join(part.select("p_partkey", F.col("p_name").alias("title")),
-                 F.col("l_partkey") == F.col("p_partkey"), "inner")
+    """The ``k`` titles with the highest revenue (parts sharing a name share a title).
+
+    Revenue is summed per part before the join to ``part``; that aggregate is
+    already partitioned on the part key, so only ``part`` moves for the join.
+    """
+    per_part = payments(lineitem, orders).groupBy("l_partkey").agg(F.sum("amount").alias("amount"))
+    rev = (per_part.join(part.select("p_partkey", F.col("p_name").alias("title")),
+                         F.col("l_partkey") == F.col("p_partkey"), "inner")
            .groupBy("title").agg(F.sum("amount").cast(REVENUE).alias("revenue")))
     return top_k(rev, [F.col("revenue").desc(), F.col("title").asc()], k).select("rank", "title", "revenue")
 
 
 def top_grossing_places(lineitem, orders, customer, nation, k: int = 10) -> DataFrame:
-    """The ``k`` customer cities with the highest revenue, grouped by city id and name."""
-    rev = (payments(lineitem, orders)
+    """The ``k`` customer cities with the highest revenue, grouped by city id and name.
+
+    Revenue is summed per customer before the customer join.
+    """
+    per_customer = (payments(lineitem, orders).groupBy("o_custkey")
+                    .agg(F.sum("amount").alias("amount")))
+    rev = (per_customer
            .join(customer_city(customer, nation), F.col("o_custkey") == F.col("c_custkey"), "inner")
            .groupBy("city_id", "city").agg(F.sum("amount").cast(REVENUE).alias("revenue")))
     return (top_k(rev, [F.col("revenue").desc(), F.col("city_id").asc()], k)
