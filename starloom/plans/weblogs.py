@@ -59,8 +59,17 @@ def access_log_table(lines: DataFrame, line_col: str = "line", keep: tuple[str,
         parsed.alias("parsed"))
 
 
-def parsed_requests(lines: DataFrame) -> DataFrame:
-    return access_log_table(lines).where("parsed")
+def parsed_requests(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Only the lines that parse, with their typed fields.
+
+    Unparsed lines are dropped by exploding a list of zero or one row rather
+    than by a filter, which the optimizer would push below the parse and so
+    run the parse twice.
+    """
+    fields = [*keep, "line", *[c for c in ACCESS_COLUMNS if c != "parsed"]]
+    row = F.when(F.col("parsed"), F.struct(*fields))
+    return (access_log_table(lines, keep=keep)
+            .select(F.explode(F.array_compact(F.array(row))).alias("_r")).select("_r.*"))
 
 
 def top_hosts(lines: DataFrame, k: int = 10) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom.functions.time import from_epoch_millis
-from starloom.plans.weblogs import access_log_table
+from starloom.plans.weblogs import parsed_requests
 from starloom.streaming.ingest import arriving_files
 
 
@@ -85,7 +85,7 @@ def requests_per_hour_stream(spark: SparkSession, source: str, schema: T.StructT
     """Parsed requests and error responses (status 500 and above) per hour of
     request time from access-log files as they arrive."""
     def prepare(df: DataFrame) -> DataFrame:
-        return (access_log_table(df).where("parsed")
+        return (parsed_requests(df)
                 .select(F.col("date_time").alias("event_time"), "response_code"))
 
     counts = {"requests": F.count(F.lit(1)),

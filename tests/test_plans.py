@@ -26,8 +26,9 @@ def test_benchmark_filters_reach_the_scans(spark, sf_small):
 
 
 def test_access_lines_are_matched_once(spark, sf_small):
-    plan = _plan(weblogs.access_log_table_job(spark, sf_small))
-    assert plan.count("RLIKE") == 1 and plan.count("regexp_replace") == 1
+    for job in (weblogs.access_log_table_job, weblogs.top_hosts_job, weblogs.largest_responses_job):
+        plan = _plan(job(spark, sf_small))
+        assert plan.count("RLIKE") == 1 and plan.count("regexp_replace") == 1
 
 
 def test_phase_windows_never_span_a_whole_user(spark, sf_small):
