@@ -174,7 +174,8 @@ def build_play_star(log: DataFrame, catalog: DataFrame, out: str,
     number of directories small); time and songplays by year and month.
     """
     paths = {t: f"{out}/{t}" for t in ("songs", "artists", "users", "time", "songplays")}
-    write_parquet(dim_songs(catalog), paths["songs"], partition_by=list(song_partitions))
+    write_parquet(dim_songs(catalog), paths["songs"], partition_by=list(song_partitions),
+                  files_per_partition=1)
     write_parquet(dim_artists(catalog), paths["artists"])
     write_parquet(dim_users(log), paths["users"])
     write_parquet(dim_time(log), paths["time"], partition_by=["year", "month"])

@@ -1,9 +1,9 @@
 """Keep a users table current file by file.
 
-Each arriving activity-log file is one micro-batch. A batch is reduced to one
-row per user (names and gender of the user's first play in the file, level of
-the last), then merged into the previous state: new users are inserted, known
-users only take the new level. The new state is written to a folder of its
+Each arriving activity-log file is one micro-batch, merged into the previous
+state in one keyed aggregation: a new user is inserted with the names, gender
+and level of its first play in the file, and every user takes the level of its
+last play in the file. The new state is written to a folder of its
 own (``v<batch id>``), so a reader switches to it only once it is complete;
 the state of batch ``b`` is always computed from the state of batch ``b - 1``,
 so a retried or restarted batch rewrites the same rows.
@@ -30,26 +30,20 @@ def _version(state_dir: str, batch_id: int) -> str:
     return f"{state_dir}/v{batch_id:09d}"
 
 
-def reduce_file(batch: DataFrame) -> DataFrame:
-    """One row per user of a file: first play's names and gender, last play's level."""
-    plays = batch.where((F.col("page") == "NextSong") & (F.col("userId") != ""))
-    order = F.struct(*FILE_ORDER)
-    return (plays.groupBy(F.col("userId").try_cast("bigint").alias("user_id"))
-            .agg(F.min_by(F.struct(F.col("firstName").alias("first_name"),
-                                   F.col("lastName").alias("last_name"), "gender",
-                                   "level"), order).alias("f"),
-                 F.max_by("level", order).alias("last_level"))
-            .select("user_id", "f.first_name", "f.last_name", "f.gender",
-                    F.col("last_level").alias("level")))
-
-
 def apply_file(spark: SparkSession, batch: DataFrame, batch_id: int, state_dir: str) -> None:
     """Merge one file into the state of the previous batch and store the result."""
     if batch_id == 0:
         previous = spark.createDataFrame([], USERS)
     else:
         previous = spark.read.schema(USERS).parquet(_version(state_dir, batch_id - 1))
-    merged = upsert(previous, reduce_file(batch), ["user_id"], ["level"], [F.lit(batch_id)])
+    # One aggregation over the previous state and the file's plays: earlier
+    # state rows keep their names, a new user takes its first play's values,
+    # and every user takes the level of its last play in the file.
+    plays = (batch.where((F.col("page") == "NextSong") & (F.col("userId") != ""))
+             .select(F.col("userId").try_cast("bigint").alias("user_id"),
+                     F.col("firstName").alias("first_name"), F.col("lastName").alias("last_name"),
+                     "gender", "level", *FILE_ORDER))
+    merged = upsert(previous, plays, ["user_id"], ["level"], FILE_ORDER)
     merged.write.mode("overwrite").parquet(_version(state_dir, batch_id))
 
 
