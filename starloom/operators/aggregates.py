@@ -193,3 +193,11 @@ def sql_over_views(spark: SparkSession, query: str, **frames: DataFrame) -> Data
     for name, df in frames.items():
         df.createOrReplaceTempView(name)
     return spark.sql(query)
+
+
+def sql_with_ctes(spark: SparkSession, ctes: dict[str, str], query: str,
+                  **frames: DataFrame) -> DataFrame:
+    """Run ``query`` after named, non-recursive ``WITH`` clauses, each of which may
+    build on the earlier ones and on ``frames`` (registered as views)."""
+    with_clause = ", ".join(f"{name} AS ({sql})" for name, sql in ctes.items())
+    return sql_over_views(spark, f"WITH {with_clause} {query}" if ctes else query, **frames)

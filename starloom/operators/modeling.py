@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.session import work_root
+
 
 def to_first_normal_form(df: DataFrame, array_col: str, keep: Sequence[str],
                          item: str = "item", position: str = "position") -> DataFrame:
@@ -34,14 +36,17 @@ def extract_dimension(df: DataFrame, cols: Sequence[str], key_name: str,
     """Third normal form: move dependent columns into a keyed table and leave its key.
 
     Returns ``(dimension, rest)``. Rows whose columns are all NULL get a NULL key
-    and no dimension row. The join back is NULL-safe on every column.
+    and no dimension row. The join back is NULL-safe on every column. The
+    keyed dimension is checkpointed to the shared work folder before it is
+    used twice, so both uses see the same ids even if its tasks are rerun.
     """
     rename = rename or {}
+    work_root(df.sparkSession)
     not_all_null = F.lit(False)
     for c in cols:
         not_all_null = not_all_null | F.col(c).isNotNull()
     dim = (df.select(*cols).where(not_all_null).distinct()
-           .withColumn(key_name, F.monotonically_increasing_id()))
+           .withColumn(key_name, F.monotonically_increasing_id()).checkpoint())
     d = dim.select(key_name, *[F.col(c).alias(f"_d_{c}") for c in cols])
     cond = F.lit(True)
     for c in cols:

@@ -116,3 +116,25 @@ def warn_failures(report: DataFrame) -> int:
         log.warning("data quality check failed: %s %s.%s: %s",
                     r.check_name, r.table_name, r.column_name, r.failures)
     return len(rows)
+
+
+def checked_load(df: DataFrame, target: str, checks, derive=None, partition_by=()) -> DataFrame:
+    """Load, check, then build derived tables only when every check passes.
+
+    ``df`` is written to ``target`` and read back; each of ``checks`` maps the
+    loaded table to a report (see the ``check_*`` functions). When the union of
+    the reports shows a failure the load raises before ``derive`` runs;
+    otherwise ``derive(loaded)`` builds the tables that depend on it.
+    """
+    from starloom.sources.files import write_parquet
+    write_parquet(df, target, partition_by=partition_by)
+    loaded = df.sparkSession.read.parquet(target)
+    reports = [check(loaded) for check in checks]
+    if reports:
+        report = reports[0]
+        for r in reports[1:]:
+            report = report.unionByName(r)
+        gate(report)
+    if derive is not None:
+        derive(loaded)
+    return loaded

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from starloom.functions.time import from_epoch_millis
 from starloom.operators.joins import rows_at_max
 from starloom.operators.windows import count_markers_at_or_after
+from starloom.session import work_root
 from starloom.tables import read_table
 
 NEXT_SONG = "NextSong"
@@ -93,6 +94,7 @@ def approx_daily_listeners(log: DataFrame, rsd: float = 0.01, exact_below: int =
     are then recounted exactly, a pass that reads only those days' rows and is
     skipped when there are none.
     """
+    work_root(log.sparkSession)
     plays = known_users(log.where(F.col("page") == NEXT_SONG)).select(
         F.to_date(from_epoch_millis("ts")).alias("play_date"), "userId")
     sketched = (plays.groupBy("play_date")

@@ -281,3 +281,35 @@ def test_approx_daily_listeners_is_close(spark, sf_small):
             assert g.listeners == r.u
         else:
             assert abs(g.listeners - r.u) <= 0.05 * r.u
+
+
+def test_third_normal_form_join_back_restores_values(spark):
+    from starloom.operators.modeling import extract_dimension
+    df = spark.createDataFrame([(1, "Sam"), (2, None), (3, "Sam"), (4, "Ivo")],
+                               "transaction_id int, cashier_name string")
+    dim, rest = extract_dimension(df, ["cashier_name"], "cashier_id")
+    back = rest.join(dim, "cashier_id", "left").select("transaction_id", "cashier_name")
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
+    assert dim.count() == 2
+
+
+def test_checked_load_gates_derived_tables(spark, tmp_path):
+    from starloom.operators.quality import check_not_null, checked_load
+    built = []
+    good = spark.createDataFrame([(1, "a")], "id int, v string")
+    checked_load(good, str(tmp_path / "good"), [lambda t: check_not_null(t, "t", ["v"])],
+                 derive=lambda t: built.append(t.count()))
+    assert built == [1]
+    bad = spark.createDataFrame([(1, None)], "id int, v string")
+    with pytest.raises(ValueError):
+        checked_load(bad, str(tmp_path / "bad"), [lambda t: check_not_null(t, "t", ["v"])],
+                     derive=lambda t: built.append(t.count()))
+    assert built == [1]
+
+
+def test_sql_with_ctes(spark):
+    df = spark.createDataFrame([(1,), (2,), (3,)], "x int")
+    out = agg.sql_with_ctes(spark, {"big": "SELECT x FROM t WHERE x > 1",
+                                    "bigger": "SELECT x * 10 AS y FROM big"},
+                            "SELECT sum(y) AS s FROM bigger", t=df)
+    assert out.first().s == 50
