@@ -145,7 +145,7 @@ def test_aggregate_helpers(spark):
     twice = agg.aggregate_twice(df, ["k"], F.count(F.lit(1)), lambda c: F.avg(c).alias("m")).first()
     assert twice.m == pytest.approx(5 / 4)
     nums = agg.sort_numeric(df.where("k IN ('10', '9', 'a')"), "k").collect()
-    assert [r.k for r in nums][:3] == ["9", "10", "10"] or [r.k for r in nums][0] == "9"
+    assert [r.k for r in nums] == ["9", "10", "a", "a"]
     counts = agg.row_counts({"x": df, "y": df.limit(1)}).collect()
     assert sorted((r.table, r.rows) for r in counts) == [("x", 5), ("y", 1)]
     left = spark.createDataFrame([(1, None), (1, None), (2, "b")], "i int, s string")
