@@ -125,10 +125,10 @@ def song_listeners(lines: DataFrame) -> DataFrame:
                              ["song", "user_id", "first_name", "last_name"])
 
 
-def lookup(table: DataFrame, **equals) -> DataFrame:
-    """Rows of a query table for one key, in clustering order."""
-    clustering = {"song": ["user_id"]}.get(next(iter(equals)), ["item_in_session"])
-    return key_lookup(table, equals, clustering)
+def lookup(table: DataFrame, clustering: Sequence[str], **equals) -> DataFrame:
+    """Rows of a query table for one key, e.g. ``lookup(t, ["item_in_session"],
+    user_id=10, session_id=182)``, in clustering order."""
+    return key_lookup(table, equals, list(clustering))
 
 
 # ---------------------------------------------------------------- jobs over a table folder

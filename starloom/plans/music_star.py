@@ -372,22 +372,32 @@ def catalog_last_write_wins(catalog: DataFrame) -> DataFrame:
     return last_write_wins(catalog, ["song_id"], ["source_file"]).drop("source_file")
 
 
-def star_quality_report(log: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Row presence, required values, unique keys and foreign keys of the play star."""
-    songplays = songplays_lake(log, catalog)
-    users = dim_users(log)
-    songs = catalog.select(*[c for c in SONG_COLUMNS]).distinct()
-    artists = catalog.select("artist_id", "artist_name", "artist_location", "artist_latitude",
-                             "artist_longitude").distinct()
-    time = dim_time(log)
-    parts = [check_has_rows(df, name) for name, df in
-             [("songplays", songplays), ("users", users), ("songs", songs), ("artists", artists),
-              ("time", time)]]
+def quality_star(log: DataFrame, catalog: DataFrame) -> dict[str, DataFrame]:
+    """The five tables the star quality report checks: lake songplays, user
+    tuples, time, and songs and artists as distinct catalogue rows."""
+    return {
+        "songplays": songplays_lake(log, catalog),
+        "users": dim_users(log),
+        "songs": catalog.select(*SONG_COLUMNS).distinct(),
+        "artists": catalog.select("artist_id", "artist_name", "artist_location", "artist_latitude",
+                                  "artist_longitude").distinct(),
+        "time": dim_time(log),
+    }
+
+
+def star_quality_report(star: dict[str, DataFrame]) -> DataFrame:
+    """Row presence, required values, unique keys and foreign keys of the play star.
+
+    Pass stored tables: every check is a separate aggregate over them.
+    """
+    songplays, songs, artists = star["songplays"], star["songs"], star["artists"]
+    parts = [check_has_rows(star[name], name)
+             for name in ("songplays", "users", "songs", "artists", "time")]
     parts.append(check_not_null(songplays, "songplays", ["start_time", "user_id"]))
-    parts += [check_unique_key(users, "users", ["user_id"]),
+    parts += [check_unique_key(star["users"], "users", ["user_id"]),
               check_unique_key(songs, "songs", ["song_id"]),
               check_unique_key(artists, "artists", ["artist_id"]),
-              check_unique_key(time, "time", ["start_time"]),
+              check_unique_key(star["time"], "time", ["start_time"]),
               check_foreign_key(songplays, songs, {"song_id": "song_id"}, "songplays"),
               check_foreign_key(songplays, artists, {"artist_id": "artist_id"}, "songplays")]
     out = parts[0]
@@ -508,9 +518,14 @@ def play_length_profile_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def star_quality_checks_job(spark: SparkSession, root: str) -> DataFrame:
-    path = f"{new_run_dir(spark, 'star_quality_checks')}/report"
-    write_parquet(star_quality_report(*_feeds(spark, root)), path)
-    report = spark.read.parquet(path)
+    """Store the star once, check the stored tables, fail on an empty table."""
+    run = new_run_dir(spark, "star_quality_checks")
+    stored = {}
+    for name, df in quality_star(*_feeds(spark, root)).items():
+        write_parquet(df, f"{run}/{name}")
+        stored[name] = spark.read.parquet(f"{run}/{name}")
+    write_parquet(star_quality_report(stored), f"{run}/report")
+    report = spark.read.parquet(f"{run}/report")
     gate(report, checks=["has_rows"])
     return report
 
@@ -688,3 +703,34 @@ SELECT make_timestamp(p.ts * 1000) AS start_time, TRY_CAST(p.userId AS BIGINT) A
 FROM {_PLAYS} p JOIN song_catalog c ON p.song = c.title AND p.artist = c.artist_name
 WHERE starts_with(p.source_file, 'log_data/2024/10/')
 """
+
+_Q_PLAYS = f"""(SELECT make_timestamp(p.ts * 1000) AS start_time, TRY_CAST(p.userId AS BIGINT) AS user_id,
+               c.song_id, c.artist_id
+        FROM {_PLAYS} p JOIN song_catalog c ON p.song = c.title AND p.artist = c.artist_name)"""
+_Q_SONGS = "(SELECT DISTINCT song_id, title, artist_id, year, duration FROM song_catalog)"
+_Q_ARTISTS = ("(SELECT DISTINCT artist_id, artist_name, artist_location, artist_latitude, "
+              "artist_longitude FROM song_catalog)")
+_Q_USERS = f"({DIM_USERS_SQL})"
+_Q_TIME = f"(SELECT DISTINCT make_timestamp(ts * 1000) AS start_time FROM {_ALL_PLAYS} WHERE ts IS NOT NULL)"
+
+
+def _q_row(check: str, table: str, column: str | None, failures: str) -> str:
+    col = f"'{column}'" if column else "CAST(NULL AS VARCHAR)"
+    return (f"SELECT '{check}' AS check_name, '{table}' AS table_name, {col} AS column_name, "
+            f"CAST(({failures}) AS BIGINT) AS failures, ({failures}) = 0 AS passed")
+
+
+STAR_QUALITY_CHECKS_SQL = "\nUNION ALL\n".join([
+    *[_q_row("has_rows", t, None, f"SELECT CASE WHEN count(*) = 0 THEN 1 ELSE 0 END FROM {q}")
+      for t, q in [("songplays", _Q_PLAYS), ("users", _Q_USERS), ("songs", _Q_SONGS),
+                   ("artists", _Q_ARTISTS), ("time", _Q_TIME)]],
+    _q_row("not_null", "songplays", "start_time", f"SELECT count(*) FILTER (WHERE start_time IS NULL) FROM {_Q_PLAYS}"),
+    _q_row("not_null", "songplays", "user_id", f"SELECT count(*) FILTER (WHERE user_id IS NULL) FROM {_Q_PLAYS}"),
+    *[_q_row("unique", t, k, f"SELECT count(*) FROM (SELECT {k} FROM {q} GROUP BY {k} HAVING count(*) > 1)")
+      for t, k, q in [("users", "user_id", _Q_USERS), ("songs", "song_id", _Q_SONGS),
+                      ("artists", "artist_id", _Q_ARTISTS), ("time", "start_time", _Q_TIME)]],
+    *[_q_row("foreign_key", "songplays", k,
+             f"SELECT count(*) FROM {_Q_PLAYS} f WHERE f.{k} IS NOT NULL AND f.{k} NOT IN "
+             f"(SELECT {k} FROM {q} WHERE {k} IS NOT NULL)")
+      for k, q in [("song_id", _Q_SONGS), ("artist_id", _Q_ARTISTS)]],
+])

@@ -7,9 +7,13 @@ column further down.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+log = logging.getLogger(__name__)
+
 _S = T.StringType()
 _L = T.LongType()
 _I = T.IntegerType()
@@ -92,7 +96,15 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read table ``name`` stored as ``<root>/<name>.parquet`` with its declared schema."""
+    """Read table ``name`` stored as ``<root>/<name>.parquet`` with its declared schema.
+
+    Every job computes calendar fields (hours, dates, weeks) in UTC, so the
+    session time zone is pinned to UTC here, with a warning if it was another.
+    """
+    zone = spark.conf.get("spark.sql.session.timeZone", None)
+    if zone != "UTC":
+        log.warning("session time zone %s changed to UTC for calendar fields", zone)
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
