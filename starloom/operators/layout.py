@@ -36,11 +36,12 @@ def write_colocated(df: DataFrame, table: str, key: str | Sequence[str], buckets
 
 def write_sorted(df: DataFrame, path: str, key: str | Sequence[str],
                  num_partitions: int | None = None) -> None:
-    """Range-partition and sort on ``key`` so range filters skip files and row groups."""
+    """Range-partition and sort on ``key`` so range filters skip files and row
+    groups; without ``num_partitions`` adaptive execution sizes the ranges."""
     keys = [key] if isinstance(key, str) else list(key)
-    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-     .write.mode("overwrite").parquet(path))
+    ranged = (df.repartitionByRange(num_partitions, *keys) if num_partitions
+              else df.repartitionByRange(*keys))
+    ranged.sortWithinPartitions(*keys).write.mode("overwrite").parquet(path)
 
 
 def replicate(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
