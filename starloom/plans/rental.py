@@ -66,8 +66,10 @@ def customer_city(customer: DataFrame, nation: DataFrame) -> DataFrame:
 def revenue_cube(lineitem: DataFrame, orders: DataFrame, supplier: DataFrame, nation: DataFrame,
                  region: DataFrame) -> DataFrame:
     """Revenue by order month and store country with every subtotal and the grand total."""
+    # The input is already one row per (month, supplier), so the cube expands
+    # those rows directly instead of reducing them once more.
     out = cube(_month_country(lineitem, orders, supplier, nation, region), ["month", "country"],
-               "amount", name="revenue")
+               "amount", name="revenue", pre_aggregate=False)
     return out.select("month", "country", "month_total", "country_total",
                       F.col("revenue").cast(REVENUE).alias("revenue"))
 
