@@ -47,11 +47,16 @@ def count_markers_at_or_after(df: DataFrame, key: str, ts: str, marker: Column,
 
     ``ts`` is numeric (for instance epoch milliseconds) and ``bucket_size`` is in
     its unit. Rows with equal ``ts`` share one value. Rows with a NULL ``ts``
-    count as the oldest events.
+    count as the oldest events; rows with a NULL ``key`` get NULL.
+
+    The join back to the per-bucket table is on plain (key, bucket) equality,
+    the same keys the row-level window is partitioned on, so only the small
+    per-bucket table moves for it.
     """
+    oldest = F.lit(-(2 ** 62)).cast("bigint")
     base = df.withColumns({
         "_mark": F.when(marker, 1).otherwise(0),
-        "_bucket": F.floor(F.col(ts) / F.lit(bucket_size)),
+        "_bucket": F.coalesce(F.floor(F.col(ts) / F.lit(bucket_size)).cast("bigint"), oldest),
     })
     in_bucket = (Window.partitionBy(key, "_bucket").orderBy(F.col(ts).desc_nulls_last())
                  .rangeBetween(Window.unboundedPreceding, Window.currentRow))
@@ -59,13 +64,13 @@ def count_markers_at_or_after(df: DataFrame, key: str, ts: str, marker: Column,
 
     # Markers per (key, bucket): every bucket holding a row of the key appears,
     # so the table has at most (time span / bucket_size) rows per key.
-    buckets = base.groupBy(key, "_bucket").agg(F.sum("_mark").alias("_marks"))
-    later = (Window.partitionBy(key).orderBy(F.col("_bucket").desc_nulls_last())
+    buckets = (base.where(F.col(key).isNotNull()).groupBy(key, "_bucket")
+               .agg(F.sum("_mark").alias("_marks")))
+    later = (Window.partitionBy(key).orderBy(F.col("_bucket").desc())
              .rowsBetween(Window.unboundedPreceding, -1))
-    buckets = buckets.select(F.col(key).alias("_k"), F.col("_bucket").alias("_b"),
+    buckets = buckets.select(key, "_bucket",
                              F.coalesce(F.sum("_marks").over(later), F.lit(0)).alias("_later"))
-    out = (flagged.join(buckets, F.col(key).eqNullSafe(F.col("_k"))
-                        & F.col("_bucket").eqNullSafe(F.col("_b")), "left")
-           .withColumn(name, (F.coalesce(F.col("_later"), F.lit(0))
-                              + F.coalesce(F.col("_same_bucket"), F.lit(0))).cast("bigint")))
-    return out.drop("_mark", "_bucket", "_same_bucket", "_later", "_k", "_b")
+    out = (flagged.join(buckets, [key, "_bucket"], "left")
+           .withColumn(name, F.when(F.col(key).isNotNull(),
+                                    (F.col("_later") + F.col("_same_bucket")).cast("bigint"))))
+    return out.drop("_mark", "_bucket", "_same_bucket", "_later")
