@@ -313,3 +313,14 @@ def test_sql_with_ctes(spark):
                                     "bigger": "SELECT x * 10 AS y FROM big"},
                             "SELECT sum(y) AS s FROM bigger", t=df)
     assert out.first().s == 50
+
+
+def test_markers_with_null_key_or_time(spark):
+    df = spark.createDataFrame([("u", None, "NextSong"), ("u", 5, "Submit Downgrade"),
+                                ("u", None, "Submit Downgrade"), (None, 1, "Submit Downgrade")],
+                               "userId string, ts long, page string")
+    got = sorted((r.userId is None, r.ts is None, r.page, r.phase) for r in count_markers_at_or_after(
+        df, "userId", "ts", F.col("page") == "Submit Downgrade", "phase").collect())
+    # NULL times are the oldest events: they see every marker of the key.
+    assert got == [(False, False, "Submit Downgrade", 1), (False, True, "NextSong", 2),
+                   (False, True, "Submit Downgrade", 2), (True, False, "Submit Downgrade", None)]
