@@ -295,11 +295,17 @@ def top_artists(log: DataFrame, catalog: DataFrame, k: int = 10) -> DataFrame:
     return top_k(counts, [F.col("plays").desc(), F.col("name").asc()], k).select("rank", "name", "plays")
 
 
-def daily_plays(log: DataFrame, catalog: DataFrame, artist: str = "Glass Harbor Quartet") -> DataFrame:
-    """Matched plays of one artist per UTC day, with the number of distinct titles."""
+def daily_plays(log: DataFrame, catalog: DataFrame, artist: str | None = "Glass Harbor Quartet",
+                title: str | None = None) -> DataFrame:
+    """Matched plays of one artist (or one title, or both) per UTC day, with the
+    number of distinct titles."""
+    plays, cat = log, catalog
+    if artist is not None:
+        plays, cat = plays.where(F.col("artist") == artist), cat.where(F.col("artist_name") == artist)
+    if title is not None:
+        plays, cat = plays.where(F.col("song") == title), cat.where(F.col("title") == title)
     day = F.to_date(from_epoch_millis("ts")).alias("play_date")
-    counts = _matched_play_counts(log.where(F.col("artist") == artist),
-                                  catalog.where(F.col("artist_name") == artist), [day])
+    counts = _matched_play_counts(plays, cat, [day])
     return (counts.groupBy("play_date")
             .agg(F.sum("plays").alias("plays"), F.count_distinct("song").alias("distinct_songs")))
 

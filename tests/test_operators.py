@@ -324,3 +324,17 @@ def test_markers_with_null_key_or_time(spark):
     # NULL times are the oldest events: they see every marker of the key.
     assert got == [(False, False, "Submit Downgrade", 1), (False, True, "NextSong", 2),
                    (False, True, "Submit Downgrade", 2), (True, False, "Submit Downgrade", None)]
+
+
+def test_daily_plays_for_one_title(spark):
+    from starloom.plans import music_star
+    # Made-up plays: one matched title played twice on one day, once the next day.
+    day = 1_725_148_800_000
+    log = spark.createDataFrame(
+        [(day + 1, "1", "NextSong", "Blue", "Band"), (day + 2, "2", "NextSong", "Blue", "Band"),
+         (day + 86_400_000, "1", "NextSong", "Blue", "Band"), (day, "1", "NextSong", "Red", "Band"),
+         (day, "1", "Home", None, None)],
+        "ts long, userId string, page string, song string, artist string")
+    catalog = spark.createDataFrame([("Blue", "Band"), ("Red", "Band")], "title string, artist_name string")
+    out = sorted(map(tuple, music_star.daily_plays(log, catalog, artist=None, title="Blue").collect()))
+    assert [(str(d), p, n) for d, p, n in out] == [("2024-09-01", 2, 1), ("2024-09-02", 1, 1)]
