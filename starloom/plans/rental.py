@@ -505,3 +505,10 @@ FROM (SELECT n.n_name AS district, count(*) AS addresses
       FROM customer c JOIN nation n ON c.c_nationkey = n.n_nationkey GROUP BY n.n_name)
 ORDER BY rank LIMIT 10
 """
+
+# Sales keys are open, so this states every fact column but the key.
+RENTAL_STAR_BUILD_ROWS_SQL = f"""
+SELECT CAST(strftime(CAST(o_orderdate AS DATE), '%Y%m%d') AS INTEGER) AS date_key, o_custkey AS customer_key,
+       l_partkey AS movie_key, l_suppkey AS store_key, amount AS sales_amount
+FROM ({_PAYMENTS_SQL}) WHERE o_orderdate IS NOT NULL
+"""

@@ -59,3 +59,13 @@ def test_query_table_keeps_the_last_line_per_key(spark, sf_small):
     key = next(iter(latest))
     hit = et.lookup(df, ["item_in_session"], session_id=key[0], item_in_session=key[1]).collect()
     assert len(hit) == 1 and tuple(hit[0]) == latest[key]
+
+
+def test_playlist_and_listener_tables_keep_the_last_line(spark, sf_small):
+    playlist, listeners = {}, {}
+    for pos, row in sorted(_brute_rows(sf_small)):
+        artist, first, _, item, last, _, _, _, session, song, user = row
+        playlist[(user, session, item)] = (user, session, item, artist, song, first, last)
+        listeners[(song, user)] = (song, user, first, last)
+    assert_same_rows(et.session_playlist_job(spark, sf_small), list(playlist.values()))
+    assert_same_rows(et.song_listeners_job(spark, sf_small), list(listeners.values()))
