@@ -338,3 +338,16 @@ def test_daily_plays_for_one_title(spark):
     catalog = spark.createDataFrame([("Blue", "Band"), ("Red", "Band")], "title string, artist_name string")
     out = sorted(map(tuple, music_star.daily_plays(log, catalog, artist=None, title="Blue").collect()))
     assert [(str(d), p, n) for d, p, n in out] == [("2024-09-01", 2, 1), ("2024-09-02", 1, 1)]
+
+
+def test_upsert_and_last_write_wins_repeat_to_the_same_state(spark):
+    target = spark.createDataFrame([(1, "Ann", "free")], "user_id int, name string, level string")
+    batch = spark.createDataFrame([(1, "Annie", "paid", 2), (2, "Bo", "free", 1), (2, "Bo", "paid", 3)],
+                                  "user_id int, name string, level string, ts int")
+    once = upsert(target, batch, ["user_id"], ["level"], ["ts"]).cache()
+    twice = upsert(once, batch, ["user_id"], ["level"], ["ts"])
+    assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, once.collect())) == [
+        (1, "Ann", "paid"), (2, "Bo", "paid")]
+    lww = last_write_wins(batch, ["user_id"], ["ts"]).cache()
+    again = last_write_wins(lww.unionByName(batch), ["user_id"], ["ts"])
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, lww.collect()))
