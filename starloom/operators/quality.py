@@ -33,12 +33,16 @@ def check_has_rows(df: DataFrame, table: str) -> DataFrame:
                    "has_rows", table, None)
 
 
-def require_rows(df: DataFrame, table: str) -> int:
-    """Raise ``ValueError`` when ``df`` is empty; otherwise return its row count."""
-    n = df.count()
+def require_rows(df: DataFrame, table: str, count: bool = True) -> int:
+    """Raise ``ValueError`` when ``df`` is empty; otherwise return its row count.
+
+    With ``count=False`` only one row is read (a cheap probe before a load) and
+    1 is returned for a non-empty table.
+    """
+    n = df.count() if count else len(df.head(1))
     if n == 0:
         raise ValueError(f"data quality check failed: {table} has no rows")
-    log.info("data quality check passed: %s has %d rows", table, n)
+    log.info("data quality check passed: %s has %s rows", table, n if count else "some")
     return n
 
 

@@ -104,7 +104,7 @@ def monthly_trip_load(trips: DataFrame, month: str, target: str, traffic_target:
     is written."""
     spark = trips.sparkSession
     batch = month_batch(trips, [month])
-    require_rows(batch, f"trips file of {month}")
+    require_rows(batch, f"trips file of {month}", count=False)
     load_months(batch, target)
     loaded = read_loaded(spark, target).where(F.col("load_month") == month)
     require_rows(loaded, f"trips month {month}")
