@@ -68,3 +68,13 @@ def test_tagger_marks_names_never_seen_in_lower_case(spark):
     assert tags["p3"] == [] and tags["p4"] == []
     counts = {r.word: r.occurrences for r in text.proper_noun_counts(text.annotate_tokens(posts)).collect()}
     assert counts == {"Zorvath": 1}
+
+
+def test_caller_tagger_runs_over_arrow_batches(spark):
+    # Made-up titles and a toy tagger: capitalized tokens are NNP, the rest NN.
+    posts = spark.createDataFrame([("p1", ("Blue Harbor tonight",)), ("p2", (None,))],
+                                  "post_id string, data struct<title: string>")
+    out = {r.post_id: [(a.result, a.metadata["word"]) for a in (r.pos or [])]
+           for r in text.annotate_with(posts, lambda toks: ["NNP" if t[0].isupper() else "NN"
+                                                            for t in toks]).collect()}
+    assert out == {"p1": [("NNP", "Blue"), ("NNP", "Harbor"), ("NN", "tonight")], "p2": []}
