@@ -358,7 +358,7 @@ def stage_play_log(log: DataFrame) -> tuple[DataFrame, DataFrame]:
     reason = (F.when(F.col("ts").isNull(), "ts is null")
               .when(F.col("page").isNull(), "page is null")
               .when(F.col("userId").isNull(), "userId is null")
-              .when(~((F.col("userId") == "") | F.col("userId").rlike("^[0-9]+$")),
+              .when(~((F.col("userId") == "") | F.col("userId").rlike(r"^[0-9]+\z")),
                     "userId is not a number"))
     tagged = log.withColumn("_reason", reason)
     staged = tagged.where(F.col("_reason").isNull()).select(

@@ -351,3 +351,19 @@ def test_upsert_and_last_write_wins_repeat_to_the_same_state(spark):
     lww = last_write_wins(batch, ["user_id"], ["ts"]).cache()
     again = last_write_wins(lww.unionByName(batch), ["user_id"], ["ts"])
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, lww.collect()))
+
+
+def test_staging_rules_and_quarantine(spark):
+    from starloom.plans import music_star
+    from starloom.tables import PLAY_LOG
+    # Made-up log rows, one per staging rule.
+    rows = spark.createDataFrame([(1, "123", "A"), (2, "12\n", "A"), (3, "", "A"), (4, "x1", "A"),
+                                  (None, "1", "A"), (5, "1", None)], "ts long, userId string, page string")
+    full = rows.select(*[F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                         for f in PLAY_LOG.fields])
+    staged, quarantined = music_star.stage_play_log(full)
+    assert sorted((r.user_id is None, r.user_id) for r in staged.collect()) == [(False, 123), (True, None)]
+    reasons = sorted((r.ts or 0, r.reason) for r in quarantined.collect())
+    assert reasons == [(0, "ts is null"), (2, "userId is not a number"), (4, "userId is not a number"),
+                       (5, "page is null")]
+    assert staged.count() + quarantined.count() == rows.count()
