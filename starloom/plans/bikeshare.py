@@ -112,6 +112,15 @@ def monthly_trip_load(trips: DataFrame, month: str, target: str, traffic_target:
     return loaded.select("load_month", *TRIP_COLUMNS)
 
 
+def checked_monthly_trip_load(trips: DataFrame, stations: DataFrame, month: str, target: str,
+                              traffic_target: str) -> DataFrame:
+    """:func:`monthly_trip_load` gated on station integrity: the load fails,
+    before anything is written, when any trip of the month names a station id
+    that has no stations row."""
+    require_station_integrity(month_batch(trips, [month]), stations)
+    return monthly_trip_load(trips, month, target, traffic_target)
+
+
 def trip_backfill(trips: DataFrame, start: str, end: str, target: str) -> DataFrame:
     """Load every month from ``start`` to ``end`` inclusive in one job; returns one
     summary row per loaded month (rows, first and last start time)."""

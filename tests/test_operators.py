@@ -367,3 +367,18 @@ def test_staging_rules_and_quarantine(spark):
     assert reasons == [(0, "ts is null"), (2, "userId is not a number"), (4, "userId is not a number"),
                        (5, "page is null")]
     assert staged.count() + quarantined.count() == rows.count()
+
+
+def test_checked_monthly_load_fails_on_unknown_stations(spark, tmp_path):
+    from starloom.tables import STATIONS
+    stations = spark.createDataFrame([(1, "S", "C", None, None, 1, None), (2, "T", "C", None, None, 1, None)],
+                                     STATIONS)
+    good = _trips(spark, [_trip(1, "2024-10", 1, 2)])
+    out = bikeshare.checked_monthly_trip_load(good, stations, "2024-10", str(tmp_path / "t"),
+                                              str(tmp_path / "st"))
+    assert out.count() == 1
+    bad = _trips(spark, [_trip(2, "2024-11", 1, 99)])
+    with pytest.raises(ValueError, match="to:99"):
+        bikeshare.checked_monthly_trip_load(bad, stations, "2024-11", str(tmp_path / "t"),
+                                            str(tmp_path / "st"))
+    assert bikeshare.read_loaded(spark, str(tmp_path / "t")).where("load_month = '2024-11'").count() == 0
