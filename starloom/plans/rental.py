@@ -33,15 +33,33 @@ REVENUE = "decimal(28,2)"
 DEFAULT_AS_OF = _dt.date(2025, 1, 1)
 
 
-def cents(c) -> F.Column:
-    """A price rounded half away from zero to cents, as an exact decimal."""
-    return F.round(F.col(c) if isinstance(c, str) else c, 2).cast(AMOUNT)
+def whole_cents(c) -> F.Column:
+    """A price in whole cents (a long), rounded half away from zero.
+
+    Sums of longs run on primitive arithmetic, while sums of ``decimal(18,2)``
+    widen to ``decimal(28,2)`` and run on arbitrary-precision numbers. Values
+    clearly off a half cent are rounded with ``floor``; the few within 1e-6 of
+    a half cent take the exact decimal rounding.
+    """
+    price = F.col(c) if isinstance(c, str) else c
+    x = price * 100
+    frac = x - F.floor(x)
+    nearest = F.when(x >= 0, F.floor(x + 0.5)).otherwise(-F.floor(-x + 0.5))
+    exact = F.round(F.round(price, 2) * 100)
+    return F.when(F.abs(frac - 0.5) < 1e-6, exact).otherwise(nearest).cast("long")
+
+
+def as_revenue(total_cents) -> F.Column:
+    """A sum of whole cents as ``decimal(28,2)``."""
+    c = F.col(total_cents) if isinstance(total_cents, str) else total_cents
+    return (c.cast("decimal(28,0)") / F.lit(100)).cast(REVENUE)
 
 
 def payments(lineitem: DataFrame, orders: DataFrame) -> DataFrame:
-    """One row per order line with an order: amount, order date and the foreign keys."""
+    """One row per order line with an order: amount in whole cents, order date
+    and the foreign keys."""
     return (lineitem.select("l_orderkey", "l_partkey", "l_suppkey",
-                            cents("l_extendedprice").alias("amount"))
+                            whole_cents("l_extendedprice").alias("amount"))
             .join(orders.select("o_orderkey", "o_custkey", "o_orderdate"),
                   F.col("l_orderkey") == F.col("o_orderkey"), "inner"))
 
@@ -71,7 +89,7 @@ def revenue_cube(lineitem: DataFrame, orders: DataFrame, supplier: DataFrame, na
     out = cube(_month_country(lineitem, orders, supplier, nation, region), ["month", "country"],
                "amount", name="revenue", pre_aggregate=False)
     return out.select("month", "country", "month_total", "country_total",
-                      F.col("revenue").cast(REVENUE).alias("revenue"))
+                      as_revenue("revenue").alias("revenue"))
 
 
 def _month_country(lineitem, orders, supplier, nation, region) -> DataFrame:
@@ -97,7 +115,7 @@ def revenue_grouping_sets(lineitem, orders, supplier, nation, region) -> DataFra
     out = grouping_sets(_month_country(lineitem, orders, supplier, nation, region), REVENUE_SETS,
                         "amount")
     return out.select("month", "country", "month_total", "country_total",
-                      F.col("revenue").cast(REVENUE).alias("revenue"))
+                      as_revenue("revenue").alias("revenue"))
 
 
 def revenue_subtotals_by_union(lineitem, orders, supplier, nation, region) -> DataFrame:
@@ -106,7 +124,7 @@ def revenue_subtotals_by_union(lineitem, orders, supplier, nation, region) -> Da
     out = union_subtotals(_month_country(lineitem, orders, supplier, nation, region), REVENUE_SETS,
                           "amount")
     return out.select("month", "country", "month_total", "country_total",
-                      F.col("revenue").cast(REVENUE).alias("revenue"))
+                      as_revenue("revenue").alias("revenue"))
 
 
 def rental_cells(lineitem: DataFrame, orders: DataFrame, part: DataFrame, customer: DataFrame,
@@ -120,7 +138,7 @@ def rental_cells(lineitem: DataFrame, orders: DataFrame, part: DataFrame, custom
 
 
 def _cells_out(df: DataFrame) -> DataFrame:
-    return df.select("day", "rating", "city", F.col("revenue").cast(REVENUE).alias("revenue"))
+    return df.select("day", "rating", "city", as_revenue("revenue").alias("revenue"))
 
 
 def revenue_base_cuboid(lineitem, orders, part, customer, nation) -> DataFrame:
@@ -218,7 +236,7 @@ def fact_sales(lineitem: DataFrame, orders: DataFrame) -> DataFrame:
         F.col("o_custkey").alias("customer_key"),
         F.col("l_partkey").alias("movie_key"),
         F.col("l_suppkey").alias("store_key"),
-        F.col("amount").alias("sales_amount"))
+        (F.col("amount").cast("decimal(18,0)") / F.lit(100)).cast(AMOUNT).alias("sales_amount"))
 
 
 def build_rental_star(tables: dict[str, DataFrame], out: str,
@@ -262,7 +280,7 @@ def top_grossing_products(lineitem, orders, part, k: int = 10) -> DataFrame:
     per_part = payments(lineitem, orders).groupBy("l_partkey").agg(F.sum("amount").alias("amount"))
     rev = (per_part.join(part.select("p_partkey", F.col("p_name").alias("title")),
                          F.col("l_partkey") == F.col("p_partkey"), "inner")
-           .groupBy("title").agg(F.sum("amount").cast(REVENUE).alias("revenue")))
+           .groupBy("title").agg(as_revenue(F.sum("amount")).alias("revenue")))
     return top_k(rev, [F.col("revenue").desc(), F.col("title").asc()], k).select("rank", "title", "revenue")
 
 
@@ -275,7 +293,7 @@ def top_grossing_places(lineitem, orders, customer, nation, k: int = 10) -> Data
                     .agg(F.sum("amount").alias("amount")))
     rev = (per_customer
            .join(customer_city(customer, nation), F.col("o_custkey") == F.col("c_custkey"), "inner")
-           .groupBy("city_id", "city").agg(F.sum("amount").cast(REVENUE).alias("revenue")))
+           .groupBy("city_id", "city").agg(as_revenue(F.sum("amount")).alias("revenue")))
     return (top_k(rev, [F.col("revenue").desc(), F.col("city_id").asc()], k)
             .select("rank", "city_id", "city", "revenue"))
 
@@ -287,11 +305,11 @@ def revenue_by_month(lineitem: DataFrame, orders: DataFrame) -> DataFrame:
     partitioned on the order key, so only ``orders`` is shuffled for the join.
     """
     per_order = (lineitem.groupBy("l_orderkey")
-                 .agg(F.sum(cents("l_extendedprice")).alias("amount")))
+                 .agg(F.sum(whole_cents("l_extendedprice")).alias("amount")))
     months = (orders.where(F.col("o_orderdate").isNotNull())
               .select("o_orderkey", F.month("o_orderdate").alias("month")))
     return (per_order.join(months, F.col("l_orderkey") == F.col("o_orderkey"), "inner")
-            .groupBy("month").agg(F.sum("amount").cast(REVENUE).alias("revenue"))
+            .groupBy("month").agg(as_revenue(F.sum("amount")).alias("revenue"))
             .orderBy(F.col("revenue").desc(), "month"))
 
 
@@ -302,7 +320,7 @@ def revenue_by_product_place_month(lineitem, orders, part, customer, nation, k:
                  F.col("l_partkey") == F.col("p_partkey"), "inner")
            .join(customer_city(customer, nation), F.col("o_custkey") == F.col("c_custkey"), "inner")
            .groupBy("title", "city", F.month("o_orderdate").alias("month"))
-           .agg(F.sum("amount").cast(REVENUE).alias("revenue")))
+           .agg(as_revenue(F.sum("amount")).alias("revenue")))
     order = [F.col("month").asc(), F.col("revenue").desc(), F.col("title").asc(), F.col("city").asc()]
     return top_k(rev, order, k).select("rank", "title", "city", "month", "revenue")
 

@@ -382,3 +382,12 @@ def test_checked_monthly_load_fails_on_unknown_stations(spark, tmp_path):
         bikeshare.checked_monthly_trip_load(bad, stations, "2024-11", str(tmp_path / "t"),
                                             str(tmp_path / "st"))
     assert bikeshare.read_loaded(spark, str(tmp_path / "t")).where("load_month = '2024-11'").count() == 0
+
+
+def test_whole_cents_matches_decimal_rounding(spark):
+    from starloom.plans.rental import whole_cents
+    values = [1.005, 2.675, -1.005, 0.125, 1_000_000.015, 12.34, -0.5, 0.0, 99.995, 1e-7, None]
+    df = spark.createDataFrame([(v,) for v in values], "p double")
+    got = df.select(whole_cents("p").alias("c"),
+                    (F.round("p", 2).cast("decimal(18,2)") * 100).cast("long").alias("e")).collect()
+    assert all(r.c == r.e for r in got)
