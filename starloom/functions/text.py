@@ -30,31 +30,52 @@ def split_tokens(c: ColumnOrName, pattern: str = ASCII_WHITESPACE_RUN) -> Column
     return F.split(_c(c), pattern, -1)
 
 
+_SEP = "\u0001"
+
+
+def regex_rewrite(c: ColumnOrName, pattern: str, n: int) -> Column:
+    """The line rewritten to the ``n`` capture groups of a whole-line ``pattern``,
+    joined by a control character (the line itself when it does not match).
+
+    Select it as a column of its own and pass it to :func:`groups_from_rewrite`,
+    so that the pattern runs once per line.
+    """
+    return F.regexp_replace(_c(c), pattern, _SEP.join(f"${i + 1}" for i in range(n)))
+
+
+def groups_from_rewrite(c: ColumnOrName, rewritten: ColumnOrName, pattern: str, n: int) -> Column:
+    """The capture groups as an array of text, NULL when the line does not match.
+
+    A line without the control character matched exactly when its rewrite
+    holds one; lines that already contain it (and one-group patterns) are
+    matched and cut out group by group.
+    """
+    c, rewritten = _c(c), _c(rewritten)
+    per_group = F.when(c.rlike(pattern),
+                       F.array(*[F.regexp_extract(c, pattern, i + 1) for i in range(n)]))
+    if n < 2:
+        return per_group
+    plain = ~F.contains(c, F.lit(_SEP))
+    return F.when(plain, F.when(F.contains(rewritten, F.lit(_SEP)), F.split(rewritten, _SEP, -1))
+                  ).otherwise(per_group)
+
+
 def regex_groups(c: ColumnOrName, pattern: str, n: int) -> Column:
     """The ``n`` capture groups of a whole-line ``pattern`` as an array of text,
-    or NULL when the line does not match. A group that takes no part in the
-    match gives the empty string.
-
-    The pattern is applied in one pass: the line is rewritten to its groups
-    joined by a control character and then split, instead of running one regex
-    per group. Lines that already contain that character take the per-group
-    path. Select the result as a column of its own before reading its
-    elements, so that the matching runs once per line.
-    """
-    c = _c(c)
-    sep = "\u0001"
-    joined = F.split(F.regexp_replace(c, pattern, sep.join(f"${i + 1}" for i in range(n))), sep, -1)
-    per_group = F.array(*[F.regexp_extract(c, pattern, i + 1) for i in range(n)])
-    return F.when(c.rlike(pattern),
-                  F.when(~F.contains(c, F.lit(sep)), joined).otherwise(per_group))
+    or NULL when the line does not match, as one expression. Prefer
+    :func:`regex_fields`, which stages the rewrite so the pattern runs once."""
+    return groups_from_rewrite(c, regex_rewrite(c, pattern, n), pattern, n)
 
 
 def regex_fields(df: DataFrame, col: str, pattern: str, names: list[str], out: str) -> DataFrame:
     """Add struct column ``out`` holding the named capture groups of ``col``
     (all NULL when the line does not match)."""
-    staged = df.withColumn("_groups", regex_groups(col, pattern, len(names)))
-    return staged.withColumn(out, F.struct(*[F.get(F.col("_groups"), i).alias(n)
-                                             for i, n in enumerate(names)])).drop("_groups")
+    n = len(names)
+    staged = (df.withColumn("_rewrite", regex_rewrite(col, pattern, n))
+              .withColumn("_groups", groups_from_rewrite(col, "_rewrite", pattern, n)))
+    return (staged.withColumn(out, F.struct(*[F.get(F.col("_groups"), i).alias(name)
+                                              for i, name in enumerate(names)]))
+            .drop("_rewrite", "_groups"))
 
 
 def explode_array(c: ColumnOrName, keep_empty: bool = False) -> Column:

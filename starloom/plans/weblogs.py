@@ -2,7 +2,7 @@
 
 Each raw line is matched once against the full Common Log Format shape; the
 fields are then cut out of that one match (see
-:func:`starloom.functions.text.regex_groups`), all as built-in expressions, so
+:func:`starloom.functions.text.regex_rewrite`), all as built-in expressions, so
 parsing stays inside generated code and never calls Python. A line that does
 not match keeps its text with every field NULL and ``parsed`` false, so no
 input row is lost.
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.text import regex_groups
+from starloom.functions.text import groups_from_rewrite, regex_rewrite
 from starloom.functions.time import parse_log_time
 from starloom.operators.aggregates import top_k
 from starloom.tables import read_table
@@ -31,12 +31,15 @@ ACCESS_COLUMNS = ["host", "client_identd", "user_id", "date_time", "method", "en
 def access_log_table(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
     """One typed row per raw line; ``keep`` carries extra input columns along.
 
-    The work is staged in three projections (match, time, fields) so that each
-    regular expression and the time parse run once per line.
+    The work is staged in projections (rewrite, groups, time, fields) so that
+    the pattern and the time parse run once per line.
     """
     g = F.col("_g")
-    matched = lines.select(*keep, F.col(line_col).alias("line"),
-                           regex_groups(F.col(line_col), ACCESS_LINE, len(ACCESS_FIELDS)).alias("_g"))
+    n = len(ACCESS_FIELDS)
+    rewritten = lines.select(*keep, F.col(line_col).alias("line"),
+                             regex_rewrite(F.col(line_col), ACCESS_LINE, n).alias("_j"))
+    matched = rewritten.select(*keep, "line",
+                               groups_from_rewrite("line", "_j", ACCESS_LINE, n).alias("_g"))
     timed = matched.withColumn("_t", parse_log_time(F.get(g, 3)))
     parsed = F.col("_t").isNotNull()
 
