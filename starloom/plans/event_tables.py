@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starloom.functions.text import groups_from_rewrite, regex_rewrite
 from starloom.operators.keyed import key_lookup, query_table
 from starloom.session import new_run_dir
 from starloom.sources.files import write_csv, write_parquet
@@ -30,8 +31,12 @@ EVENT_HEADER = ["artist", "auth", "firstName", "gender", "itemInSession", "lastN
 HEADER_LINE = ",".join(EVENT_HEADER)
 
 # One CSV field: quoted (a doubled quote inside is one quote), unquoted, or empty.
-_FIELD = r'(?:"(?:[^"]|"")*"|[^,"][^,]*|)'
-_FIELD_AND_SEP = r'("(?:[^"]|"")*"|[^,"][^,]*|)(?:,|\z)'
+_FIELD = r'("(?:[^"]|"")*"|[^,"][^,]*|)'
+
+
+def csv_line_pattern(n: int) -> str:
+    """A whole line of exactly ``n`` CSV fields, one capture group per field."""
+    return "^" + ",".join([_FIELD] * n) + r"\z"
 
 SONG_EVENT_COLUMNS = {
     "artist": ("artist", T.StringType()),
@@ -51,27 +56,29 @@ SONG_EVENTS = T.StructType([T.StructField(n, t) for n, (_, t) in SONG_EVENT_COLU
 
 def _unquote(field: Column) -> Column:
     quoted = field.startswith('"')
-    body = F.regexp_replace(F.substring(field, F.lit(2), F.length(field) - 2), '""', '"')
+    body = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     value = F.when(quoted, body).otherwise(field)
     return F.when(value != "", value)
 
 
-def csv_fields(line: Column, n: int = len(EVENT_HEADER)) -> Column:
-    """The ``n`` fields of a well-formed CSV line as an array of text (empty as
-    NULL), or NULL for a line that is not exactly ``n`` well-formed fields."""
-    pattern = rf"^{_FIELD}(?:,{_FIELD}){{{n - 1}}}\z"
-    raw = F.slice(F.regexp_extract_all(line, F.lit(_FIELD_AND_SEP), 1), 1, n)
-    return F.when(line.rlike(pattern), F.transform(raw, _unquote))
-
-
 def parse_event_lines(lines: DataFrame) -> DataFrame:
-    """All 17 columns of every well-formed data line, as text, tagged with
-    ``source_file`` and ``line_no``."""
-    # Exploding a list of zero or one parsed line drops malformed lines without
-    # a filter that the optimizer would push below, and re-run, the parse.
-    fields = (lines.where(F.col("line") != HEADER_LINE)
-              .select("source_file", "line_no",
-                      F.explode(F.array_compact(F.array(csv_fields(F.col("line"))))).alias("_f")))
+    """All 17 columns of every well-formed data line, as text (empty as NULL),
+    tagged with ``source_file`` and ``line_no``.
+
+    A line is well formed when it is exactly 17 CSV fields. The whole-line
+    pattern runs once per line, as a rewrite to its groups; exploding a list
+    of zero or one parsed line then drops malformed lines without a filter
+    that the optimizer would push below, and re-run, the parse.
+    """
+    n = len(EVENT_HEADER)
+    pattern = csv_line_pattern(n)
+    rewritten = (lines.where(F.col("line") != HEADER_LINE)
+                 .select("source_file", "line_no", "line",
+                         regex_rewrite("line", pattern, n).alias("_j")))
+    groups = groups_from_rewrite("line", "_j", pattern, n)
+    fields = rewritten.select("source_file", "line_no",
+                              F.explode(F.array_compact(F.array(F.transform(groups, _unquote))))
+                              .alias("_f"))
     return fields.select("source_file", "line_no",
                          *[F.get(F.col("_f"), i).alias(name) for i, name in enumerate(EVENT_HEADER)])
 
