@@ -46,13 +46,17 @@ def lineorder(lineitem: DataFrame, orders: DataFrame) -> DataFrame:
                     (F.col("l_extendedprice") * (1 - F.col("l_discount"))).alias("revenue")))
 
 
-def _region_of(table: DataFrame, key: str, nationkey: str, nation: DataFrame, region: DataFrame,
-               name: str) -> DataFrame:
+def _geography(nation: DataFrame, region: DataFrame) -> DataFrame:
+    """Nation key with its region name, replicated after a size check."""
     geo = (nation.join(region, F.col("n_regionkey") == F.col("r_regionkey"), "inner")
-           .select("n_nationkey", F.col("r_name").alias(name)))
+           .select("n_nationkey", "r_name"))
+    return bounded_broadcast(geo)
+
+
+def _region_of(table: DataFrame, key: str, nationkey: str, geo: DataFrame, name: str) -> DataFrame:
     return (table.select(key, nationkey)
-            .join(bounded_broadcast(geo), F.col(nationkey) == F.col("n_nationkey"), "inner")
-            .select(key, name))
+            .join(geo, F.col(nationkey) == F.col("n_nationkey"), "inner")
+            .select(key, F.col("r_name").alias(name)))
 
 
 def ssb_one_dim(lineitem: DataFrame, orders: DataFrame, year: int = 1997) -> DataFrame:
@@ -73,7 +77,7 @@ def ssb_two_dim(lineitem, orders, part, supplier, nation, region, category: str
                 supplier_region: str = "AMERICA") -> DataFrame:
     """Revenue by order year and brand for one part category and one supplier region."""
     parts = part.where(F.col("p_type") == category).select("p_partkey", F.col("p_brand").alias("brand"))
-    sups = (_region_of(supplier, "s_suppkey", "s_nationkey", nation, region, "s_region")
+    sups = (_region_of(supplier, "s_suppkey", "s_nationkey", _geography(nation, region), "s_region")
             .where(F.col("s_region") == supplier_region).select("s_suppkey"))
     fact = (lineitem.select("l_orderkey", "l_partkey", "l_suppkey",
                             (F.col("l_extendedprice") * (1 - F.col("l_discount"))).alias("rev"))
@@ -90,9 +94,10 @@ def ssb_drill(lineitem, orders, customer, supplier, nation, region,
     """Revenue by customer city, supplier city and year for two cities in one month."""
     start = _dt.datetime(year, month, 1)
     end = _dt.datetime(year + (month == 12), month % 12 + 1, 1)
-    custs = (_region_of(customer, "c_custkey", "c_nationkey", nation, region, "customer_city")
+    geo = _geography(nation, region)
+    custs = (_region_of(customer, "c_custkey", "c_nationkey", geo, "customer_city")
              .where(F.col("customer_city").isin(list(cities))))
-    sups = (_region_of(supplier, "s_suppkey", "s_nationkey", nation, region, "supplier_city")
+    sups = (_region_of(supplier, "s_suppkey", "s_nationkey", geo, "supplier_city")
             .where(F.col("supplier_city").isin(list(cities))))
     o = (orders.where((F.col("o_orderdate") >= F.lit(start)) & (F.col("o_orderdate") < F.lit(end)))
          .select("o_orderkey", "o_custkey", "o_orderdate")
