@@ -80,22 +80,31 @@ def _lexical_tag(word: Column, lower: Column, seen_lower: Column) -> Column:
             .otherwise(F.lit("NN")))
 
 
-def annotate_tokens(posts: DataFrame, col: str = "data.title", key: str = "post_id") -> DataFrame:
-    """Add ``pos``, the tag and word of every token of ``col``, to each post.
+def tag_tokens(posts: DataFrame, col: str = "data.title", key: str = "post_id") -> DataFrame:
+    """One row per token of ``col``: ``key``, position ``i``, ``word`` and tag ``result``.
 
     Tokens are split on whitespace and tagged against the corpus's own
     lower-case vocabulary (a distributed distinct, joined by word, never
-    collected). Posts with a NULL or blank title get an empty array.
+    collected).
     """
     tokens = (posts.select(key, F.posexplode(F.filter(split_tokens(F.col(col)),
                                                        lambda t: t != "")).alias("i", "word"))
               .withColumn("lower", F.lower("word")))
     seen = (tokens.where(F.col("word") == F.col("lower")).select(F.col("lower").alias("_seen"))
             .distinct().withColumn("_is_seen", F.lit(True)))
-    tagged = (tokens.join(seen, F.col("lower") == F.col("_seen"), "left")
-              .withColumn("result", _lexical_tag(F.col("word"), F.col("lower"),
-                                                 F.coalesce(F.col("_is_seen"), F.lit(False)))))
-    per_post = (tagged.groupBy(key)
+    return (tokens.join(seen, F.col("lower") == F.col("_seen"), "left")
+            .select(key, "i", "word",
+                    _lexical_tag(F.col("word"), F.col("lower"),
+                                 F.coalesce(F.col("_is_seen"), F.lit(False))).alias("result")))
+
+
+def annotate_tokens(posts: DataFrame, col: str = "data.title", key: str = "post_id") -> DataFrame:
+    """Add ``pos``, the tag and word of every token of ``col``, to each post.
+
+    Posts with a NULL or blank title get an empty array. Each post's tokens
+    are gathered back in token order; a post is one group, bounded by its title.
+    """
+    per_post = (tag_tokens(posts, col, key).groupBy(key)
                 .agg(F.array_sort(F.collect_list(F.struct("i", "result", "word"))).alias("_t"))
                 .select(key, F.transform("_t", lambda t: F.struct(
                     t["result"].alias("result"),
@@ -125,8 +134,14 @@ def annotate_with(posts: DataFrame, tagger: Callable[[list[str]], list[str]],
     return posts.join(src.mapInPandas(run, schema), key, "left")
 
 
+def count_tagged_proper_nouns(tagged: DataFrame) -> DataFrame:
+    """Occurrences of each word tagged NNP or NNPS, from token-level tags."""
+    return (tagged.where(F.col("result").isin(list(PROPER_NOUN_TAGS))).groupBy("word")
+            .agg(F.count(F.lit(1)).alias("occurrences")))
+
+
 def proper_noun_counts(annotated: DataFrame) -> DataFrame:
-    """Occurrences of each word tagged NNP or NNPS."""
+    """Occurrences of each word tagged NNP or NNPS in annotated posts."""
     tags = annotated.select(F.explode("pos").alias("a"))
     return (tags.where(F.col("a.result").isin(list(PROPER_NOUN_TAGS)))
             .groupBy(F.col("a.metadata")["word"].alias("word"))
@@ -145,7 +160,8 @@ def annotate_tokens_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def proper_noun_counts_job(spark: SparkSession, root: str) -> DataFrame:
-    return proper_noun_counts(annotate_tokens(read_table(spark, root, "forum_posts")))
+    # Counted straight from the token tags: the per-post arrays are not needed.
+    return count_tagged_proper_nouns(tag_tokens(read_table(spark, root, "forum_posts")))
 
 
 WORD_COUNTS_SQL = r"""

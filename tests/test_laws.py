@@ -68,6 +68,8 @@ def test_tagger_marks_names_never_seen_in_lower_case(spark):
     assert tags["p3"] == [] and tags["p4"] == []
     counts = {r.word: r.occurrences for r in text.proper_noun_counts(text.annotate_tokens(posts)).collect()}
     assert counts == {"Zorvath": 1}
+    direct = {r.word: r.occurrences for r in text.count_tagged_proper_nouns(text.tag_tokens(posts)).collect()}
+    assert direct == counts
 
 
 def test_caller_tagger_runs_over_arrow_batches(spark):
@@ -78,3 +80,9 @@ def test_caller_tagger_runs_over_arrow_batches(spark):
            for r in text.annotate_with(posts, lambda toks: ["NNP" if t[0].isupper() else "NN"
                                                             for t in toks]).collect()}
     assert out == {"p1": [("NNP", "Blue"), ("NNP", "Harbor"), ("NN", "tonight")], "p2": []}
+
+
+def test_proper_noun_counts_agree_both_ways(spark, sf_small):
+    posts = read_table(spark, sf_small, "forum_posts")
+    via_posts = text.proper_noun_counts(text.annotate_tokens(posts))
+    assert_same_rows(text.proper_noun_counts_job(spark, sf_small), [tuple(r) for r in via_posts.collect()])
