@@ -16,9 +16,6 @@ from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
-REPORT_COLUMNS = ["check_name", "table_name", "column_name", "failures", "passed"]
-
-
 def _report(df: DataFrame, check: str, table: str, column: str | None) -> DataFrame:
     return df.select(F.lit(check).alias("check_name"), F.lit(table).alias("table_name"),
                      F.lit(column).cast("string").alias("column_name"),

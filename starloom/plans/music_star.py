@@ -47,10 +47,8 @@ NEXT_SONG = "NextSong"
 
 SONGPLAY_COLUMNS = ["songplay_id", "start_time", "user_id", "level", "song_id", "artist_id",
                     "session_id", "location", "user_agent"]
-USER_COLUMNS = ["user_id", "first_name", "last_name", "gender", "level"]
 SONG_COLUMNS = ["song_id", "title", "artist_id", "year", "duration"]
 ARTIST_COLUMNS = ["artist_id", "name", "location", "latitude", "longitude"]
-TIME_COLUMNS = ["start_time", "hour", "day", "week", "month", "year", "weekday"]
 
 
 def user_id(c: str = "userId") -> Column:
