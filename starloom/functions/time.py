@@ -97,8 +97,8 @@ def load_stamp(as_of: _dt.date | str | None = None) -> Column:
 
 
 def file_date(source_file: ColumnOrName) -> Column:
-    """The ``YYYY-MM-DD`` date embedded in a file name, as a date."""
-    return F.to_date(F.regexp_extract(_c(source_file), r"(\d{4}-\d{2}-\d{2})", 1))
+    """The ``YYYY-MM-DD`` date embedded in a file name, as a date (NULL when it has none)."""
+    return F.try_to_date(F.regexp_extract(_c(source_file), r"(\d{4}-\d{2}-\d{2})", 1))
 
 
 def year_range(c: ColumnOrName, year: int) -> Column:
