@@ -150,10 +150,12 @@ def fit_examples(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXA
     telling = (terms.where((F.col("n") > 1) & (share > TELLING_SHARE) & (ratio > 2 * math.log(100 * max(tested, 1))))
                .orderBy(ratio.desc(), "term").limit(MAX_TERMS).collect())
     document_share = {row["term"]: row["n"] / size["n"] for row in telling}
-    wanted = F.array(*(F.lit(term) for term in document_share)) if document_share else F.array().cast("array<string>")
-    rows = examples.select("doc_id", "toxic", F.map_filter(
-        "counts", lambda term, _: F.array_contains(wanted, term)).alias("counts")).collect()
-    return ExampleIndex([tuple(row) for row in rows], document_share)
+    counts_by_doc: dict[int, dict[str, int]] = {row["doc_id"]: {} for row in examples.select("doc_id").collect()}
+    for doc_id, term, count in (examples.select("doc_id", F.explode("counts").alias("term", "count"))
+                                .where(F.col("term").isin(list(document_share))).collect()):
+        counts_by_doc[doc_id][term] = count
+    toxic = {row["doc_id"] for row in examples.where("toxic = 1").select("doc_id").collect()}
+    return ExampleIndex([(key, int(key in toxic), found) for key, found in counts_by_doc.items()], document_share)
 
 
 def toxicity_of(text: Column, index: ExampleIndex) -> Column:
