@@ -40,35 +40,27 @@ def difference(sizes: np.ndarray, windows: int) -> np.ndarray:
     n = len(sizes)
     if windows == 1 or not n:
         return np.zeros(n, np.int64)
-    # A bin is named by an item or by a merge of two bins; -1 is an empty one.
+    # A partition lists its used bins as (-load, name), the heaviest first. A bin is named by an item
+    # or, from n on, by a merge of two bins.
     merged: list[tuple[int, int]] = []
-    heap = []
-    for item, size in enumerate(sizes.tolist()):
-        heap.append((-size, item, np.array([size]), np.array([item])))
+    heap = [(-size, item, [(-size, item)]) for item, size in enumerate(sizes.tolist())]
     heapq.heapify(heap)
     order = n
     while len(heap) > 1:
-        _, _, loads, bins = heapq.heappop(heap)
-        _, _, more, more_bins = heapq.heappop(heap)
-        # Loads fall; those past the end are zero. Reversed, the lighter partition meets the heavier one.
-        both = max(0, len(loads) + len(more) - windows)
-        if both:
-            loads, bins = loads.copy(), bins.copy()
-            at = np.arange(len(loads) - both, len(loads))
-            others = more[::-1][:both], more_bins[::-1][:both]
-            loads[at] += others[0]
-            for position, other in zip(at.tolist(), others[1].tolist()):
-                merged.append((int(bins[position]), other))
-                bins[position] = n + len(merged) - 1
-            more, more_bins = more[:len(more) - both], more_bins[:len(more_bins) - both]
-        loads, bins = np.concatenate([loads, more]), np.concatenate([bins, more_bins])
-        falling = np.argsort(-loads, kind="stable")
-        loads, bins = loads[falling], bins[falling]
-        spread = loads[0] - (loads[-1] if len(loads) == windows else 0)
-        heapq.heappush(heap, (-int(spread), order, loads, bins))
+        _, _, one = heapq.heappop(heap)
+        _, _, other = heapq.heappop(heap)
+        # The other's heaviest bins fill empty windows; its lightest join the lightest of the first.
+        shared = max(0, len(one) + len(other) - windows)
+        both = one[:len(one) - shared] + other[:len(other) - shared]
+        for (load, bin_), (more, more_bin) in zip(one[len(one) - shared:], reversed(other[len(other) - shared:])):
+            both.append((load + more, n + len(merged)))
+            merged.append((bin_, more_bin))
+        both.sort()
+        spread = both[0][0] - (both[-1][0] if len(both) == windows else 0)
+        heapq.heappush(heap, (spread, order, both))
         order += 1
     window = np.zeros(n + len(merged), np.int64)
-    window[heap[0][3]] = np.arange(len(heap[0][3]))
+    window[[bin_ for _, bin_ in heap[0][2]]] = np.arange(len(heap[0][2]))
     for k in range(len(merged) - 1, -1, -1):
         window[list(merged[k])] = window[n + k]
     return window[:n]

@@ -108,13 +108,15 @@ class ByteLevelIds:
     """
 
     _ODD = re.compile(r" (?<=\s )(?=\s|\Z)")
-    _LATIN = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ɏ]+)([.,:;!?%$&*#]*)")
+    #: A Latin word with the marks after it, and perhaps another one on the next line: each group is one pre-token.
+    _LATIN = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ɏ]+)([.,:;!?%$&*#]+)?(?:(\n)([A-Za-zÀ-ÖØ-öø-ɏ]+)([.,:;!?%$&*#]+)?)?")
     #: The tokenizer writes a byte as the character of that number if it is visible, else as one from 256 on.
     _HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
     _BYTES = str.maketrans({b: 256 + k for k, b in enumerate(_HIDDEN)})
 
     def __init__(self, tokenizer_file: str):
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
+        self._marks: dict[str, list[int]] = {}
         self._special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._forget()
 
@@ -134,13 +136,25 @@ class ByteLevelIds:
         self._codes.new.clear()
 
     def _pretoken_ids(self, text: str) -> list[int]:
-        """Ids of one pre-token; a Latin word and the marks after it are merged without matching the split pattern."""
-        if word := self._LATIN.fullmatch(text):
-            merge = self._tokenizer.model.tokenize
-            return [token.id for part in word.groups() if part
-                    for token in merge(part.encode().decode("latin-1").translate(self._BYTES))]
+        """Ids of a short text; Latin words are merged directly, without matching the tokenizer's own pattern."""
+        if words := self._LATIN.fullmatch(text):
+            return [i for part in words.groups() if part for i in self._merge(part)]
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
+    def _merge(self, pretoken: str) -> list[int]:
+        if pretoken in self._marks:
+            return self._marks[pretoken]
+        if pretoken.isalpha() and pretoken.isascii():
+            visible = pretoken
+        elif pretoken[1:].isascii() and pretoken[0] == " ":
+            visible = chr(self._BYTES[32]) + pretoken[1:]
+        else:
+            visible = pretoken.encode().decode("latin-1").translate(self._BYTES)
+        ids = [token.id for token in self._tokenizer.model.tokenize(visible)]
+        if len(pretoken) == 1:
+            self._marks[pretoken] = ids
+        return ids
+
     def _encode(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.int32)
 
