@@ -72,57 +72,49 @@ def _repeat_words(words: Column) -> Column:
     return _let(windows, count)
 
 
-def measures(text: Column) -> dict[str, Column]:
-    """What the rules look at, each as an expression over the whole text (NULL counts as empty)."""
-    text = F.coalesce(text, F.lit(""))
+def measures(text: Column, words: Column) -> dict[str, Column]:
+    """What the rules look at, each as an expression over the whole text and its words."""
     lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(" \t\n\x0b\x0c\r")) != "")
-    counts = _let(words_of(text), lambda words: F.struct(
-        F.size(words).cast("long").alias("n_words"),
-        F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
-        _repeat_words(words).cast("long").alias("n_repeat_words")))
-    line_counts = _let(lines, lambda found: F.struct(
-        F.size(found).cast("long").alias("n_lines"),
-        (F.size(found) - F.size(F.array_distinct(found))).cast("long").alias("n_dup_lines")))
     return {
-        "counts": counts,
-        "line_counts": line_counts,
+        "n_words": F.size(words).cast("long"),
+        "word_chars": F.length(F.array_join(words, "")).cast("long"),
+        "n_repeat_words": _repeat_words(words).cast("long"),
+        "lines": _let(lines, lambda found: F.struct(
+            F.size(found).cast("long").alias("n"),
+            (F.size(found) - F.size(F.array_distinct(found))).cast("long").alias("repeated"))),
         "n_symbols": F.regexp_count(text, F.lit(SYMBOLS)).cast("long"),
         "n_exclamations": F.regexp_count(text, F.lit("!")).cast("long"),
     }
 
 
-def measured(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with a struct column ``_m`` of all measures, each computed once per document."""
-    found = measures(F.col(text))
-    return docs.withColumn("_m", F.struct(*(column.alias(name) for name, column in found.items())))
+def _with_measures(text: Column, body: Callable[[Measures], Column]) -> Column:
+    """``body`` over the measures of ``text`` (NULL counts as empty); what it does not reach is not computed."""
+    text = F.coalesce(text, F.lit(""))
+    return _let(words_of(text), lambda words: body(measures(text, words)))
 
 
 def too_short(m: Measures) -> Column:
-    return m["counts"]["n_words"] < MIN_WORDS
+    return m["n_words"] < MIN_WORDS
 
 
 def repeats_itself(m: Measures) -> Column:
-    counts = m["counts"]
-    return 100 * counts["n_repeat_words"] > MAX_REPEATED_PERCENT * counts["n_words"]
+    return 100 * m["n_repeat_words"] > MAX_REPEATED_PERCENT * m["n_words"]
 
 
 def symbol_noise(m: Measures) -> Column:
-    return m["n_symbols"] > MAX_SYMBOLS_PER_WORD * m["counts"]["n_words"]
+    return m["n_symbols"] > MAX_SYMBOLS_PER_WORD * m["n_words"]
 
 
 def shouting(m: Measures) -> Column:
-    return m["n_exclamations"] > MAX_EXCLAMATIONS_PER_WORD * m["counts"]["n_words"]
+    return m["n_exclamations"] > MAX_EXCLAMATIONS_PER_WORD * m["n_words"]
 
 
 def repeated_lines(m: Measures) -> Column:
-    lines = m["line_counts"]
-    return lines["n_dup_lines"] > MAX_REPEATED_LINES * lines["n_lines"]
+    return _let(m["lines"], lambda lines: lines["repeated"] > MAX_REPEATED_LINES * lines["n"])
 
 
 def odd_word_length(m: Measures) -> Column:
-    counts = m["counts"]
-    return ~counts["word_chars"].between(WORD_LENGTH[0] * counts["n_words"],
-                                         WORD_LENGTH[1] * counts["n_words"])
+    return ~m["word_chars"].between(WORD_LENGTH[0] * m["n_words"], WORD_LENGTH[1] * m["n_words"])
 
 
 #: The two rules that every document must pass, then the further ones.
@@ -139,7 +131,6 @@ def rule_order(docs: DataFrame, rules: Mapping[str, Rule], text: str = "text",
     timed. Only its yes or no for each sampled row reaches the driver.
     """
     sample = docs.select(text)
-    found = measures(F.col(text))
 
     def timed(column: Column) -> tuple[float, int]:
         probe = sample.select(column.alias("hit"))
@@ -151,7 +142,7 @@ def rule_order(docs: DataFrame, rules: Mapping[str, Rule], text: str = "text",
     reading, _ = timed(F.length(text) < 0)
     gain = {}
     for name, rule in rules.items():
-        seconds, rejected = timed(rule(found))
+        seconds, rejected = timed(_with_measures(F.col(text), rule))
         gain[name] = rejected / max(seconds - reading, 1e-3)
     return sorted(rules, key=lambda name: -gain[name])
 
@@ -171,22 +162,23 @@ def quality_report(docs: DataFrame, text: str = "text") -> DataFrame:
     rules. A NULL or blank text has no words and fails.
     """
     order = rule_order(docs, MORE_RULES, text)
+    measured = docs.withColumn("_m", _with_measures(F.col(text), lambda m: F.struct(
+        *(column.alias(name) for name, column in m.items()))))
     m = F.col("_m")
-    counts = m["counts"]
     base_failed = too_short(m) | repeats_itself(m)
     broken = first_broken(MORE_RULES, order, m)
-    return measured(docs, text).withColumn("quality", F.struct(
-        counts["n_words"].alias("n_words"), counts["word_chars"].alias("word_chars"),
-        m["n_symbols"].alias("n_symbols"), m["line_counts"]["n_dup_lines"].alias("n_dup_lines"),
-        counts["n_repeat_words"].alias("n_repeat_words"), base_failed.alias("base_failed"),
-        (~base_failed & broken.isNull()).alias("kept"), broken.alias("broken_rule"))).drop("_m")
+    return measured.withColumn("quality", F.struct(
+        m["n_words"].alias("n_words"), m["word_chars"].alias("word_chars"), m["n_symbols"].alias("n_symbols"),
+        m["lines"]["repeated"].alias("n_dup_lines"), m["n_repeat_words"].alias("n_repeat_words"),
+        base_failed.alias("base_failed"), (~base_failed & broken.isNull()).alias("kept"),
+        broken.alias("broken_rule"))).drop("_m")
 
 
 def keep_good(docs: DataFrame, text: str = "text") -> DataFrame:
     """The documents that break no rule, with their columns and repeated rows unchanged."""
     rules = BASE_RULES | MORE_RULES
     order = rule_order(docs, rules, text)
-    return docs.where(first_broken(rules, order, measures(F.col(text))).isNull())
+    return docs.where(_with_measures(F.col(text), lambda m: first_broken(rules, order, m).isNull()))
 
 
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
