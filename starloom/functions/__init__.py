@@ -1,19 +1 @@
-"""Scalar column functions: time parsing and parts, text, arrays, structs and maps."""
-
-from starloom.functions.text import (ASCII_WHITESPACE_RUN, array_to_text, blank_to_null,
-                                     explode_array, lowercase, map_value, nested_field,
-                                     groups_from_rewrite, regex_fields, regex_groups,
-                                     regex_rewrite, split_tokens, text_to_array, truncate)
-from starloom.functions.time import (LOG_TIME_FORMAT, date_key, date_parts, file_date,
-                                     from_epoch_millis, from_epoch_whole_seconds, is_weekend,
-                                     load_stamp, parse_datetime, parse_log_time, weekday_number,
-                                     year_range)
-
-__all__ = [
-    "ASCII_WHITESPACE_RUN", "LOG_TIME_FORMAT", "array_to_text", "blank_to_null", "date_key",
-    "date_parts", "explode_array", "file_date", "from_epoch_millis", "from_epoch_whole_seconds",
-    "is_weekend", "load_stamp", "lowercase", "map_value", "nested_field", "parse_datetime",
-    "parse_log_time", "groups_from_rewrite", "regex_fields", "regex_groups", "regex_rewrite",
-    "split_tokens", "text_to_array", "truncate",
-    "weekday_number", "year_range",
-]
+"""Column functions."""

@@ -130,7 +130,8 @@ def union_subtotals(df: DataFrame, sets: Sequence[Sequence[str]], measure: str |
     dims = list(dict.fromkeys(d for s in sets for d in s))
     parts = []
     for s in sets:
-        g = df.groupBy(*s).agg(F.sum(measure).alias(name))
+        # Without rows a total over nothing would still be one row.
+        g = df.groupBy(*s).agg(F.sum(measure).alias(name), F.count("*").alias("_n")).where("_n > 0")
         for d in dims:
             if d not in s:
                 g = g.withColumn(d, F.lit(None).cast(df.schema[d].dataType))

@@ -11,8 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from starloom.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
-
 
 def write_colocated(df: DataFrame, table: str, key: str | Sequence[str], buckets: int,
                     path: str, sort_by: Sequence[str] = ()) -> DataFrame:
@@ -44,11 +42,6 @@ def write_sorted(df: DataFrame, path: str, key: str | Sequence[str],
     ranged.sortWithinPartitions(*keys).write.mode("overwrite").parquet(path)
 
 
-def replicate(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Ship a small dimension to every task; above ``max_rows`` it is left to shuffle."""
-    return bounded_broadcast(dim, max_rows)
-
-
 def rebalance(df: DataFrame, n: int | None = None, cols: Sequence[str] = ()) -> DataFrame:
     """Set the number of write tasks, optionally hash-partitioned on ``cols``."""
     if n is None:
@@ -65,7 +58,7 @@ def to_columnar(spark: SparkSession, csv_path: str, schema: T.StructType, path:
                 codec: str = "zstd", sep: str = ",", header: bool = True,
                 partition_by: Sequence[str] = ()) -> DataFrame:
     """Compressed Parquet copy of delimited text, read back with its schema."""
-    df = spark.read.schema(schema).option("header", header).option("sep", sep).csv(csv_path)
+    df = spark.read.schema(schema).option("header", header).option("sep", sep).option("escape", '"').csv(csv_path)
     writer = df.write.mode("overwrite").option("compression", codec)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

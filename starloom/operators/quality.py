@@ -120,22 +120,28 @@ def warn_failures(report: DataFrame) -> int:
 
 
 def checked_load(df: DataFrame, target: str, checks, derive=None, partition_by=()) -> DataFrame:
-    """Load, check, then build derived tables only when every check passes.
+    """Check ``df`` before readers see it, publish it, then build derived tables.
 
-    ``df`` is written to ``target`` and read back; each of ``checks`` maps the
-    loaded table to a report (see the ``check_*`` functions). When the union of
-    the reports shows a failure the load raises before ``derive`` runs;
-    otherwise ``derive(loaded)`` builds the tables that depend on it.
+    ``df`` is first written aside under the shared work folder; each of
+    ``checks`` maps that copy to a report (see the ``check_*`` functions). When
+    the union of the reports shows a failure the load raises and ``target``
+    stays as it was. Otherwise the copy replaces ``target`` and
+    ``derive(loaded)`` builds the tables that depend on it.
     """
+    from starloom.session import new_run_dir
     from starloom.sources.files import write_parquet
-    write_parquet(df, target, partition_by=partition_by)
-    loaded = df.sparkSession.read.parquet(target)
+    spark = df.sparkSession
+    aside = new_run_dir(spark, "checked_load")
+    write_parquet(df, aside, partition_by=partition_by)
+    loaded = spark.read.parquet(aside)
     reports = [check(loaded) for check in checks]
     if reports:
         report = reports[0]
         for r in reports[1:]:
             report = report.unionByName(r)
         gate(report)
+    write_parquet(loaded, target, partition_by=partition_by)
+    loaded = spark.read.parquet(target)
     if derive is not None:
         derive(loaded)
     return loaded

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-HOUR_MS = 3_600_000
+MINUTE_MS = 60_000
 
 
 def running_sum_range(df: DataFrame, key: str, order: str, value: str | Column,
@@ -41,7 +41,7 @@ def running_sum_rows(df: DataFrame, key: str, order: list[Column], value: str |
 
 
 def count_markers_at_or_after(df: DataFrame, key: str, ts: str, marker: Column, name: str,
-                              bucket_size: int = HOUR_MS) -> DataFrame:
+                              bucket_size: int = MINUTE_MS) -> DataFrame:
     """Add ``name``: the number of rows of the same ``key`` where ``marker`` holds
     and whose ``ts`` is greater than or equal to this row's ``ts``.
 

@@ -31,7 +31,8 @@ EVENT_HEADER = ["artist", "auth", "firstName", "gender", "itemInSession", "lastN
 HEADER_LINE = ",".join(EVENT_HEADER)
 
 # One CSV field: quoted (a doubled quote inside is one quote), unquoted, or empty.
-_FIELD = r'("(?:[^"]|"")*"|[^,"][^,]*|)'
+# Possessive repeats keep long fields from growing the matcher's stack.
+_FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,"]++|)'
 
 
 def csv_line_pattern(n: int) -> str:
@@ -92,22 +93,23 @@ def song_events(lines: DataFrame, keep_position: bool = False) -> DataFrame:
     return events.select(*pos, *cols)
 
 
-def consolidate_event_files(lines: DataFrame, path: str, single_file: bool = True) -> DataFrame:
-    """Merge all daily files into one CSV of song events (header, every field
-    quoted) and read it back with its schema.
+def consolidate_event_files(lines: DataFrame, path: str, single_file: bool = False) -> DataFrame:
+    """Merge all daily files into one CSV table of song events (header, every
+    field quoted) and read it back with its schema.
 
-    The lines are parsed in parallel; only the final write runs in one task, to
-    produce one file. Pass ``single_file=False`` to keep the write parallel.
+    The table is written as parallel parts. ``single_file`` writes one file in
+    one task, for outputs of bounded size.
     """
     write_csv(song_events(lines), path, quote_all=True, single_file=single_file)
     return (lines.sparkSession.read.schema(SONG_EVENTS).option("header", True)
-            .option("escape", '"').csv(path))
+            .option("escape", '"').option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def event_query_table(lines: DataFrame, partition_key: Sequence[str], clustering: Sequence[str],
                       columns: Sequence[str]) -> DataFrame:
     """One row per full key, the last line (by file, then line number) winning,
-    range-partitioned on ``partition_key`` and sorted by ``clustering``."""
+    range-partitioned on the key and sorted by ``clustering``."""
     events = song_events(lines, keep_position=True)
     key = [*partition_key, *clustering]
     rest = [c for c in columns if c not in key]
@@ -140,16 +142,9 @@ def lookup(table: DataFrame, clustering: Sequence[str], **equals) -> DataFrame:
 
 # ---------------------------------------------------------------- jobs over a table folder
 
-# Above this many input lines the consolidated CSV is written as parallel parts
-# instead of one file, which would put the whole output through one task.
-SINGLE_FILE_MAX_LINES = 5_000_000
-
-
 def consolidate_event_files_job(spark: SparkSession, root: str) -> DataFrame:
     path = f"{new_run_dir(spark, 'event_datafile')}/event_datafile_new.csv"
-    lines = read_table(spark, root, "event_lines")
-    small = lines.limit(SINGLE_FILE_MAX_LINES + 1).count() <= SINGLE_FILE_MAX_LINES
-    return consolidate_event_files(lines, path, single_file=small)
+    return consolidate_event_files(read_table(spark, root, "event_lines"), path)
 
 
 def _stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:

@@ -173,7 +173,7 @@ def build_play_star(log: DataFrame, catalog: DataFrame, out: str,
     """
     paths = {t: f"{out}/{t}" for t in ("songs", "artists", "users", "time", "songplays")}
     write_parquet(dim_songs(catalog), paths["songs"], partition_by=list(song_partitions),
-                  files_per_partition=1)
+                  gather=True)
     write_parquet(dim_artists(catalog), paths["artists"])
     write_parquet(dim_users(log), paths["users"])
     write_parquet(dim_time(log), paths["time"], partition_by=["year", "month"])
@@ -430,9 +430,9 @@ def songplays_month_reload(log: DataFrame, catalog: DataFrame, month: str, targe
     batch = log.where(F.col("source_file").startswith(f"log_data/{y}/{m}/"))
     if not batch.head(1):
         raise ValueError(f"no activity-log rows for {month}")
-    rows = (songplays_lake(batch, catalog).drop("songplay_id", "year", "month")
-            .withColumn("load_month", F.lit(month)))
-    write_parquet(rows, target, partition_by=["load_month"], only_partitions=True)
+    # The month's folder is replaced even if none of its plays match.
+    write_parquet(songplays_lake(batch, catalog).drop("songplay_id", "year", "month"),
+                  f"{target}/load_month={month}")
     return (read_parquet(log.sparkSession, target, SONGPLAYS_BY_LOAD_MONTH)
             .where(F.col("load_month") == month))
 

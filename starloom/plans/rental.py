@@ -37,16 +37,10 @@ def whole_cents(c) -> F.Column:
     """A price in whole cents (a long), rounded half away from zero.
 
     Sums of longs run on primitive arithmetic, while sums of ``decimal(18,2)``
-    widen to ``decimal(28,2)`` and run on arbitrary-precision numbers. Values
-    clearly off a half cent are rounded with ``floor``; the few within 1e-6 of
-    a half cent take the exact decimal rounding.
+    widen to ``decimal(28,2)`` and run on arbitrary-precision numbers.
     """
     price = F.col(c) if isinstance(c, str) else c
-    x = price * 100
-    frac = x - F.floor(x)
-    nearest = F.when(x >= 0, F.floor(x + 0.5)).otherwise(-F.floor(-x + 0.5))
-    exact = F.round(F.round(price, 2) * 100)
-    return F.when(F.abs(frac - 0.5) < 1e-6, exact).otherwise(nearest).cast("long")
+    return F.round(F.round(price, 2) * 100).cast("long")
 
 
 def as_revenue(total_cents) -> F.Column:

@@ -17,13 +17,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import bounded_broadcast
 from starloom.operators.layout import write_colocated
 from starloom.session import new_run_dir
 from starloom.tables import read_table
 
-DEFAULT_BUCKETS = 8
-
 
 def discount_percent(c: str = "l_discount") -> F.Column:
     """Fractional discount as whole percent, rounded half away from zero."""
@@ -47,10 +44,9 @@ def lineorder(lineitem: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def _geography(nation: DataFrame, region: DataFrame) -> DataFrame:
-    """Nation key with its region name, replicated after a size check."""
-    geo = (nation.join(region, F.col("n_regionkey") == F.col("r_regionkey"), "inner")
+    """Nation key with its region name."""
+    return (nation.join(region, F.col("n_regionkey") == F.col("r_regionkey"), "inner")
            .select("n_nationkey", "r_name"))
-    return bounded_broadcast(geo)
 
 
 def _region_of(table: DataFrame, key: str, nationkey: str, geo: DataFrame, name: str) -> DataFrame:
@@ -119,15 +115,17 @@ def colocated_revenue(fact: DataFrame, part: DataFrame) -> DataFrame:
             .orderBy(F.col("order_date").asc_nulls_first()))
 
 
-def write_layout(tables: dict[str, DataFrame], location: str, buckets: int = DEFAULT_BUCKETS,
+def write_layout(tables: dict[str, DataFrame], location: str, buckets: int | None = None,
                  database: str | None = None) -> dict[str, str]:
     """Store the benchmark tables under ``location`` and register them in the catalog.
 
-    Fact and part are bucketed on the part key into ``buckets`` buckets (the
-    fact sorted by order date inside each bucket); the other dimensions are
+    Fact and part are bucketed on the part key into ``buckets`` buckets (as
+    many as ``spark.sql.shuffle.partitions`` by default; each is written by one
+    task and sorted, the fact by order date); the other dimensions are
     stored plain and replicated at query time. Returns the table names.
     """
     spark = tables["lineitem"].sparkSession
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     db = database or f"starloom_ssb_{uuid.uuid4().hex[:8]}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{location}'")
     names = {"lineorder": f"{db}.lineorder", "part": f"{db}.part"}

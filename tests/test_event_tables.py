@@ -69,3 +69,15 @@ def test_playlist_and_listener_tables_keep_the_last_line(spark, sf_small):
         listeners[(song, user)] = (song, user, first, last)
     assert_same_rows(et.session_playlist_job(spark, sf_small), list(playlist.values()))
     assert_same_rows(et.song_listeners_job(spark, sf_small), list(listeners.values()))
+
+
+def test_long_padded_and_stray_quoted_fields(spark, tmp_path):
+    """Lines made up for the test: a padded artist, a very long quoted one and an unterminated quote."""
+    from starloom.plans import event_tables
+    rest = ',Logged In,Ann,F,0,Lee,10.5,free,"Here, XX",PUT,NextSong,1.5E+12,1,Song ,200,1.6E+12,7'
+    artists = ['" Pad "', '"' + 'x""y,' * 50_000 + '"', '5" disc']
+    lines = spark.createDataFrame([("f", k, artist + rest) for k, artist in enumerate(artists, 1)],
+                                  "source_file string, line_no long, line string")
+    got = event_tables.consolidate_event_files(lines, str(tmp_path / "events")).collect()
+    assert sorted(r.artist for r in got) == [" Pad ", 'x"y,' * 50_000]
+    assert {r.song for r in got} == {"Song "}

@@ -302,9 +302,10 @@ def test_checked_load_gates_derived_tables(spark, tmp_path):
     assert built == [1]
     bad = spark.createDataFrame([(1, None)], "id int, v string")
     with pytest.raises(ValueError):
-        checked_load(bad, str(tmp_path / "bad"), [lambda t: check_not_null(t, "t", ["v"])],
+        checked_load(bad, str(tmp_path / "good"), [lambda t: check_not_null(t, "t", ["v"])],
                      derive=lambda t: built.append(t.count()))
     assert built == [1]
+    assert [tuple(r) for r in spark.read.parquet(str(tmp_path / "good")).collect()] == [(1, "a")]
 
 
 def test_sql_with_ctes(spark):

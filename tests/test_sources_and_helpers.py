@@ -64,7 +64,7 @@ def test_partition_overwrite_modes(spark, tmp_path):
                         partition_by=["p"], only_partitions=True)
     assert sorted(r.v for r in spark.read.parquet(path).collect()) == [2, 3]
     files.write_parquet(spark.createDataFrame([(4, "z")], "v int, p string"), path,
-                        partition_by=["p"], files_per_partition=1)
+                        partition_by=["p"], gather=True)
     assert [r.v for r in spark.read.parquet(path).collect()] == [4]
 
 
@@ -132,8 +132,6 @@ def test_join_helpers(spark):
         joins.broadcast_lookup(plays, "artist", {"a": "A"}, "up").collect()
     top = joins.rows_at_max(spark.createDataFrame([("x", 2), ("y", 2), ("z", 1)], "k string, n int"), "n")
     assert sorted(r.k for r in top.collect()) == ["x", "y"]
-    small = joins.bounded_broadcast(cat, max_rows=10)
-    assert small.count() == 3
 
 
 def test_aggregate_helpers(spark):
