@@ -2,9 +2,7 @@
 
 Spark chooses broadcast-hash or sort-merge joins itself, from the size
 estimates of the optimizer and, with adaptive execution, from the real size of
-each shuffled side. A side is hinted for broadcast here only after a row count
-has proven it small (:func:`bounded_broadcast`); above the bound the join is
-left to shuffle.
+each shuffled side.
 """
 
 from __future__ import annotations

@@ -44,6 +44,12 @@ def user_phases(log: DataFrame, marker_page: str = DOWNGRADE) -> DataFrame:
     return count_markers_at_or_after(events, "userId", "ts", F.col("page") == marker_page, "phase")
 
 
+def plays_per_downgrade_phase(log: DataFrame) -> DataFrame:
+    """Plays of each known user in each phase between downgrade confirmations, 0 for a phase without plays."""
+    return (user_phases(log).groupBy("userId", "phase")
+            .agg(F.count(F.when(F.col("page") == NEXT_SONG, 1)).alias("plays")))
+
+
 def anonymous_page_counts(log: DataFrame) -> DataFrame:
     """Page views of logged-out visitors (empty user id), per page."""
     return (log.where(F.col("userId") == "").groupBy("page")
@@ -127,6 +133,10 @@ def user_phases_job(spark: SparkSession, root: str) -> DataFrame:
     return user_phases(_log(spark, root))
 
 
+def plays_per_downgrade_phase_job(spark: SparkSession, root: str) -> DataFrame:
+    return plays_per_downgrade_phase(_log(spark, root))
+
+
 def anonymous_page_counts_job(spark: SparkSession, root: str) -> DataFrame:
     return anonymous_page_counts(_log(spark, root))
 
@@ -166,6 +176,11 @@ SELECT userId, ts, sessionId, itemInSession, page,
 FROM play_log WHERE userId IS NOT NULL AND userId <> ''
 """
 
+PLAYS_PER_DOWNGRADE_PHASE_SQL = f"""
+SELECT userId, phase, count(*) FILTER (WHERE page = 'NextSong') AS plays
+FROM ({USER_PHASES_SQL}) GROUP BY userId, phase
+"""
+
 ANONYMOUS_PAGE_COUNTS_SQL = """
 SELECT page, count(*) AS views FROM play_log WHERE userId = '' GROUP BY page
 """

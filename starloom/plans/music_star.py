@@ -322,6 +322,25 @@ def match_audit(log: DataFrame, catalog: DataFrame) -> DataFrame:
                                           F.count_distinct("userId").alias("distinct_users"))
 
 
+def plays_per_song_and_artist(log: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Plays of each catalogue song and artist id; plays that match nothing are counted under two NULLs.
+
+    A play that fits several catalogue rows counts for the one with the
+    smallest ids. Plays are summed per title, artist and length before they
+    meet the catalogue.
+    """
+    songs = (catalog.groupBy(F.col("title").alias("_song"), F.col("artist_name").alias("_artist"),
+                             F.col("duration").alias("_length"))
+             .agg(F.min(F.struct("song_id", "artist_id")).alias("_ids")))
+    plays = (song_plays(log, known_users=False).groupBy("song", "artist", "length")
+             .agg(F.count(F.lit(1)).alias("_plays")))
+    cond = ((F.col("song") == F.col("_song")) & (F.col("artist") == F.col("_artist"))
+            & (F.col("length") == F.col("_length")))
+    return (plays.join(songs, cond, "left")
+            .groupBy(F.col("_ids.song_id").alias("song_id"), F.col("_ids.artist_id").alias("artist_id"))
+            .agg(F.sum("_plays").alias("plays")))
+
+
 def song_title_line_counts(log: DataFrame) -> DataFrame:
     """Occurrences of each exact song title line."""
     return (log.where(F.col("song").isNotNull()).groupBy("song")
@@ -513,6 +532,10 @@ def match_audit_job(spark: SparkSession, root: str) -> DataFrame:
     return match_audit(*_feeds(spark, root))
 
 
+def plays_per_song_and_artist_job(spark: SparkSession, root: str) -> DataFrame:
+    return plays_per_song_and_artist(*_feeds(spark, root))
+
+
 def song_title_line_counts_job(spark: SparkSession, root: str) -> DataFrame:
     return song_title_line_counts(read_table(spark, root, "play_log"))
 
@@ -651,6 +674,16 @@ SELECT CAST(make_timestamp(ts * 1000) AS DATE) AS play_date, count(*) AS plays,
 FROM {_MATCHED} WHERE artist = 'Glass Harbor Quartet' GROUP BY 1
 """
 
+PLAYS_PER_SONG_AND_ARTIST_SQL = """
+SELECT ids.song_id AS song_id, ids.artist_id AS artist_id, count(*) AS plays
+FROM play_log p
+LEFT JOIN (SELECT title, artist_name, duration,
+                  min({'song_id': song_id, 'artist_id': artist_id}) AS ids
+           FROM song_catalog GROUP BY ALL) c
+  ON p.song = c.title AND p.artist = c.artist_name AND p.length = c.duration
+WHERE p.page = 'NextSong' GROUP BY 1, 2
+"""
+
 MATCH_AUDIT_SQL = f"""
 SELECT matched, count(*) AS plays, count(DISTINCT userId) AS distinct_users
 FROM (SELECT p.userId, EXISTS (SELECT 1 FROM song_catalog c WHERE c.title = p.song

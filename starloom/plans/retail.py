@@ -69,6 +69,13 @@ def denormalized(purchases: DataFrame, amounts: DataFrame) -> DataFrame:
             .select(*HEADER, "position", "album", "amount_spent"))
 
 
+def customer_spend_totals(purchases: DataFrame, amounts: DataFrame) -> DataFrame:
+    """Total amount spent under each customer name; customers without an amount are left out."""
+    return (amount_per_transaction(amounts)
+            .join(purchases.select("transaction_id", "customer_name"), "transaction_id", "inner")
+            .groupBy("customer_name").agg(F.sum("amount_spent").cast("bigint").alias("total")))
+
+
 def cashier_sales_totals(purchases: DataFrame, amounts: DataFrame) -> DataFrame:
     """Total amount sold per cashier (NULL cashier as its own group).
 
@@ -135,6 +142,11 @@ def purchases_denormalized_job(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{run}/purchases")
 
 
+def customer_spend_totals_job(spark: SparkSession, root: str) -> DataFrame:
+    return customer_spend_totals(read_table(spark, root, "purchases"),
+                                 read_table(spark, root, "purchase_amounts"))
+
+
 def cashier_sales_totals_job(spark: SparkSession, root: str) -> DataFrame:
     return cashier_sales_totals(read_table(spark, root, "purchases"),
                                 read_table(spark, root, "purchase_amounts"))
@@ -162,6 +174,12 @@ SELECT transaction_id, customer_name, cashier_name, year, NULL, NULL
 FROM purchases WHERE albums_purchased IS NULL OR len(albums_purchased) = 0
 """
 
+CUSTOMER_SPEND_TOTALS_SQL = """
+SELECT p.customer_name, CAST(sum(a.amount_spent) AS BIGINT) AS total
+FROM purchase_amounts a JOIN purchases p ON a.transaction_id = p.transaction_id
+GROUP BY p.customer_name
+"""
+
 CASHIER_SALES_TOTALS_SQL = """
 SELECT p.cashier_name, CAST(sum(a.amount_spent) AS BIGINT) AS total
 FROM purchase_amounts a JOIN purchases p ON a.transaction_id = p.transaction_id

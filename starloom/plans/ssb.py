@@ -3,7 +3,7 @@
 The fact (``lineorder``) is order lines joined to their orders. The layout
 job stores it bucketed on the part key and sorted by order date within each
 bucket, stores ``part`` bucketed the same way, and keeps the small dimensions
-as plain tables that queries replicate by broadcast after a size check. A
+as plain tables that Spark broadcasts where their size allows. A
 fact-to-part join on the shared key then runs bucket by bucket without
 shuffling either side, and date filters skip row groups by their min/max
 statistics.
@@ -122,7 +122,7 @@ def write_layout(tables: dict[str, DataFrame], location: str, buckets: int | Non
     Fact and part are bucketed on the part key into ``buckets`` buckets (as
     many as ``spark.sql.shuffle.partitions`` by default; each is written by one
     task and sorted, the fact by order date); the other dimensions are
-    stored plain and replicated at query time. Returns the table names.
+    stored plain. Returns the table names.
     """
     spark = tables["lineitem"].sparkSession
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
