@@ -116,10 +116,11 @@ def fit_languages(docs: DataFrame, families: Mapping[str, str] = FAMILIES,
     pairs = F.pandas_udf(lambda texts: texts.map(lambda text: letter_pairs(text)), "array<double>")
     known = docs.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
     chosen = F.broadcast(bounded_sample(known.select("doc_id"), "doc_id", max_examples).distinct())
-    examples = (known.select("doc_id", "text", "lang").join(chosen, "doc_id")
-                .select("lang", pairs("text").alias("pairs")).where(F.col("pairs").isNotNull())
-                .select("lang", array_to_vector("pairs").alias("features"))
-                .withColumn("family", F.col("lang")).replace(dict(families), subset=["family"]).checkpoint())
+    # Texts without a letter go after the checkpoint; before it, Spark would test every text of the corpus for one.
+    counted = known.select("doc_id", "text", "lang").join(chosen, "doc_id").select(
+        "lang", pairs("text").alias("pairs")).checkpoint()
+    examples = (counted.where(F.col("pairs").isNotNull()).select("lang", array_to_vector("pairs").alias("features"))
+                .withColumn("family", F.col("lang")).replace(dict(families), subset=["family"]))
     languages = sorted(row[0] for row in examples.select("lang").distinct().collect())
     by_family: dict[str, list[str]] = {}
     for language in languages:
