@@ -70,7 +70,6 @@ def _lexical_tag(word: Column, lower: Column, seen_lower: Column) -> Column:
     closed = F.try_element_at(_closed_class_map(), lower)
     capitalized = word.rlike(r"^\p{Lu}[\p{L}'\-]*$")
     return (F.when(word.rlike(r"^[0-9][0-9.,]*$"), F.lit("CD"))
-            .when(word.rlike(r"^\p{P}+$"), word)
             .when(capitalized & ~seen_lower, F.lit("NNP"))
             .when(closed.isNotNull(), closed)
             .when(lower.endswith("ing"), F.lit("VBG"))
@@ -80,22 +79,38 @@ def _lexical_tag(word: Column, lower: Column, seen_lower: Column) -> Column:
             .otherwise(F.lit("NN")))
 
 
+def _bare(word: Column) -> Column:
+    """A token without the punctuation around it."""
+    return F.regexp_replace(word, r"^\p{P}+|\p{P}+$", "")
+
+
+def tag_words(words: DataFrame) -> DataFrame:
+    """``words (word, ...)``, one row per distinct token of a corpus, with its ``bare`` word and tag ``result``.
+
+    ``bare`` is the token without the punctuation around it, and is what the
+    tag describes; a token of punctuation alone is its own tag. A capitalized
+    word that the corpus also writes in lower case is no name.
+    """
+    bare = words.withColumn("bare", _bare(F.col("word"))).withColumn("_lower", F.lower("bare"))
+    seen = bare.where("bare = _lower").select("_lower").distinct().withColumn("_seen", F.lit(True))
+    tag = _lexical_tag(F.col("bare"), F.col("_lower"), F.coalesce("_seen", F.lit(False)))
+    return (bare.join(seen, "_lower", "left")
+            .withColumn("result", F.when(F.col("bare") == "", F.col("word")).otherwise(tag)).drop("_lower", "_seen"))
+
+
+def _tokens(col: str) -> Column:
+    return F.filter(split_tokens(F.col(col), ASCII_WHITESPACE_RUN), lambda t: t != "")
+
+
 def tag_tokens(posts: DataFrame, col: str = "data.title", key: str = "post_id") -> DataFrame:
     """One row per token of ``col``: ``key``, position ``i``, ``word`` and tag ``result``.
 
-    Tokens are split on whitespace and tagged against the corpus's own
-    lower-case vocabulary (a distributed distinct, joined by word, never
-    collected).
+    Tokens are split on whitespace. Each distinct one is tagged once, against
+    the corpus's own lower-case vocabulary, and joined back by word.
     """
-    tokens = (posts.select(key, F.posexplode(F.filter(split_tokens(F.col(col)),
-                                                       lambda t: t != "")).alias("i", "word"))
-              .withColumn("lower", F.lower("word")))
-    seen = (tokens.where(F.col("word") == F.col("lower")).select(F.col("lower").alias("_seen"))
-            .distinct().withColumn("_is_seen", F.lit(True)))
-    return (tokens.join(seen, F.col("lower") == F.col("_seen"), "left")
-            .select(key, "i", "word",
-                    _lexical_tag(F.col("word"), F.col("lower"),
-                                 F.coalesce(F.col("_is_seen"), F.lit(False))).alias("result")))
+    tokens = posts.select(key, F.posexplode(_tokens(col)).alias("i", "word"))
+    tags = tag_words(tokens.select("word").distinct()).select("word", "result")
+    return tokens.join(tags, "word").select(key, "i", "word", "result")
 
 
 def annotate_tokens(posts: DataFrame, col: str = "data.title", key: str = "post_id") -> DataFrame:
@@ -134,20 +149,26 @@ def annotate_with(posts: DataFrame, tagger: Callable[[list[str]], list[str]],
     return posts.join(src.mapInPandas(run, schema), key, "left")
 
 
-def count_tagged_proper_nouns(tagged: DataFrame) -> DataFrame:
-    """Occurrences of each word tagged NNP or NNPS, from token-level tags."""
-    return (tagged.where(F.col("result").isin(list(PROPER_NOUN_TAGS))).groupBy("word")
-            .agg(F.count(F.lit(1)).alias("occurrences")))
-
-
 def proper_noun_counts(annotated: DataFrame) -> DataFrame:
-    """Occurrences of each word tagged NNP or NNPS in annotated posts."""
+    """Occurrences of each word tagged NNP or NNPS in annotated posts, without the punctuation around it."""
     tags = annotated.select(F.explode("pos").alias("a"))
     return (tags.where(F.col("a.result").isin(list(PROPER_NOUN_TAGS)))
-            .groupBy(F.col("a.metadata")["word"].alias("word"))
+            .groupBy(_bare(F.col("a.metadata")["word"]).alias("word"))
             .agg(F.count(F.lit(1)).alias("occurrences")))
 
 
+def count_proper_nouns(posts: DataFrame, col: str = "data.title") -> DataFrame:
+    """Occurrences of each word tagged NNP or NNPS, without the punctuation around it.
+
+    Tokens are counted before they are tagged, so only distinct ones are
+    shuffled and joined.
+    """
+    counted = (posts.select(F.explode(_tokens(col)).alias("word")).groupBy("word")
+               .agg(F.count(F.lit(1)).alias("occurrences")))
+    return (tag_words(counted).where(F.col("result").isin(list(PROPER_NOUN_TAGS)))
+            .groupBy(F.col("bare").alias("word")).agg(F.sum("occurrences").alias("occurrences")))
+
+
 # ---------------------------------------------------------------- jobs over a table folder
 
 def word_counts_job(spark: SparkSession, root: str) -> DataFrame:
@@ -160,8 +181,7 @@ def annotate_tokens_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def proper_noun_counts_job(spark: SparkSession, root: str) -> DataFrame:
-    # Counted straight from the token tags: the per-post arrays are not needed.
-    return count_tagged_proper_nouns(tag_tokens(read_table(spark, root, "forum_posts")))
+    return count_proper_nouns(read_table(spark, root, "forum_posts"))
 
 
 WORD_COUNTS_SQL = r"""

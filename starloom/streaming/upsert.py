@@ -4,9 +4,10 @@ Each arriving activity-log file is one micro-batch, merged into the previous
 state in one keyed aggregation: a new user is inserted with the names, gender
 and level of its first play in the file, and every user takes the level of its
 last play in the file. The new state is written to a folder of its
-own (``v<batch id>``), so a reader switches to it only once it is complete;
-the state of batch ``b`` is always computed from the state of batch ``b - 1``,
-so a retried or restarted batch rewrites the same rows.
+own (``v<batch id>``) and named in ``published`` once it is complete, which is
+where readers look. The state of batch ``b`` is always computed from the state
+of batch ``b - 1``, and a batch that runs again after its state was published
+changes nothing. A state folder therefore belongs to one stream checkpoint.
 """
 
 from __future__ import annotations
@@ -30,8 +31,20 @@ def _version(state_dir: str, batch_id: int) -> str:
     return f"{state_dir}/v{batch_id:09d}"
 
 
+def _publish(spark: SparkSession, state_dir: str, name: str, batch_id: int) -> None:
+    (spark.range(0, 1, 1, 1).select(F.lit(batch_id).cast("bigint").alias("batch_id"))
+     .write.mode("overwrite").parquet(f"{state_dir}/published/{name}"))
+
+
+def last_published_batch(spark: SparkSession, state_dir: str) -> int:
+    """The batch whose state is current; -1 before the first file."""
+    published = (spark.read.schema("batch_id bigint").option("recursiveFileLookup", "true")
+                 .parquet(f"{state_dir}/published"))
+    return published.agg(F.max("batch_id")).first()[0]
+
+
 def apply_file(spark: SparkSession, batch: DataFrame, batch_id: int, state_dir: str) -> None:
-    """Merge one file into the state of the previous batch and store the result."""
+    """Merge one file into the state of the previous batch, store the result and publish it."""
     if batch_id == 0:
         previous = spark.createDataFrame([], USERS)
     else:
@@ -45,29 +58,29 @@ def apply_file(spark: SparkSession, batch: DataFrame, batch_id: int, state_dir:
                      "gender", "level", *FILE_ORDER))
     merged = upsert(previous, plays, ["user_id"], ["level"], FILE_ORDER)
     merged.write.mode("overwrite").parquet(_version(state_dir, batch_id))
+    _publish(spark, state_dir, f"v{batch_id:09d}", batch_id)
 
 
 def upsert_users_by_file(spark: SparkSession, source: str, schema: T.StructType, state_dir: str,
                          checkpoint: str) -> None:
     """Apply every file that arrived under ``source`` since the last run, one
     file per batch in arrival order."""
+    _publish(spark, state_dir, "start", -1)
+    published = last_published_batch(spark, state_dir)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        if batch_id > published:  # else the last run stopped between publishing and committing the batch
+            apply_file(spark, batch, batch_id, state_dir)
+
     stream = arriving_files(spark, source, schema, max_files_per_trigger=1)
-    query = (stream.writeStream.foreachBatch(lambda df, b: apply_file(spark, df, b, state_dir))
+    query = (stream.writeStream.foreachBatch(apply)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
 
-def current_users(spark: SparkSession, state_dir: str, checkpoint: str) -> DataFrame:
-    """The state written by the last committed batch of the stream."""
-    last = last_committed_batch(spark, checkpoint)
-    if last is None:
+def current_users(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The users after the last file that was applied."""
+    last = last_published_batch(spark, state_dir)
+    if last < 0:
         return spark.createDataFrame([], USERS)
     return spark.read.schema(USERS).parquet(_version(state_dir, last))
-
-
-def last_committed_batch(spark: SparkSession, checkpoint: str) -> int | None:
-    """Highest batch id in the stream checkpoint's commit log."""
-    commits = spark.read.format("binaryFile").load(f"{checkpoint}/commits").select("path")
-    ids = commits.select(F.regexp_extract("path", r"/commits/([0-9]+)$", 1).try_cast("bigint")
-                         .alias("b")).agg(F.max("b")).first()[0]
-    return None if ids is None else int(ids)

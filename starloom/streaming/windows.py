@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from starloom.functions.time import from_epoch_millis
 from starloom.plans.weblogs import parsed_requests
-from starloom.streaming.ingest import arriving_files
+from starloom.streaming.ingest import FILES_PER_BATCH, arriving_files
 
 
 def hourly_counts(events: DataFrame, event_time: str, counts: dict[str, Column],
@@ -39,9 +39,9 @@ def hourly_counts(events: DataFrame, event_time: str, counts: dict[str, Column],
 def run_hourly_counts(spark: SparkSession, source: str, schema: T.StructType,
                       prepare: Callable[[DataFrame], DataFrame], counts: dict[str, Column],
                       lateness_days: int, updates: str, checkpoint: str,
-                      files_per_batch: int | None = None) -> None:
+                      files_per_batch: int = FILES_PER_BATCH) -> None:
     """Process every file that arrived under ``source`` since the last run, in
-    arrival order (``files_per_batch`` at a time, or all at once), and record
+    arrival order, ``files_per_batch`` at a time, and record
     the updated window counts of each batch under ``updates``.
 
     Larger batches never drop more late rows: the watermark only moves between
@@ -68,7 +68,7 @@ def current_counts(spark: SparkSession, updates: str, count_cols: list[str]) ->
 
 def plays_per_hour_stream(spark: SparkSession, source: str, schema: T.StructType, updates: str,
                           checkpoint: str, lateness_days: int = 4,
-                          files_per_batch: int | None = None) -> DataFrame:
+                          files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Plays per hour of event time from activity-log files as they arrive."""
     def prepare(df: DataFrame) -> DataFrame:
         return (df.where(F.col("page") == "NextSong")
@@ -81,7 +81,7 @@ def plays_per_hour_stream(spark: SparkSession, source: str, schema: T.StructType
 
 def requests_per_hour_stream(spark: SparkSession, source: str, schema: T.StructType, updates: str,
                              checkpoint: str, lateness_days: int = 2,
-                             files_per_batch: int | None = None) -> DataFrame:
+                             files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Parsed requests and error responses (status 500 and above) per hour of
     request time from access-log files as they arrive."""
     def prepare(df: DataFrame) -> DataFrame:

@@ -68,10 +68,22 @@ def test_tagger_marks_names_never_seen_in_lower_case(spark):
     assert tags["p3"] == [] and tags["p4"] == []
     counts = {r.word: r.occurrences for r in text.proper_noun_counts(text.annotate_tokens(posts)).collect()}
     assert counts == {"Zorvath": 1}
-    direct = {r.word: r.occurrences for r in text.count_tagged_proper_nouns(text.tag_tokens(posts)).collect()}
+    direct = {r.word: r.occurrences for r in text.count_proper_nouns(posts).collect()}
     assert direct == counts
 
 
+def test_tags_describe_words_without_the_punctuation_around_them(spark):
+    # Made-up titles.
+    posts = spark.createDataFrame(
+        [("p1", ("Is it \"Zorvath\"?",)), ("p2", ("Zorvath, 12, ... (glass) Glass!",))],
+        "post_id string, data struct<title: string>")
+    tags = {a.metadata["word"]: a.result for r in text.annotate_tokens(posts).collect() for a in r.pos}
+    assert tags["\"Zorvath\"?"] == tags["Zorvath,"] == "NNP"
+    assert (tags["12,"], tags["..."], tags["Glass!"]) == ("CD", "...", "NN")
+    counts = {r.word: r.occurrences for r in text.count_proper_nouns(posts).collect()}
+    assert counts["Zorvath"] == 2 and "Glass" not in counts
+
+
 def test_caller_tagger_runs_over_arrow_batches(spark):
     # Made-up titles and a toy tagger: capitalized tokens are NNP, the rest NN.
     posts = spark.createDataFrame([("p1", ("Blue Harbor tonight",)), ("p2", (None,))],

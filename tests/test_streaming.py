@@ -10,6 +10,7 @@ import time
 from pyspark.sql import functions as F
 
 from starloom.streaming.ingest import ingest_activity_log, read_ingested
+from starloom.streaming.upsert import current_users, upsert_users_by_file
 from starloom.streaming.windows import plays_per_hour_stream
 from starloom.tables import PLAY_LOG
 
@@ -55,3 +56,31 @@ def test_ingest_resumes_and_never_loads_a_file_twice(spark, tmp_path):
     assert sorted((r.source_file, r.n) for r in out.groupBy("source_file")
                   .agg(F.count(F.lit(1)).alias("n")).collect()) == [
         ("log_data/2024/09/2024-09-01-events.json", 2), ("no-date-in-name.json", 1)]
+
+
+def test_users_are_published_file_by_file_and_a_repeated_batch_changes_nothing(spark, tmp_path):
+    landing, users, now = str(tmp_path / "landing"), str(tmp_path / "users"), time.time() - 1000
+    run = lambda: upsert_users_by_file(spark, landing, PLAY_LOG, users, str(tmp_path / "ck"))
+
+    def land(name, user, level, stamp):
+        path = os.path.join(landing, name)
+        row = (BASE, user, 0, 0, "NextSong", "Logged In", "PUT", 200, level, "Ada", None, None, None, None,
+               None, "a", "s", 1.0, name)
+        spark.createDataFrame([row], PLAY_LOG).coalesce(1).write.parquet(path)
+        for leaf in os.listdir(path):
+            os.utime(os.path.join(path, leaf), (stamp, stamp))
+
+    state = lambda: sorted((r.user_id, r.level) for r in current_users(spark, users).collect())
+    land("f1", "1", "free", now)
+    land("f2", "2", "free", now + 1)
+    run()
+    assert state() == [(1, "free"), (2, "free")]
+    land("f3", "1", "paid", now + 2)
+    run()
+    run()
+    assert state() == [(1, "paid"), (2, "free")]
+    # As if the last run had stopped after publishing its file and before committing it.
+    for name in ("2", ".2.crc"):
+        os.remove(tmp_path / "ck" / "commits" / name)
+    run()
+    assert state() == [(1, "paid"), (2, "free")]
