@@ -1,17 +1,11 @@
 """Finding benchmark items that leaked into documents, also with small edits.
 
-Both sides are read as sequences of lower-cased words. The edit distance of two
-sequences is hard to search by, so a random walk (the CGK embedding) copies
-each into a longer sequence: at every step the current word is written down,
-and a random bit, drawn for that step and word, tells whether to move on. Two
-sequences few edits apart soon fall back into step, and so differ in few places
-of their walks. Sampling some places gives a key that such pairs often share;
-several independent walks bring the recall near one.
-
-Every document is searched with windows of the items' sizes at each of its
-words. An edit breaks at most three of an item's word triples, so windows that
-hold too few known triples are out of reach and need no walk. Whatever shares a
-key is then compared by its exact edit distance.
+Both sides are read as sequences of lower-cased words. An item of which k words
+may be edited is cut into k + 1 pieces, and at least one of them survives any k
+edits. So every copy is found by looking up the runs of words of a document
+among the pieces. An edit also breaks at most three of an item's word triples,
+which rules out most places that share a piece by chance. At the others the
+item's exact edit distance to the text decides.
 """
 
 from __future__ import annotations
@@ -19,6 +13,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterable
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -29,14 +24,14 @@ from starloom.llm.pretokens import portions
 
 #: Share of an item's words that may be changed, left out or added.
 MAX_EDITS = 0.2
-WALKS = 20
-SAMPLED_STEPS = 4
 #: Shorter items are everyday phrases; finding them says nothing about a leak.
 LEAST_WORDS = 8
 #: Items that are searched for in one pass over the documents.
 ITEMS_PER_PASS = 10_000
 #: Words of documents whose windows are searched at once.
 WORDS_AT_ONCE = 1 << 19
+#: Odd factor that spreads runs of words over 64 bits.
+MIXER = 0x1E3779B97F4A7C15
 
 LEAKS = "array<struct<item_id:long,edits:int,start:int,end:int>>"
 
@@ -47,10 +42,11 @@ def words_of(text: str | None) -> list[str]:
     return [word for part in portions(text or "") for word in _WORD.findall(part.lower())]
 
 
-def closest_prefix(item: list[int], window: list[int]) -> tuple[int, int]:
+def closest_prefix(item: list[int], window: list[int], anywhere: bool = False) -> tuple[int, int]:
     """Fewest edits that turn ``item`` into a beginning of ``window``, and how long that beginning is.
 
-    Bit-parallel dynamic programming: bit i of a column stands for the item's word i.
+    With ``anywhere``, the words before the match don't count as edits. Bit-parallel
+    dynamic programming: bit i of a column stands for the item's word i.
     """
     size = len(item)
     full, last = (1 << size) - 1, 1 << (size - 1)
@@ -65,72 +61,89 @@ def closest_prefix(item: list[int], window: list[int]) -> tuple[int, int]:
         diagonal = (((equal & rising) + rising) ^ rising) | equal
         up, down = falling | ~(diagonal | rising) & full, rising & diagonal
         edits += bool(up & last) - bool(down & last)
-        up, down = (up << 1 | 1) & full, down << 1 & full
+        up, down = (up << 1 | (not anywhere)) & full, down << 1 & full
         rising, falling = (down | ~(stay | up)) & full, up & stay
         best = min(best, (edits, length))
     return best
 
 
+def closest_part(item: list[int], window: list[int]) -> tuple[int, int, int]:
+    """Fewest edits that turn ``item`` into a part of ``window``, and where the first such part starts and ends."""
+    edits, end = closest_prefix(item, window, anywhere=True)
+    _, length = closest_prefix(item[::-1], window[max(0, end - len(item) - edits):end][::-1])
+    return edits, end - length, end
+
+
+def runs_of(words: np.ndarray, size: int) -> np.ndarray:
+    """A number for each ``size`` words in a row; 0 where one of them is unknown."""
+    count = max(len(words) - size + 1, 0)
+    numbers, known = np.zeros(count, np.int64), np.ones(count, bool)
+    for k in range(size):
+        numbers = numbers * MIXER + words[k:k + count]
+        known &= words[k:k + count] > 0
+    return numbers * known
+
+
+def merged(parts: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """``parts`` from start to end, with overlapping ones joined."""
+    joined: list[tuple[int, int]] = []
+    for low, high in sorted(parts):
+        if joined and low <= joined[-1][1]:
+            low, high = joined[-1][0], max(high, joined.pop()[1])
+        joined.append((low, high))
+    return joined
+
+
+class Pieces(NamedTuple):
+    """Pieces of equal length: their numbers in order, and for each the items that hold it and its place in them."""
+
+    numbers: np.ndarray
+    items: list[np.ndarray]
+    offsets: list[np.ndarray]
+    #: Bounds over those items: words before and after the piece's start, and triples that must be known.
+    back: np.ndarray
+    ahead: np.ndarray
+    triples: np.ndarray
+
+
 class ItemIndex:
-    """Hash tables of the walks of benchmark items ``(id, text)``."""
+    """Pieces of benchmark items ``(id, text)``."""
 
-    def __init__(self, items: Iterable[tuple[int, str]], max_edits: float = MAX_EDITS, seed: int = 0):
-        self.max_edits = max_edits
+    def __init__(self, items: Iterable[tuple[int, str]], max_edits: float = MAX_EDITS):
         texts = [(key, words) for key, text in items if key is not None and len(words := words_of(text)) >= LEAST_WORDS]
         vocabulary = sorted({word for _, words in texts for word in words})
         #: Words by number; 0 is any word that no item holds, and the end of a text.
         self.codes = {word: k for k, word in enumerate(vocabulary, 1)}
         self.items = [(key, [self.codes[word] for word in words]) for key, words in texts]
-        self.longest = max((len(words) for _, words in self.items), default=0)
-        self.triples = np.unique(np.concatenate([self._triples(np.array(words)) for _, words in self.items] or [[]]))
-        random = np.random.default_rng(seed)
-        steps = 2 * self.longest
-        self.moves = random.integers(0, 2, (WALKS, steps, len(vocabulary) + 1), dtype=np.int8)
-        self.mixers = random.integers(1, 1 << 62, (WALKS, SAMPLED_STEPS), dtype=np.int64) | 1
-        self.classes = [self._class(members, random) for members in self._by_length()]
-
-    def _triples(self, words: np.ndarray) -> np.ndarray:
-        """A number for each three words in a row; 0 where one of them is unknown."""
-        size = len(self.codes) + 1
-        known = (words[:-2] > 0) & (words[1:-1] > 0) & (words[2:] > 0)
-        return ((words[:-2] * size + words[1:-1]) * size + words[2:]) * known
-
-    def _by_length(self) -> list[list[int]]:
-        """Items grouped so that the longest of a group is at most a fifth longer than the shortest."""
-        groups: list[list[int]] = []
-        for k in sorted(range(len(self.items)), key=lambda k: len(self.items[k][1])):
-            if not groups or len(self.items[k][1]) > 1.2 * len(self.items[groups[-1][0]][1]):
-                groups.append([])
-            groups[-1].append(k)
-        return groups
-
-    def _class(self, members: list[int], random: np.random.Generator) -> dict:
-        sizes = [len(self.items[k][1]) for k in members]
-        edits = [int(self.max_edits * size) for size in sizes]
-        # The walk passes a word in two steps on average; steps near the shortest item's end are still inside it.
-        sampled = np.sort(np.array([random.choice(2 * min(sizes) - 2, SAMPLED_STEPS, replace=False) for _ in range(WALKS)]))
-        text = np.concatenate([np.r_[self.items[k][1], np.zeros(2 * self.longest, np.int64)] for k in members])
-        starts = np.cumsum([0, *(len(self.items[k][1]) + 2 * self.longest for k in members[:-1])])
-        tables = []
-        for walk in range(WALKS):
-            table: dict[int, list[int]] = defaultdict(list)
-            for key, k in zip(self._keys(text, starts, walk, sampled[walk]).tolist(), members):
-                table[key].append(k)
-            known = np.array(sorted(table), np.int64)
-            tables.append((known, dict(table)))
-        return {"span": max(sizes) + max(edits), "sampled": sampled, "tables": tables,
-                "triples": min(size - 2 - 3 * edit for size, edit in zip(sizes, edits))}
-
-    def _keys(self, text: np.ndarray, starts: np.ndarray, walk: int, sampled: np.ndarray) -> np.ndarray:
-        at, keys, taken = starts.copy(), np.zeros(len(starts), np.int64), 0
-        for step in range(int(sampled[-1]) + 1):
-            word = text[at]
-            if step == sampled[taken]:
-                keys = (keys ^ (word + 1)) * self.mixers[walk, taken]
-                keys ^= keys >> 29
-                taken += 1
-            at += self.moves[walk, step, word]
-        return keys
+        self.sizes = np.array([len(words) for _, words in self.items], np.int64)
+        self.edits = np.array([int(max_edits * size) for size in self.sizes.tolist()], np.int64)
+        #: Triples that are left of each item after so many edits.
+        self.left = self.sizes - 2 - 3 * self.edits
+        self.triples = np.unique(np.concatenate(
+            [np.zeros(1, np.int64), *(runs_of(np.array(words), 3) for _, words in self.items)]))
+        self.pieces = self._pieces()
+
+    def _pieces(self) -> dict[int, Pieces]:
+        """Pieces by their length."""
+        found: dict[int, dict[int, list[tuple[int, int]]]] = defaultdict(lambda: defaultdict(list))
+        for k, (_, words) in enumerate(self.items):
+            parts = int(self.edits[k]) + 1
+            size = len(words) // parts
+            numbers = runs_of(np.array(words), size)
+            for part in range(parts):
+                offset = part * len(words) // parts
+                found[size][int(numbers[offset])].append((k, offset))
+        pieces = {}
+        for size, places in found.items():
+            numbers = sorted(places)
+            items = [np.array([k for k, _ in places[number]]) for number in numbers]
+            offsets = [np.array([offset for _, offset in places[number]]) for number in numbers]
+            pieces[size] = Pieces(
+                np.array(numbers, np.int64), items, offsets,
+                np.array([(at + self.edits[k]).max() for k, at in zip(items, offsets)]),
+                np.array([(self.sizes[k] - at + self.edits[k]).max() for k, at in zip(items, offsets)]),
+                np.array([self.left[k].min() for k in items]))
+        return pieces
 
     def search(self, texts: list[str | None]) -> list[list[dict]]:
         """For each text the items found in it, each once at its closest place, in words ``start`` to ``end``."""
@@ -151,46 +164,47 @@ class ItemIndex:
         return found
 
     def _search_group(self, group: list[tuple[int, np.ndarray]], found: list[list[dict]]) -> None:
-        gap = np.zeros(2 * self.longest, np.int64)
-        text = np.concatenate([part for _, codes in group for part in (codes, gap)])
-        ends = np.cumsum([len(codes) + len(gap) for _, codes in group])
-        triples = self._triples(text)
+        text = np.concatenate([part for _, codes in group for part in (codes, [0])])
+        ends = np.cumsum([len(codes) + 1 for _, codes in group]) - 1
+        begins = np.r_[0, ends[:-1] + 1]
+        triples = runs_of(text, 3)
         some = np.flatnonzero(triples)
         slot = np.minimum(np.searchsorted(self.triples, triples[some]), len(self.triples) - 1)
         known_triples = np.zeros(len(text) + 1, np.int64)
         known_triples[some[self.triples[slot] == triples[some]] + 1] = 1
         before = np.cumsum(known_triples)
-        best: dict[tuple[int, int], tuple[int, int, int]] = {}
-        places = np.flatnonzero(text[:-len(gap)])
-        for group_class in self.classes:
-            inside = np.minimum(places + group_class["span"], len(text))
-            starts = places[before[inside] - before[places] >= group_class["triples"]]
-            candidates = set()
-            for walk, (known, table) in enumerate(group_class["tables"]):
-                if not len(starts):
-                    break
-                keys = self._keys(text, starts, walk, group_class["sampled"][walk])
-                slot = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-                for hit in np.flatnonzero(known[slot] == keys).tolist():
-                    candidates.update((int(starts[hit]), item) for item in table[int(keys[hit])])
-            for start, item in candidates:
-                words = self.items[item][1]
-                allowed = int(self.max_edits * len(words))
-                edits, length = closest_prefix(words, text[start:start + len(words) + allowed].tolist())
-                if edits <= allowed:
-                    doc = int(np.searchsorted(ends, start, side="right"))
-                    offset = int(ends[doc - 1]) if doc else 0
-                    place = (edits, start - offset, min(start - offset + length, len(group[doc][1])))
-                    best[doc, item] = min(best.get((doc, item), place), place)
-        for (doc, item), (edits, start, end) in sorted(best.items()):
-            found[group[doc][0]].append({"item_id": self.items[item][0], "edits": edits, "start": start, "end": end})
+        regions: dict[tuple[int, int], set[tuple[int, int]]] = defaultdict(set)
+        for size, pieces in self.pieces.items():
+            runs = runs_of(text, size)
+            places = np.flatnonzero(runs)
+            slots = np.minimum(np.searchsorted(pieces.numbers, runs[places]), len(pieces.numbers) - 1)
+            hit = pieces.numbers[slots] == runs[places]
+            places, slots = places[hit], slots[hit]
+            docs = np.searchsorted(ends, places)
+            low = np.maximum(places - pieces.back[slots], begins[docs])
+            high = np.minimum(places + pieces.ahead[slots], ends[docs])
+            near = before[high] - before[low] >= pieces.triples[slots]
+            for place, slot, doc in zip(places[near].tolist(), slots[near].tolist(), docs[near].tolist()):
+                items = pieces.items[slot]
+                start = place - pieces.offsets[slot]
+                low = np.maximum(start - self.edits[items], begins[doc])
+                high = np.minimum(start + self.sizes[items] + self.edits[items], ends[doc])
+                near_items = before[high] - before[low] >= self.left[items]
+                for k, *region in zip(items[near_items].tolist(), low[near_items].tolist(), high[near_items].tolist()):
+                    regions[doc, k].add((region[0], region[1]))
+        for (doc, k), parts in sorted(regions.items()):
+            best = min((edits, low + start, low + end) for low, high in merged(parts)
+                       for edits, start, end in [closest_part(self.items[k][1], text[low:high].tolist())])
+            if best[0] <= self.edits[k]:
+                found[group[doc][0]].append({"item_id": self.items[k][0], "edits": best[0],
+                                             "start": best[1] - int(begins[doc]), "end": best[2] - int(begins[doc])})
 
 
 def leaks_in(text: Column, benchmark: DataFrame) -> Column:
     """Array of the items of ``benchmark (item_id, text)`` found in a text, with their edits and place.
 
-    ``start`` and ``end`` count words. An item is found if at most a fifth of
-    its words are changed. NULL and empty texts hold none, and items with a
+    ``start`` and ``end`` count words. Every item is found of which at
+    most a fifth of the words are changed. NULL and empty texts hold none, and items with a
     NULL id or fewer than eight words are not searched for. A large benchmark
     is searched in several passes of bounded size.
     """

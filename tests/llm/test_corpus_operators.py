@@ -149,6 +149,20 @@ def test_leaks_are_found_with_edits_and_clean_texts_are_not():
     assert found[-3:] == [[], [], []]
 
 
+@pytest.mark.parametrize("size", [15, 40, 58, 120, 300])
+def test_every_item_is_found_at_the_full_edit_allowance(size):
+    items = [(k, prose(1000 * size + k, size)) for k in range(40)]
+    index, chance = decontaminate.ItemIndex(items), random.Random(size)
+    for key, item in items:
+        words = item.split()
+        for _ in range(size // 5):
+            at = chance.randrange(len(words))
+            words[at:at + chance.randint(0, 1)] = chance.choice([[], ["changed"], [chance.choice(words)]])
+        (leaks,) = index.search([f"{prose(7, 200)} {' '.join(words)} {prose(8, 100)}"])
+        assert [leak["item_id"] for leak in leaks] == [key]
+        assert leaks[0]["edits"] <= size // 5 and abs(leaks[0]["start"] - 200) <= size // 5
+
+
 def test_leaking_documents_are_dropped(spark, odd_docs):
     benchmark = spark.createDataFrame([(1, " ".join(prose(2, 30_000).split()[500:540]))], "item_id long, text string")
     kept = decontaminate.drop_leaks(odd_docs, benchmark)
