@@ -24,8 +24,8 @@ from starloom.llm.pretokens import portions
 
 #: Share of an item's words that may be changed, left out or added.
 MAX_EDITS = 0.2
-#: Shorter items are everyday phrases; finding them says nothing about a leak.
-LEAST_WORDS = 8
+#: Shorter items turn into everyday phrases when edited, so they are only found as they stand.
+LEAST_EDITED = 8
 #: Items that are searched for in one pass over the documents.
 ITEMS_PER_PASS = 10_000
 #: Words of documents whose windows are searched at once.
@@ -35,10 +35,15 @@ MIXER = 0x1E3779B97F4A7C15
 
 LEAKS = "array<struct<item_id:long,edits:int,start:int,end:int>>"
 
-_WORD = re.compile(r"\w+")
+#: Thai, Lao, Myanmar, Khmer, kana and Han, which set no spaces between words.
+_UNSPACED = ("\u0e01-\u0e3a\u0e40-\u0e4e\u0e81-\u0ece\u0edc-\u0edf\u1000-\u103f\u1050-\u108f\u1780-\u17d3"
+             "\u3005-\u3007\u3041-\u3096\u309d-\u309f\u30a1-\u30fa\u30fc-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff"
+             "\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff")
+_WORD = re.compile(rf"[{_UNSPACED}]|[^\W{_UNSPACED}]+")
 
 
 def words_of(text: str | None) -> list[str]:
+    """Lower-cased words; each character is one in scripts without spaces."""
     return [word for part in portions(text or "") for word in _WORD.findall(part.lower())]
 
 
@@ -110,13 +115,13 @@ class ItemIndex:
     """Pieces of benchmark items ``(id, text)``."""
 
     def __init__(self, items: Iterable[tuple[int, str]], max_edits: float = MAX_EDITS):
-        texts = [(key, words) for key, text in items if key is not None and len(words := words_of(text)) >= LEAST_WORDS]
+        texts = [(key, words) for key, text in items if key is not None and (words := words_of(text))]
         vocabulary = sorted({word for _, words in texts for word in words})
         #: Words by number; 0 is any word that no item holds, and the end of a text.
         self.codes = {word: k for k, word in enumerate(vocabulary, 1)}
         self.items = [(key, [self.codes[word] for word in words]) for key, words in texts]
         self.sizes = np.array([len(words) for _, words in self.items], np.int64)
-        self.edits = np.array([int(max_edits * size) for size in self.sizes.tolist()], np.int64)
+        self.edits = np.where(self.sizes < LEAST_EDITED, 0, max_edits * self.sizes).astype(np.int64)
         #: Triples that are left of each item after so many edits.
         self.left = self.sizes - 2 - 3 * self.edits
         self.triples = np.unique(np.concatenate(
@@ -203,10 +208,11 @@ class ItemIndex:
 def leaks_in(text: Column, benchmark: DataFrame) -> Column:
     """Array of the items of ``benchmark (item_id, text)`` found in a text, with their edits and place.
 
-    ``start`` and ``end`` count words. Every item is found of which at
-    most a fifth of the words are changed. NULL and empty texts hold none, and items with a
-    NULL id or fewer than eight words are not searched for. A large benchmark
-    is searched in several passes of bounded size.
+    ``start`` and ``end`` count words, or characters in scripts without spaces.
+    Every item is found of which at most a fifth of the words are changed, and
+    items of fewer than eight words where they stand unchanged. NULL and empty
+    texts hold none, and items with a NULL id or without words are not searched
+    for. A large benchmark is searched in several passes of bounded size.
     """
     passes: list[Column] = []
 

@@ -163,6 +163,15 @@ def test_every_item_is_found_at_the_full_edit_allowance(size):
         assert leaks[0]["edits"] <= size // 5 and abs(leaks[0]["start"] - 200) <= size // 5
 
 
+def test_short_items_and_scripts_without_spaces_are_found():
+    items = ["Who wrote Green Violin?", "Lamp", "水は何度で沸騰しますか。", "น้ำเดือดที่อุณหภูมิกี่องศา"]
+    index = decontaminate.ItemIndex(enumerate(items))
+    found = index.search(["They ask: who wrote green violin? Nobody.", "who wrote the green violin", "a lamp", "lamps",
+                          "問題:水は何度で沸騰しますか。答え", "水は何度で沸騰するか。", "ถามว่าน้ำเดือดที่อุณหภูมิกี่องศาครับ", "水は冷たい"])
+    assert [[leak["item_id"] for leak in leaks] for leaks in found] == [[0], [], [1], [], [2], [], [3], []]
+    assert (found[0][0]["start"], found[0][0]["end"]) == (2, 6)
+
+
 def test_leaking_documents_are_dropped(spark, odd_docs):
     benchmark = spark.createDataFrame([(1, " ".join(prose(2, 30_000).split()[500:540]))], "item_id long, text string")
     kept = decontaminate.drop_leaks(odd_docs, benchmark)
