@@ -1,10 +1,11 @@
 """Toxicity scores from the nearest labelled examples.
 
 Terms are words and word beginnings; the latter put inflected forms together.
-Those that stand almost only in toxic examples, and significantly so, form the
-vocabulary. A text is compared with every labelled example by the
-cosine of their TF-IDF vectors over it, and the nearest examples vote, weighted
-by similarity.
+Two texts are as similar as the terms they share that stand almost only in
+toxic examples, and significantly so, weigh in their TF-IDF vectors over all
+terms. So a single such word says much in a short text and little in a long
+one. The nearest examples vote, weighted by similarity, against the overall
+share of toxic examples.
 
 The examples lie in an inverted index cut into blocks. A block keeps the
 largest weight of each term, which bounds the similarity of all its examples;
@@ -17,7 +18,8 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from types import MappingProxyType
 
 import numpy as np
 import pandas as pd
@@ -30,6 +32,8 @@ from starloom.llm.sampling import bounded_sample, held_out
 #: Bounds of what is learnt: labelled examples and terms.
 MAX_EXAMPLES = 20_000
 MAX_TERMS = 5_000
+#: The most frequent terms, weighed by how rare they are; others weigh like those of a single example.
+MAX_WEIGHED = 100_000
 NEIGHBOURS = 15
 THRESHOLD = 0.7
 BLOCK = 64
@@ -57,20 +61,43 @@ def terms_of(text: str | None, known: Mapping[str, int] | None = None) -> dict[s
     return found
 
 
+class OtherTerms:
+    """Weight of a text's terms that are not compared.
+
+    ``document_share`` has the share of examples that contain each term, and
+    ``rarest`` stands for terms it lacks. ``compared`` terms weigh nothing here.
+    """
+
+    def __init__(self, document_share: Mapping[str, float], rarest: float, compared: Iterable[str]):
+        self.squares = {term: (1 - math.log(share)) ** 2 for term, share in document_share.items()}
+        self.squares |= dict.fromkeys(compared, 0.0)
+        self.rarest = (1 - math.log(rarest)) ** 2
+
+    def weight(self, terms: Iterable[str], counts: Iterable[int]) -> float:
+        """Sum of the squared TF-IDF weights."""
+        return sum((1 + math.log(count)) ** 2 * self.squares.get(term, self.rarest) for term, count in zip(terms, counts))
+
+
 class ExampleIndex:
     """Block-max inverted index over labelled examples.
 
     ``examples`` holds (id, label, {term: count}); ``document_share`` the share
-    of examples that contain each term.
+    of examples that contain each of these terms. ``others`` weighs the
+    remaining terms of a text, and ``rest`` has that weight for each example.
     """
 
-    def __init__(self, examples: list[tuple[int, int, dict[str, int]]], document_share: dict[str, float]):
+    def __init__(self, examples: list[tuple[int, int, dict[str, int]]], document_share: dict[str, float],
+                 others: OtherTerms | None = None, rest: Mapping[int, float] = MappingProxyType({})):
+        self.others = others
         self.terms = {term: k for k, term in enumerate(sorted(document_share))}
         self.idf = np.array([1 - math.log(document_share[term]) for term in self.terms])
         plain = [label for _, label, counts in examples if not counts]
         #: Share of toxic examples among those without any known term.
         self.base = (sum(plain) + 0.5) / (len(plain) + 1) if plain else 0.0
-        vectors = [(self.vector(counts), key, label) for key, label, counts in examples if counts]
+        vectors = [(self.vector(counts, rest.get(key, 0.0)), key, label) for key, label, counts in examples if counts]
+        toxic = [np.linalg.norm(weights) for (_, weights), _, label in vectors if label]
+        #: Similarity of two usual toxic texts; the overall share votes with the weight of one such neighbour.
+        self.usual = float(np.median(toxic)) ** 2 if toxic else 1.0
         # Examples led by the same term share blocks, which keeps the bounds tight.
         vectors.sort(key=lambda v: (int(v[0][0][np.argmax(v[0][1])]), v[1]))
         self.ids = np.array([key for _, key, _ in vectors], np.int64)
@@ -86,16 +113,16 @@ class ExampleIndex:
         self.postings = {key: (np.array([at for at, _ in found]), np.array([weight for _, weight in found]))
                          for key, found in postings.items()}
 
-    def vector(self, counts: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
-        """Terms and their TF-IDF weights, of length 1."""
+    def vector(self, counts: dict[str, int], rest: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
+        """Terms and their TF-IDF weights, of length 1 together with the ``rest`` of the text."""
         terms = np.array(sorted(self.terms[term] for term in counts))
         by_term = {self.terms[term]: count for term, count in counts.items()}
         weights = np.array([1 + math.log(by_term[term]) for term in terms.tolist()]) * self.idf[terms]
-        return terms, weights / np.linalg.norm(weights)
+        return terms, weights / math.sqrt(weights @ weights + rest)
 
-    def nearest(self, counts: dict[str, int], k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
+    def nearest(self, counts: dict[str, int], k: int = NEIGHBOURS, rest: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
         """Places and similarities of the ``k`` nearest examples that share a term; ties go to the first place."""
-        terms, weights = self.vector(counts)
+        terms, weights = self.vector(counts, rest)
         bounds = weights @ self.highest[terms]
         places, found = np.zeros(0, np.int64), np.zeros(0)
         for block in np.argsort(-bounds, kind="stable").tolist():
@@ -118,8 +145,9 @@ class ExampleIndex:
         counts = terms_of(text, self.terms)
         if not counts:
             return self.base, []
-        places, found = self.nearest(counts)
-        votes = (found @ self.labels[places] + 0.25 * self.base) / (found.sum() + 0.25)
+        whole = terms_of(text) if self.others else {}
+        places, found = self.nearest(counts, rest=self.others.weight(whole, whole.values()) if self.others else 0.0)
+        votes = (found @ self.labels[places] + self.usual * self.base) / (found.sum() + self.usual)
         return float(min(1.0, votes)), self.ids[places].tolist()
 
 
@@ -155,7 +183,15 @@ def fit_examples(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXA
                                 .where(F.col("term").isin(list(document_share))).collect()):
         counts_by_doc[doc_id][term] = count
     toxic = {row["doc_id"] for row in examples.where("toxic = 1").select("doc_id").collect()}
-    return ExampleIndex([(key, int(key in toxic), found) for key, found in counts_by_doc.items()], document_share)
+    frequent = terms.select("term", "n").orderBy(F.desc("n"), "term").limit(MAX_WEIGHED).collect()
+    others = OtherTerms({row["term"]: row["n"] / size["n"] for row in frequent}, 1 / size["n"], document_share)
+    shared = docs.sparkSession.sparkContext.broadcast(others)
+    weigh = F.pandas_udf(lambda names, numbers: pd.Series(
+        [shared.value.weight(*pair) for pair in zip(names, numbers)], dtype=float), "double")
+    rest = dict(examples.where(F.col("doc_id").isin([key for key, found in counts_by_doc.items() if found]))
+                .select("doc_id", weigh(F.map_keys("counts"), F.map_values("counts"))).collect())
+    return ExampleIndex([(key, int(key in toxic), found) for key, found in counts_by_doc.items()], document_share,
+                        others, rest)
 
 
 def toxicity_of(text: Column, index: ExampleIndex) -> Column:

@@ -256,6 +256,9 @@ def test_toxicity_from_labels(spark, odd_docs, labels):
     index = toxicity.fit_examples(learnt, learnt.select("doc_id", "toxic"))
     assert index.score(prose(1000, 60) + " vilename")[0] >= 0.7
     assert index.score(prose(1000, 60))[0] < 0.1 and index.score(None)[0] < 0.1
+    # One such word hardly counts in a long text; the same share of them as in the examples does.
+    assert index.score(prose(1001, 5000) + " vilename")[0] < 0.7
+    assert index.score(" ".join(f"{prose(k, 60)} vilename wordfoul" for k in range(20)))[0] >= 0.7
     kept = toxicity.keep_civil(odd_docs, odd_docs, labels)
     assert kept.columns == odd_docs.columns and kept.count() == odd_docs.count()
 
