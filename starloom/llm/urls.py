@@ -2,9 +2,9 @@
 
 Stated rules come first; the longest that fits decides. Where none fits, the
 address is judged by its path template. The templates of a host form a tree
-over path segments. Segments that vary from page to page become wildcards, and
-so do sibling branches whose pages are labelled alike; only a branch that
-differs significantly keeps its name. A template is blocked if most of its
+over path segments, as deep as labels tell pages apart. Segments with digits
+count as one branch, and sibling branches whose pages are labelled alike become
+a wildcard; a branch that differs significantly keeps its name. A template is blocked if most of its
 labelled pages are bad, the host's few labels being evened out by the share of
 bad pages overall.
 """
@@ -31,18 +31,12 @@ RULES = (
     Rule("block", "net", "/fr/"),
 )
 
-#: Path segments that make up a template; deeper ones do not count.
-DEPTH = 3
-#: More sibling branches than this are values, not sections of a site.
-MAX_BRANCHES = 50
-#: Standard errors by which a branch must differ from its siblings to keep its name.
+#: A branch keeps its name if it differs from its siblings by what would be this many standard errors.
 DIFFERENT = 3.0
 #: Labelled pages that the overall share of bad pages counts as, in every template.
 SMOOTHING = 10
 MAX_BAD_SHARE = 0.5
 
-LEVELS = [f"_s{k}" for k in range(DEPTH)]
-
 
 def host_of(url: Column) -> Column:
     """What follows the first ``://`` up to a slash, question mark or hash, A-Z lower-cased; else empty."""
@@ -65,38 +59,53 @@ def rule_for(host: Column, path: Column, rules: tuple[Rule, ...]) -> tuple[Colum
     return name, verdict
 
 
-def _segments(path: Column) -> list[Column]:
-    """The first path segments; one that holds a digit is a wildcard, one that is missing is empty."""
+def _shape(path: Column) -> Column:
+    """The path segments, with ``#`` for those that hold a digit."""
     found = F.filter(F.split(path, "/"), lambda segment: segment != "")
-    return [F.when(F.get(found, k).rlike(r"\d"), "*").otherwise(F.coalesce(F.get(found, k), F.lit("")))
-            for k in map(F.lit, range(DEPTH))]
+    return F.concat_ws("/", F.transform(found, lambda segment: F.when(segment.rlike(r"\d"), "#").otherwise(segment)))
+
+
+def _fit(bad: Column, labelled: Column) -> Column:
+    """Log-likelihood of so many bad pages at their own share."""
+    good = labelled - bad
+    return (F.when(bad > 0, bad * F.log(bad / labelled)).otherwise(0)
+            + F.when(good > 0, good * F.log(good / labelled)).otherwise(0))
 
 
 def template_shares(shapes: DataFrame) -> DataFrame:
-    """``shapes`` with its smoothed share of bad pages, ``_share``, taken over the template it falls into.
+    """``shapes`` with its smoothed share of bad pages, ``_share``, taken over the ``template`` it falls into.
 
-    ``shapes`` has one row for each host and path shape, with the number of
-    ``labelled`` and ``bad`` pages.
+    ``shapes`` has one row for each ``host`` and path ``_shape``, with the
+    number of ``labelled`` and ``bad`` pages.
     """
     total = shapes.agg(F.sum("labelled").alias("labelled"), F.sum("bad").alias("bad")).first()
     overall = total["bad"] / total["labelled"] if total["labelled"] else 0.0
-    parents = ["host"]
-    for level in LEVELS:
-        branches = shapes.groupBy(*parents, level).agg(F.sum("labelled").alias("n"), F.sum("bad").alias("x"))
-        siblings = branches.groupBy(*parents).agg(
-            F.count("*").alias("branches"), F.sum("n").alias("all_n"), F.sum("x").alias("all_x"))
-        rest, pooled = F.col("all_n") - F.col("n"), F.col("all_x") / F.col("all_n")
-        apart = F.abs(F.col("x") / F.col("n") - (F.col("all_x") - F.col("x")) / rest)
-        error = F.sqrt(pooled * (1 - pooled) * (1 / F.col("n") + 1 / rest))
-        named = (F.col("branches") <= MAX_BRANCHES) & (F.col("n") > 0) & (rest > 0)
-        differs = F.when(named, apart > DIFFERENT * error).otherwise(False)
-        templates = (branches.join(siblings, parents)
-                     .select(*parents, level, F.when(differs, F.col(level)).otherwise("*").alias(f"{level}_t")))
-        shapes = shapes.join(templates, [*parents, level])
-        parents.append(f"{level}_t")
-    shares = shapes.groupBy(*parents).agg(
+    segments = F.split("_shape", "/")
+    shapes = shapes.withColumn("template", F.col("host"))
+    level = 0
+    while True:
+        # Below a template whose labels are all equal no branch can differ.
+        depth = F.max(F.when((F.col("labelled") > 0) & (F.col("_shape") != ""), F.size(segments)))
+        mixed = (shapes.groupBy("template").agg(F.sum("labelled").alias("n"), F.sum("bad").alias("x"), depth.alias("depth"))
+                 .where((F.col("x") > 0) & (F.col("x") < F.col("n")) & (F.col("depth") > level)))
+        if mixed.isEmpty():
+            break
+        shapes = shapes.withColumn("_segment", F.coalesce(F.get(segments, F.lit(level)), F.lit("")))
+        branches = shapes.groupBy("template", "_segment").agg(F.sum("labelled").alias("n"), F.sum("bad").alias("x"))
+        siblings = branches.groupBy("template").agg(F.sum("n").alias("all_n"), F.sum("x").alias("all_x"))
+        n, x, all_n, all_x = map(F.col, ("n", "x", "all_n", "all_x"))
+        apart = 2 * (_fit(x, n) + _fit(all_x - x, all_n - n) - _fit(all_x, all_n))
+        names = branches.join(siblings, "template").select(
+            "template", "_segment", F.when(apart > DIFFERENT ** 2, F.col("_segment")).otherwise("*").alias("_name"))
+        shapes = (shapes.join(names, ["template", "_segment"])
+                  .withColumn("template", F.concat_ws("/", "template", "_name")).drop("_segment", "_name").checkpoint())
+        level += 1
+    shares = shapes.groupBy("template").agg(
         ((F.sum("bad") + SMOOTHING * F.lit(overall)) / (F.sum("labelled") + SMOOTHING)).alias("_share"))
-    return shapes.join(shares, parents).select("host", *LEVELS, "_share", F.concat_ws("/", *parents).alias("template"))
+    # Wildcards at the end stand for any number of segments.
+    return shapes.join(shares, "template").select(
+        "host", "_shape", "_share", F.regexp_replace("template", r"(/\*)*$", "").alias("_named")).select(
+        "host", "_shape", "_share", F.concat("_named", F.lit("/*")).alias("template"))
 
 
 def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, url: str = "url") -> DataFrame:
@@ -109,13 +118,13 @@ def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, url: str = "ur
     """
     host, path = host_of(F.col(url)), path_of(F.col(url))
     split = pages.withColumns({"host": host, "path": path})
-    split = split.withColumns(dict(zip(LEVELS, _segments(F.col("path")))))
-    shapes = split.groupBy("host", *LEVELS).agg(
+    split = split.withColumn("_shape", _shape(F.col("path")))
+    shapes = split.groupBy("host", "_shape").agg(
         F.count("bad").alias("labelled"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad")).checkpoint()
-    judged = split.join(template_shares(shapes), ["host", *LEVELS])
+    judged = split.join(template_shares(shapes), ["host", "_shape"])
     rule, stated = rule_for(F.col("host"), F.col("path"), rules)
     learnt = F.when(F.col("_share") > MAX_BAD_SHARE, "block").otherwise("allow")
-    return judged.withColumns({"rule": rule, "verdict": F.coalesce(stated, learnt)}).drop("_share", *LEVELS)
+    return judged.withColumns({"rule": rule, "verdict": F.coalesce(stated, learnt)}).drop("_share", "_shape")
 
 
 def page_verdicts(spark: SparkSession, root: str) -> DataFrame:

@@ -250,6 +250,17 @@ def test_url_rules_and_templates(spark):
     assert found["http://spam.org/news/7"]["verdict"] == "allow"
 
 
+@pytest.mark.parametrize("sections", [50, 51, 120])
+def test_bad_sections_are_blocked_on_large_hosts_and_deep_paths(spark, sections):
+    names = [chr(97 + k // 26) + chr(97 + k % 26) for k in range(sections)]
+    pages = [(f"http://big.org/{name}/{k}", int(name == "ab")) for name in names for k in range(30)]
+    pages += [(f"http://deep.org/a/b/c/d/{name}/{k}", int(name == "spam")) for name in ("spam", "news") for k in range(30)]
+    found = urls.judge_urls(spark.createDataFrame(pages, "url string, bad int")).collect()
+    assert len(found) == len(pages)
+    assert all(row["verdict"] == ("block" if row["bad"] else "allow") for row in found)
+    assert {row["template"] for row in found if row["bad"]} == {"big.org/ab/*", "deep.org/*/*/*/*/spam/*"}
+
+
 def test_toxicity_from_labels(spark, odd_docs, labels):
     rows = [(k, prose(k, 60) + (" vilename wordfoul" if k % 5 == 0 else ""), int(k % 5 == 0)) for k in range(600)]
     learnt = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
