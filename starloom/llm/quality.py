@@ -31,6 +31,9 @@ WORD_LENGTH = (2, 20)
 #: Rows on which the rules are timed.
 SAMPLE_ROWS = 500
 
+#: Measures that a report gives for every row.
+REPORTED = ("n_words", "word_chars", "n_repeat_words", "lines", "n_symbols")
+
 Measures = Mapping[str, Column]
 Rule = Callable[[Measures], Column]
 
@@ -163,8 +166,10 @@ def quality_report(docs: DataFrame, text: str = "text") -> DataFrame:
     """
     order = rule_order(docs, MORE_RULES, text)
     measured = docs.withColumn("_m", _with_measures(F.col(text), lambda m: F.struct(
-        *(column.alias(name) for name, column in m.items()))))
-    m = F.col("_m")
+        *(m[name].alias(name) for name in REPORTED))))
+    # The other measures are computed where a rule asks for them.
+    whole = F.coalesce(F.col(text), F.lit(""))
+    m = measures(whole, words_of(whole)) | {name: F.col("_m")[name] for name in REPORTED}
     base_failed = too_short(m) | repeats_itself(m)
     broken = first_broken(MORE_RULES, order, m)
     return measured.withColumn("quality", F.struct(

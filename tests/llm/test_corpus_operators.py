@@ -70,6 +70,11 @@ def test_quality_counts_match_brute_force(odd_docs):
         assert not (row["base_failed"] and row["kept"])
 
 
+def test_quality_report_measures_up_front_only_what_it_gives(odd_docs):
+    report = quality.quality_report(odd_docs)
+    assert "n_exclamations" not in report._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_quality_filter_agrees_with_report(odd_docs):
     kept = quality.keep_good(odd_docs)
     assert kept.columns == odd_docs.columns
