@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def held_out(doc_id: Column) -> Column:
-    """Whether a document is kept for measuring: a third of all ids, by checksum."""
-    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1, F.lit(False))
+def held_out(doc_id: Column, parts: int = 3) -> Column:
+    """Whether a document is kept for measuring: one in ``parts`` ids, by checksum."""
+    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % parts == 1, F.lit(False))
 
 
 def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
