@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.sources.published import PART, publish, read_parts, stage
+
 log = logging.getLogger(__name__)
 
 def _report(df: DataFrame, check: str, table: str, column: str | None) -> DataFrame:
@@ -119,29 +121,26 @@ def warn_failures(report: DataFrame) -> int:
     return len(rows)
 
 
-def checked_load(df: DataFrame, target: str, checks, derive=None, partition_by=()) -> DataFrame:
+def checked_load(df: DataFrame, table: str, checks, derive=None) -> DataFrame:
     """Check ``df`` before readers see it, publish it, then build derived tables.
 
-    ``df`` is first written aside under the shared work folder; each of
-    ``checks`` maps that copy to a report (see the ``check_*`` functions). When
-    the union of the reports shows a failure the load raises and ``target``
-    stays as it was. Otherwise the copy replaces ``target`` and
-    ``derive(loaded)`` builds the tables that depend on it.
+    The rows are first written aside in the folder ``table`` (see
+    :mod:`starloom.sources.published`); each of ``checks`` maps that copy to a
+    report (see the ``check_*`` functions). When the union of the reports shows
+    a failure the load raises and readers keep what they had. Otherwise the
+    copy replaces the table in one step, and ``derive(loaded)`` builds the
+    tables that depend on it.
     """
-    from starloom.session import new_run_dir
-    from starloom.sources.files import write_parquet
     spark = df.sparkSession
-    aside = new_run_dir(spark, "checked_load")
-    write_parquet(df, aside, partition_by=partition_by)
-    loaded = spark.read.parquet(aside)
+    parts = stage(df, table)
+    loaded = read_parts(spark, table, parts, df.schema).drop(PART)
     reports = [check(loaded) for check in checks]
     if reports:
         report = reports[0]
         for r in reports[1:]:
             report = report.unionByName(r)
         gate(report)
-    write_parquet(loaded, target, partition_by=partition_by)
-    loaded = spark.read.parquet(target)
+    publish(spark, table, parts, only=True)
     if derive is not None:
         derive(loaded)
     return loaded

@@ -1,11 +1,17 @@
-"""Bike-share loads: monthly trip files into a month-partitioned table, the
-station checks that gate a load, and the summary tables built after it.
-
-A month's file is identified by its path (``bikeshare/YYYY-MM/trips.csv.gz``);
-rows are assigned to the month of the file that delivered them, so a trip
-that started in another month stays with its file. Loads replace exactly the
-months they carry (dynamic partition overwrite), so rerunning a month, or a
-range of months, leaves the table as it was.
+"""Bike-share loads: monthly trip files into stored trips, the station checks
+that gate a load, and the summary tables that follow it.
+
+A file is identified by its path (``bikeshare/YYYY-MM/trips.csv.gz``), and a
+trip stays with the file that delivered it, also if it started in another
+month. The tables of one store lie side by side in a folder:
+
+* ``trips``: the rows of each file, replaced when the file comes again;
+* ``bike_figures`` and ``station_ends``: partial counts, sums and extremes of
+  each file;
+* ``bike_summary`` and ``station_traffic``: what these add up to.
+
+After a delivery only the files that it brought are counted again. Since
+extremes are kept per file, one that a replaced file alone had is gone as well.
 """
 
 from __future__ import annotations
@@ -19,8 +25,9 @@ from pyspark.sql import types as T
 
 from starloom.operators.aggregates import group_facts
 from starloom.operators.quality import require_rows
-from starloom.session import new_run_dir
-from starloom.sources.files import read_parquet, write_parquet
+from starloom.session import work_root
+from starloom.sources.published import (PART, named_table, part_of, publish, read_parts, read_published, refresh,
+                                        replace_table, stage)
 from starloom.tables import TRIPS, read_table
 
 log = logging.getLogger(__name__)
@@ -28,13 +35,7 @@ log = logging.getLogger(__name__)
 TRIP_FILE_TEMPLATE = "bikeshare/{month}/trips.csv.gz"
 _MONTH_OF_FILE = r"bikeshare/(\d{4}-\d{2})/"
 
-# The trips table as loaded: every trips column except the file path, plus the
-# month of the file, with timestamps as instants.
 TRIP_COLUMNS = [f.name for f in TRIPS.fields if f.name != "source_file"]
-LOADED_TRIPS = T.StructType(
-    [T.StructField(f.name, T.TimestampType() if isinstance(f.dataType, T.TimestampNTZType)
-                   else f.dataType, True) for f in TRIPS.fields if f.name != "source_file"]
-    + [T.StructField("load_month", T.StringType(), True)])
 
 
 def _months(start: str, end: str) -> list[str]:
@@ -50,111 +51,178 @@ def _months(start: str, end: str) -> list[str]:
     return out
 
 
-def _as_loaded(trips: DataFrame) -> DataFrame:
-    return trips.select(
-        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in LOADED_TRIPS.fields
-          if f.name != "load_month"],
-        F.regexp_extract("source_file", _MONTH_OF_FILE, 1).alias("load_month"))
+def files_of_months(trips: DataFrame, months: list[str], template: str = TRIP_FILE_TEMPLATE) -> DataFrame:
+    """The rows delivered by the files of ``months``."""
+    return trips.where(F.col("source_file").isin([template.format(month=m) for m in months]))
 
 
-def month_batch(trips: DataFrame, months: list[str], template: str = TRIP_FILE_TEMPLATE) -> DataFrame:
-    """The rows delivered by the files of ``months``, tagged with their file's month."""
-    files = [template.format(month=m) for m in months]
-    return _as_loaded(trips.where(F.col("source_file").isin(files)))
+def read_trips(spark: SparkSession, store: str) -> DataFrame:
+    """The stored trips."""
+    return read_published(spark, f"{store}/trips", TRIPS)
 
 
-def load_months(batch: DataFrame, target: str) -> None:
-    """Replace the months present in ``batch`` in the month-partitioned ``target``."""
-    write_parquet(batch.select(*[f.name for f in LOADED_TRIPS.fields]), target,
-                  partition_by=["load_month"], only_partitions=True)
+def _with_instants(trips: DataFrame) -> DataFrame:
+    """``trips`` with its wall-clock times (UTC) as instants."""
+    return trips.select(*[F.col(f.name).cast("timestamp").alias(f.name)
+                          if isinstance(f.dataType, T.TimestampNTZType) else F.col(f.name)
+                          for f in trips.schema.fields])
 
 
-def read_loaded(spark: SparkSession, target: str) -> DataFrame:
-    return read_parquet(spark, target, LOADED_TRIPS)
+def _as_loaded(trips: DataFrame) -> DataFrame:
+    month = F.regexp_extract("source_file", _MONTH_OF_FILE, 1).alias("load_month")
+    return _with_instants(trips).select(month, *TRIP_COLUMNS)
 
 
-def station_traffic(trips: DataFrame, keep_one_sided: bool = False) -> DataFrame:
-    """Departures and arrivals per station id and departure name.
+def station_ends(trips: DataFrame, *by: str) -> DataFrame:
+    """Trips that start and that end at each station (``role`` from or to), starts by the station's name."""
+    ends = trips.select(*by, F.explode(F.array(
+        F.struct(F.lit("from").alias("role"), F.col("from_station_id").alias("station_id"),
+                 F.col("from_station_name").alias("station_name")),
+        F.struct(F.lit("to").alias("role"), F.col("to_station_id").alias("station_id"),
+                 F.lit(None).cast("string").alias("station_name")))).alias("end"))
+    return ends.groupBy(*by, "end.role", "end.station_id", "end.station_name").agg(F.count(F.lit(1)).alias("trips"))
+
+
+def traffic_of(ends: DataFrame, keep_one_sided: bool = False) -> DataFrame:
+    """Departures and arrivals per station id and departure name, added up from :func:`station_ends`.
 
-    Both counts are aggregated before any join, so the joins move one row per
-    station. By default a station needs both departures and arrivals; with
+    By default a station needs both departures and arrivals; with
     ``keep_one_sided`` a missing side counts 0 (arrival-only stations then have
     no departure name).
     """
-    by_name = (trips.groupBy("from_station_id", "from_station_name")
-               .agg(F.count(F.lit(1)).alias("_n")))
-    departures = (by_name.groupBy("from_station_id").agg(F.sum("_n").alias("num_departures")))
-    arrivals = (trips.groupBy(F.col("to_station_id").alias("station_id"))
-                .agg(F.count(F.lit(1)).alias("num_arrivals")))
-    names = by_name.select(F.col("from_station_id").alias("station_id"),
-                           F.col("from_station_name").alias("station_name"))
-    deps = departures.withColumnRenamed("from_station_id", "station_id")
-    how = "full" if keep_one_sided else "inner"
-    out = (names.join(deps, "station_id", "inner").join(arrivals, "station_id", how))
+    starts = ends.where("role = 'from'")
+    names = starts.select("station_id", "station_name").distinct()
+    departures = starts.groupBy("station_id").agg(F.sum("trips").alias("num_departures"))
+    arrivals = ends.where("role = 'to'").groupBy("station_id").agg(F.sum("trips").alias("num_arrivals"))
+    out = names.join(departures, "station_id").join(arrivals, "station_id", "full" if keep_one_sided else "inner")
     if keep_one_sided:
         out = out.fillna(0, ["num_departures", "num_arrivals"])
-    return out.select(F.col("station_id").cast("int"), "station_name",
-                      F.col("num_departures").cast("bigint"), F.col("num_arrivals").cast("bigint"))
-
-
-def monthly_trip_load(trips: DataFrame, month: str, target: str, traffic_target: str) -> DataFrame:
-    """Scheduled load of one month: check the month's file has rows, replace only
-    that month in ``target``, check the loaded month, then rebuild station
-    traffic from the whole target. An empty file fails the run before anything
-    is written."""
-    spark = trips.sparkSession
-    batch = month_batch(trips, [month])
-    require_rows(batch, f"trips file of {month}", count=False)
-    load_months(batch, target)
-    loaded = read_loaded(spark, target).where(F.col("load_month") == month)
-    require_rows(loaded, f"trips month {month}")
-    write_parquet(station_traffic(read_loaded(spark, target)), traffic_target)
-    return loaded.select("load_month", *TRIP_COLUMNS)
-
-
-def checked_monthly_trip_load(trips: DataFrame, stations: DataFrame, month: str, target: str,
-                              traffic_target: str) -> DataFrame:
-    """:func:`monthly_trip_load` gated on station integrity: the load fails,
-    before anything is written, when any trip of the month names a station id
-    that has no stations row."""
-    require_station_integrity(month_batch(trips, [month]), stations)
-    return monthly_trip_load(trips, month, target, traffic_target)
-
-
-def trip_backfill(trips: DataFrame, start: str, end: str, target: str) -> DataFrame:
+    return out.select(F.col("station_id").cast("int"), "station_name", "num_departures", "num_arrivals")
+
+
+def station_traffic(trips: DataFrame, keep_one_sided: bool = False) -> DataFrame:
+    """Departures and arrivals per station id and departure name; see :func:`traffic_of`.
+
+    Trips are counted before any join, so the joins move one row per station.
+    """
+    return traffic_of(station_ends(trips), keep_one_sided)
+
+
+def bike_figures(trips: DataFrame, *by: str) -> DataFrame:
+    """Number of trips of each bike, with the extremes and the sum of their durations."""
+    return trips.groupBy(*by, "bikeid").agg(
+        F.count(F.lit(1)).alias("rides"), F.max("tripduration").alias("longest"), F.min("tripduration").alias("shortest"),
+        F.sum("tripduration").alias("total"), F.count("tripduration").alias("timed"))
+
+
+def bike_summary(figures: DataFrame) -> DataFrame:
+    """Rides and longest, shortest and mean duration of each bike, added up from :func:`bike_figures`."""
+    return figures.groupBy("bikeid").agg(
+        F.sum("rides").alias("rides"), F.max("longest").alias("max_tripduration"),
+        F.min("shortest").alias("min_tripduration"),
+        (F.sum("total").cast("double") / F.sum("timed")).alias("average_tripduration"))
+
+
+def _schema_of(spark: SparkSession, make) -> T.StructType:
+    return make(spark.createDataFrame([], TRIPS)).schema
+
+
+def keep_up_traffic(spark: SparkSession, store: str) -> DataFrame:
+    """Bring ``station_traffic`` up to date with the stored trips and return it."""
+    refresh(spark, f"{store}/trips", TRIPS, f"{store}/station_ends", lambda trips: station_ends(trips, PART))
+    ends = read_published(spark, f"{store}/station_ends", _schema_of(spark, station_ends))
+    return replace_table(traffic_of(ends), f"{store}/station_traffic")
+
+
+def keep_up_bikes(spark: SparkSession, store: str) -> DataFrame:
+    """Bring ``bike_summary`` up to date with the stored trips and return it."""
+    refresh(spark, f"{store}/trips", TRIPS, f"{store}/bike_figures", lambda trips: bike_figures(trips, PART))
+    figures = read_published(spark, f"{store}/bike_figures", _schema_of(spark, bike_figures))
+    return replace_table(bike_summary(figures), f"{store}/bike_summary")
+
+
+def deliver_trips(trips: DataFrame, store: str) -> DataFrame:
+    """Store the files that ``trips`` holds, each in place of its earlier delivery, and bring both summaries up
+    to date. Returns the bike summary. Delivering the same files again changes nothing."""
+    spark, table = trips.sparkSession, f"{store}/trips"
+    publish(spark, table, stage(trips, table, part_of(F.col("source_file"))))
+    keep_up_traffic(spark, store)
+    return keep_up_bikes(spark, store)
+
+
+def monthly_trip_load(trips: DataFrame, month: str, store: str, stations: DataFrame | None = None) -> DataFrame:
+    """Scheduled load of one month: write the month's file aside, check that it has rows, put it in place of
+    that month in the stored trips and bring station traffic up to date.
+
+    With ``stations``, every station that the month's trips name must exist. A failed check raises, and readers
+    keep what they had.
+    """
+    spark, table = trips.sparkSession, f"{store}/trips"
+    parts = stage(files_of_months(trips, [month]), table, part_of(F.col("source_file")))
+    loaded = read_parts(spark, table, parts, TRIPS).drop(PART)
+    require_rows(loaded, f"trips file of {month}")
+    if stations is not None:
+        require_station_integrity(loaded, stations)
+    publish(spark, table, parts)
+    keep_up_traffic(spark, store)
+    return _as_loaded(loaded)
+
+
+def trip_backfill(trips: DataFrame, start: str, end: str, store: str) -> DataFrame:
     """Load every month from ``start`` to ``end`` inclusive in one job; returns one
     summary row per loaded month (rows, first and last start time)."""
-    months = _months(start, end)
-    load_months(month_batch(trips, months), target)
-    loaded = read_loaded(trips.sparkSession, target).where(F.col("load_month").isin(months))
-    return (loaded.groupBy("load_month")
+    spark, table = trips.sparkSession, f"{store}/trips"
+    parts = stage(files_of_months(trips, _months(start, end)), table, part_of(F.col("source_file")))
+    publish(spark, table, parts)
+    return (_as_loaded(read_parts(spark, table, parts, TRIPS)).groupBy("load_month")
             .agg(F.count(F.lit(1)).alias("rows"), F.min("start_time").alias("first_start"),
                  F.max("start_time").alias("last_start")))
 
 
-def _replace_and_read(df: DataFrame, path: str) -> DataFrame:
-    write_parquet(df, path)
-    return df.sparkSession.read.parquet(path)
+def orphans_per_file(trips: DataFrame, stations: DataFrame) -> DataFrame:
+    """``(source_file, trips, orphan_trips)``: trips of each file, and those with a station that doesn't exist.
 
+    Trips are counted per pair of stations first, so a busy station is one row when the stations are looked up.
+    """
+    pairs = (trips.groupBy("source_file", "from_station_id", "to_station_id").agg(F.count(F.lit(1)).alias("_n")))
+    known = stations.select("id").distinct()
+    for end in ("from", "to"):
+        known_end = known.select(F.col("id").alias(f"{end}_station_id"), F.lit(True).alias(f"_{end}"))
+        pairs = pairs.join(known_end, f"{end}_station_id", "left")
+    orphan = F.col("_from").isNull() | F.col("_to").isNull()
+    return pairs.groupBy("source_file").agg(
+        F.sum("_n").alias("trips"), F.sum(F.when(orphan, F.col("_n")).otherwise(0)).alias("orphan_trips"))
 
-def _trips_out(trips: DataFrame) -> DataFrame:
-    return trips.select(*[F.col(f.name).cast("timestamp").alias(f.name)
-                          if isinstance(f.dataType, T.TimestampNTZType) else F.col(f.name)
-                          for f in trips.schema.fields])
 
+def publish_checked_trips(trips: DataFrame, stations: DataFrame, store: str) -> DataFrame:
+    """Replace the stored trips of every file whose stations all exist; files that fail change nothing.
 
-def younger_riders(trips: DataFrame, path: str, after: int = 2000) -> DataFrame:
+    All files are written aside and checked there before any of them is published, in one step for all that
+    pass. Station traffic then follows. Returns ``(source_file, trips, orphan_trips, published)``.
+    """
+    spark, table = trips.sparkSession, f"{store}/trips"
+    work_root(spark)
+    parts = stage(trips, table, part_of(F.col("source_file")))
+    report = (orphans_per_file(read_parts(spark, table, parts, TRIPS), stations)
+              .withColumn("published", F.col("orphan_trips") == 0).checkpoint())
+    passed = [row[0] for row in report.where("published").select(part_of(F.col("source_file"))).collect()]
+    publish(spark, table, {name: parts[name] for name in passed})
+    keep_up_traffic(spark, store)
+    return report
+
+
+def younger_riders(trips: DataFrame, table: str, after: int = 2000) -> DataFrame:
     """Replace the table of trips by riders born after ``after``; logs the latest such year."""
-    out = _replace_and_read(_trips_out(trips.where(F.col("birthyear") > after)), path)
+    out = replace_table(_with_instants(trips.where(F.col("birthyear") > after)), table)
     latest = out.agg(F.max("birthyear")).first()[0]
     log.info("latest birth year among younger riders: %s", latest)
     return out
 
 
-def older_riders(trips: DataFrame, path: str, until: int = 1945) -> DataFrame:
+def older_riders(trips: DataFrame, table: str, until: int = 1945) -> DataFrame:
     """Replace the table of trips by riders born from year 1 to ``until``; logs the earliest such year."""
     cond = (F.col("birthyear") > 0) & (F.col("birthyear") <= until)
-    out = _replace_and_read(_trips_out(trips.where(cond)), path)
+    out = replace_table(_with_instants(trips.where(cond)), table)
     earliest = out.agg(F.min("birthyear")).first()[0]
     log.info("earliest birth year among older riders: %s", earliest)
     return out
@@ -201,45 +269,46 @@ def require_station_integrity(trips: DataFrame, stations: DataFrame) -> None:
 
 # ---------------------------------------------------------------- jobs over a table folder
 
+def _trips(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "trips")
+
+
 def monthly_trip_load_job(spark: SparkSession, root: str, month: str = "2024-10") -> DataFrame:
-    run = new_run_dir(spark, "monthly_trip_load")
-    return monthly_trip_load(read_table(spark, root, "trips"), month, f"{run}/trips",
-                             f"{run}/station_traffic")
+    return monthly_trip_load(_trips(spark, root), month, named_table(spark, "bikeshare"))
 
 
 def trip_backfill_job(spark: SparkSession, root: str) -> DataFrame:
-    run = new_run_dir(spark, "trip_backfill")
-    return trip_backfill(read_table(spark, root, "trips"), "2024-09", "2024-11", f"{run}/trips")
+    return trip_backfill(_trips(spark, root), "2024-09", "2024-11", named_table(spark, "bikeshare"))
+
+
+def checked_trip_publish_job(spark: SparkSession, root: str) -> DataFrame:
+    return publish_checked_trips(_trips(spark, root), read_table(spark, root, "stations"),
+                                 named_table(spark, "bikeshare_checked"))
 
 
 def station_traffic_job(spark: SparkSession, root: str) -> DataFrame:
-    run = new_run_dir(spark, "station_traffic")
-    return _replace_and_read(station_traffic(read_table(spark, root, "trips")), f"{run}/station_traffic")
+    return replace_table(station_traffic(_trips(spark, root)), named_table(spark, "station_traffic"))
 
 
 def younger_riders_job(spark: SparkSession, root: str) -> DataFrame:
-    return younger_riders(read_table(spark, root, "trips"),
-                          f"{new_run_dir(spark, 'younger_riders')}/younger_riders")
+    return younger_riders(_trips(spark, root), named_table(spark, "younger_riders"))
 
 
 def older_riders_job(spark: SparkSession, root: str) -> DataFrame:
-    return older_riders(read_table(spark, root, "trips"),
-                        f"{new_run_dir(spark, 'older_riders')}/older_riders")
+    return older_riders(_trips(spark, root), named_table(spark, "older_riders"))
 
 
 def rides_per_bike_job(spark: SparkSession, root: str) -> DataFrame:
-    return _replace_and_read(rides_per_bike(read_table(spark, root, "trips")),
-                             f"{new_run_dir(spark, 'rides_per_bike')}/lifetime_rides")
+    return replace_table(rides_per_bike(_trips(spark, root)), named_table(spark, "lifetime_rides"))
 
 
 def stations_per_city_job(spark: SparkSession, root: str) -> DataFrame:
-    return _replace_and_read(stations_per_city(read_table(spark, root, "stations")),
-                             f"{new_run_dir(spark, 'stations_per_city')}/city_station_counts")
+    return replace_table(stations_per_city(read_table(spark, root, "stations")),
+                         named_table(spark, "city_station_counts"))
 
 
 def trip_duration_by_bike_job(spark: SparkSession, root: str) -> DataFrame:
-    return _replace_and_read(trip_duration_by_bike(read_table(spark, root, "trips")),
-                             f"{new_run_dir(spark, 'trip_duration_by_bike')}/bike_trip_facts")
+    return replace_table(trip_duration_by_bike(_trips(spark, root)), named_table(spark, "bike_trip_facts"))
 
 
 def trip_station_integrity_job(spark: SparkSession, root: str) -> DataFrame:
@@ -286,6 +355,14 @@ SELECT bikeid, max(tripduration) AS max_tripduration, min(tripduration) AS min_t
 FROM trips GROUP BY bikeid
 """
 
+CHECKED_TRIP_PUBLISH_SQL = """
+WITH known AS (SELECT DISTINCT id FROM stations)
+SELECT source_file, count(*) AS trips, count(*) FILTER (f.id IS NULL OR t.id IS NULL) AS orphan_trips,
+       count(*) FILTER (f.id IS NULL OR t.id IS NULL) = 0 AS published
+FROM trips LEFT JOIN known f ON from_station_id = f.id LEFT JOIN known t ON to_station_id = t.id
+GROUP BY source_file
+"""
+
 TRIP_STATION_INTEGRITY_SQL = """
 WITH roles AS (SELECT 'from' AS role, from_station_id AS station_id FROM trips
                UNION ALL SELECT 'to', to_station_id FROM trips)

@@ -233,15 +233,19 @@ def test_station_traffic_drops_one_sided_stations(spark):
 def test_monthly_load_replaces_only_its_month(spark, tmp_path):
     trips = _trips(spark, [_trip(1, "2024-09", 1, 2), _trip(2, "2024-10", 1, 2),
                            _trip(2, "2024-10", 1, 2), _trip(3, "2024-11", 1, 2)])
-    target, traffic = str(tmp_path / "trips"), str(tmp_path / "traffic")
-    bikeshare.trip_backfill(trips, "2024-09", "2024-10", target)
-    first = sorted(map(tuple, bikeshare.read_loaded(spark, target).collect()))
-    again = bikeshare.monthly_trip_load(trips, "2024-10", target, traffic)
-    assert again.count() == 2
-    assert sorted(map(tuple, bikeshare.read_loaded(spark, target).collect())) == first
+    store = str(tmp_path)
+    held = lambda: sorted(map(tuple, bikeshare.read_trips(spark, store).collect()))
+    bikeshare.trip_backfill(trips, "2024-09", "2024-10", store)
+    first = held()
+    assert len(first) == 3
+    again = bikeshare.monthly_trip_load(trips, "2024-10", store)
+    assert again.count() == 2 and held() == first
     with pytest.raises(ValueError):
-        bikeshare.monthly_trip_load(trips, "2025-01", target, traffic)
-    assert sorted(map(tuple, bikeshare.read_loaded(spark, target).collect())) == first
+        bikeshare.monthly_trip_load(trips, "2025-01", store)
+    assert held() == first
+    changed = _trips(spark, [_trip(9, "2024-10", 2, 1)])
+    bikeshare.monthly_trip_load(changed, "2024-10", store)
+    assert [row[0] for row in held()] == [1, 9]
 
 
 # ---------------------------------------------------------------- normal forms
@@ -295,17 +299,19 @@ def test_third_normal_form_join_back_restores_values(spark):
 
 def test_checked_load_gates_derived_tables(spark, tmp_path):
     from starloom.operators.quality import check_not_null, checked_load
+    from starloom.sources.published import read_published
     built = []
     good = spark.createDataFrame([(1, "a")], "id int, v string")
-    checked_load(good, str(tmp_path / "good"), [lambda t: check_not_null(t, "t", ["v"])],
+    table = str(tmp_path / "good")
+    checked_load(good, table, [lambda t: check_not_null(t, "t", ["v"])],
                  derive=lambda t: built.append(t.count()))
     assert built == [1]
     bad = spark.createDataFrame([(1, None)], "id int, v string")
     with pytest.raises(ValueError):
-        checked_load(bad, str(tmp_path / "good"), [lambda t: check_not_null(t, "t", ["v"])],
+        checked_load(bad, table, [lambda t: check_not_null(t, "t", ["v"])],
                      derive=lambda t: built.append(t.count()))
     assert built == [1]
-    assert [tuple(r) for r in spark.read.parquet(str(tmp_path / "good")).collect()] == [(1, "a")]
+    assert [tuple(r) for r in read_published(spark, table, good.schema).collect()] == [(1, "a")]
 
 
 def test_sql_with_ctes(spark):
@@ -375,14 +381,12 @@ def test_checked_monthly_load_fails_on_unknown_stations(spark, tmp_path):
     stations = spark.createDataFrame([(1, "S", "C", None, None, 1, None), (2, "T", "C", None, None, 1, None)],
                                      STATIONS)
     good = _trips(spark, [_trip(1, "2024-10", 1, 2)])
-    out = bikeshare.checked_monthly_trip_load(good, stations, "2024-10", str(tmp_path / "t"),
-                                              str(tmp_path / "st"))
-    assert out.count() == 1
+    store = str(tmp_path)
+    assert bikeshare.monthly_trip_load(good, "2024-10", store, stations).count() == 1
     bad = _trips(spark, [_trip(2, "2024-11", 1, 99)])
     with pytest.raises(ValueError, match="to:99"):
-        bikeshare.checked_monthly_trip_load(bad, stations, "2024-11", str(tmp_path / "t"),
-                                            str(tmp_path / "st"))
-    assert bikeshare.read_loaded(spark, str(tmp_path / "t")).where("load_month = '2024-11'").count() == 0
+        bikeshare.monthly_trip_load(bad, "2024-11", store, stations)
+    assert [row.trip_id for row in bikeshare.read_trips(spark, store).collect()] == [1]
 
 
 def test_whole_cents_matches_decimal_rounding(spark):
