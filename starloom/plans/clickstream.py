@@ -6,8 +6,8 @@ Phase and period numbers are "how many marker events of the same user happen
 at or after this event", a newest-first running count. One user alone holds a
 large share of the log, and all anonymous traffic shares one user id, so these
 counts use :func:`starloom.operators.windows.count_markers_at_or_after`, which
-splits each user's series into hourly buckets instead of running one window
-per user.
+cuts the series of such users into segments instead of running one window per
+user.
 """
 
 from __future__ import annotations

@@ -37,10 +37,12 @@ from starloom.operators.keyed import first_per_key, last_write_wins
 from starloom.operators.keys import dense_ids
 from starloom.operators.quality import (check_foreign_key, check_has_rows, check_not_null,
                                         check_unique_key, gate)
+from starloom.operators.windows import runs_of_equal
 from starloom.session import new_run_dir
 from starloom.sources.catalog import insert_select, reset_tables
 from starloom.sources.files import read_parquet, write_parquet
 from starloom.sources.jdbc import read_jdbc, write_jdbc
+from starloom.sources.published import Part, named_table, publish, read_parts, replace_table, stage
 from starloom.tables import PLAY_LOG, SONG_CATALOG, read_table
 
 NEXT_SONG = "NextSong"
@@ -146,6 +148,18 @@ def dim_users_current(log: DataFrame) -> DataFrame:
             .select("user_id", "f.first_name", "f.last_name", "f.gender", "level"))
 
 
+def user_level_history(log: DataFrame) -> DataFrame:
+    """When each user was on which level, one row per unbroken run of plays with the same level.
+
+    ``version`` counts a user's runs from 1. A run is valid from its first play until the first play of the next
+    one; ``valid_to`` is NULL for the current level. A user who went free, paid, free has three rows.
+    """
+    plays = song_plays(log).withColumn("user_id", user_id())
+    runs = runs_of_equal(plays, "user_id", "ts", "level", ("sessionId", "itemInSession"))
+    return runs.select("user_id", F.col("number").alias("version"), F.col("value").alias("level"),
+                       from_epoch_millis("first").alias("valid_from"), from_epoch_millis("next").alias("valid_to"))
+
+
 def time_parts(start_time: str = "start_time") -> list[Column]:
     """Calendar parts of a start time (UTC); weekday runs Sunday = 1 to Saturday = 7."""
     c = F.col(start_time)
@@ -437,23 +451,19 @@ def songplays_with_dense_ids(log: DataFrame, catalog: DataFrame) -> DataFrame:
     return dense_ids(fact, "songplay_id", order).select(*SONGPLAY_COLUMNS)
 
 
-SONGPLAYS_BY_LOAD_MONTH = T.StructType(
-    [f for f in SONGPLAYS_LAKE.fields if f.name not in ("songplay_id", "year", "month")]
-    + [T.StructField("load_month", T.StringType())])
-
-
-def songplays_month_reload(log: DataFrame, catalog: DataFrame, month: str, target: str) -> DataFrame:
-    """Rebuild one file month (``YYYY-MM``) of the songplays table partitioned by
-    load month, replacing only that partition; fails when the month has no input."""
+def songplays_month_reload(log: DataFrame, catalog: DataFrame, month: str, table: str) -> DataFrame:
+    """Rebuild one file month (``YYYY-MM``) of the stored songplays and put it in place of that month alone;
+    fails when the month has no input."""
+    spark = log.sparkSession
     y, m = month.split("-")
     batch = log.where(F.col("source_file").startswith(f"log_data/{y}/{m}/"))
     if not batch.head(1):
         raise ValueError(f"no activity-log rows for {month}")
-    # The month's folder is replaced even if none of its plays match.
-    write_parquet(songplays_lake(batch, catalog).drop("songplay_id", "year", "month"),
-                  f"{target}/load_month={month}")
-    return (read_parquet(log.sparkSession, target, SONGPLAYS_BY_LOAD_MONTH)
-            .where(F.col("load_month") == month))
+    plays = songplays_lake(batch, catalog).drop("songplay_id", "year", "month").withColumn("load_month", F.lit(month))
+    # The month is replaced even if none of its plays match.
+    parts = {month: Part(None)} | stage(plays, table, F.col("load_month"))
+    publish(spark, table, parts)
+    return read_parts(spark, table, parts, plays.schema).drop("part")
 
 
 def export_star_jdbc(paths: dict[str, str], spark: SparkSession, url: str,
@@ -558,9 +568,11 @@ def star_quality_checks_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def catalog_last_write_wins_job(spark: SparkSession, root: str) -> DataFrame:
-    path = f"{new_run_dir(spark, 'catalog_by_song')}/songs"
-    write_parquet(catalog_last_write_wins(read_table(spark, root, "song_catalog")), path)
-    return spark.read.parquet(path)
+    return replace_table(catalog_last_write_wins(read_table(spark, root, "song_catalog")), named_table(spark, "catalog_by_song"))
+
+
+def user_level_history_job(spark: SparkSession, root: str) -> DataFrame:
+    return user_level_history(read_table(spark, root, "play_log"))
 
 
 def songplay_dense_ids_job(spark: SparkSession, root: str) -> DataFrame:
@@ -568,8 +580,7 @@ def songplay_dense_ids_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def songplays_month_reload_job(spark: SparkSession, root: str, month: str = "2024-10") -> DataFrame:
-    target = f"{new_run_dir(spark, 'songplays_by_month')}/songplays"
-    return songplays_month_reload(*_feeds(spark, root), month, target)
+    return songplays_month_reload(*_feeds(spark, root), month, named_table(spark, "songplays_by_month"))
 
 
 def star_to_relational_db_job(spark: SparkSession, root: str) -> DataFrame:
@@ -591,6 +602,17 @@ def star_to_relational_db_job(spark: SparkSession, root: str) -> DataFrame:
 _PLAYS = "(SELECT * FROM play_log WHERE page = 'NextSong' AND userId <> '')"
 _ALL_PLAYS = "(SELECT * FROM play_log WHERE page = 'NextSong')"
 
+USER_LEVEL_HISTORY_SQL = f"""
+WITH plays AS (SELECT *, TRY_CAST(userId AS BIGINT) AS user_id FROM {_PLAYS}),
+     seen AS (SELECT user_id, ts, sessionId, itemInSession, level, row_number() OVER w AS n, lag(level) OVER w AS before
+              FROM plays WINDOW w AS (PARTITION BY user_id ORDER BY ts, sessionId, itemInSession, level)),
+     runs AS (SELECT *, row_number() OVER w AS version, lead(ts) OVER w AS next
+              FROM seen WHERE n = 1 OR level IS DISTINCT FROM before
+              WINDOW w AS (PARTITION BY user_id ORDER BY ts, sessionId, itemInSession, level))
+SELECT user_id, version, level, make_timestamp(ts * 1000) AS valid_from, make_timestamp(next * 1000) AS valid_to
+FROM runs
+"""
+
 # Songplay ids are open, so these two state every column but the id.
 PLAY_STAR_LAKE_BUILD_ROWS_SQL = f"""
 SELECT make_timestamp(p.ts * 1000) AS start_time, TRY_CAST(p.userId AS BIGINT) AS user_id,

@@ -18,28 +18,53 @@ from starloom.operators.keyed import insert_ignore, last_write_wins, upsert
 from starloom.operators.keys import dense_ids
 from starloom.operators.quality import (check_foreign_key, check_has_rows, check_unique_key, gate,
                                         require_rows)
-from starloom.operators.windows import count_markers_at_or_after
+from starloom.operators.windows import count_markers_at_or_after, in_segments, runs_of_equal
 from starloom.plans import bikeshare, clickstream, event_tables, retail, weblogs
 
 
 # ---------------------------------------------------------------- windows
 
-def test_markers_at_or_after_equals_brute_force(spark):
+@pytest.mark.parametrize("pieces", [1, 12])
+def test_markers_at_or_after_equals_brute_force(spark, pieces):
     rnd = random.Random(7)
     rows = []
-    for user in ["u1", "u2", "", "17"]:
+    for user in ["u1", "u2", "", "17", "17", "17", "17"]:  # one user holds more than half of all rows
         for _ in range(60):
-            ts = rnd.randrange(0, 5 * 3_600_000, 250_000)  # many ties and several buckets
+            ts = rnd.randrange(0, 5 * 3_600_000, 250_000)  # many ties
             rows.append((user, ts, rnd.choice(["Home", "NextSong", "NextSong", "Submit Downgrade"])))
     df = spark.createDataFrame(rows, "userId string, ts long, page string")
-    got = count_markers_at_or_after(df, "userId", "ts", F.col("page") == "Submit Downgrade", "phase",
-                                    bucket_size=3_600_000)
+    assert (in_segments(df, "userId", "ts", pieces)[1] is not None) == (pieces > 1)
+    got = count_markers_at_or_after(df, "userId", "ts", F.col("page") == "Submit Downgrade", "phase", pieces)
     expected = sorted((u, t, p, sum(1 for u2, t2, p2 in rows
                                     if u2 == u and t2 >= t and p2 == "Submit Downgrade"))
                       for u, t, p in rows)
     assert sorted(tuple(r) for r in got.collect()) == expected
 
 
+@pytest.mark.parametrize("changes", [0.02, 0.5])
+@pytest.mark.parametrize("pieces", [1, 12])
+def test_runs_equal_brute_force_for_a_user_with_half_of_all_plays(spark, pieces, changes):
+    rnd = random.Random(3)
+    rows, level = [], "free"
+    for n in range(700):
+        if rnd.random() < changes:
+            level = {"free": "paid", "paid": "free"}[level]
+        rows.append((rnd.choice([17, 17, 17, 1, 2, None]), n // 3, level))
+    rows += rnd.sample(rows, 40)
+    expected = []
+    for user in {row[0] for row in rows}:
+        runs = []
+        for _, at, level in sorted(row for row in rows if row[0] == user) if user else sorted(
+                (row for row in rows if row[0] is None), key=lambda row: row[1:]):
+            if not runs or runs[-1][0] != level:
+                runs.append((level, at))
+        ends = [at for _, at in runs[1:]] + [None]
+        expected += [(user, n, level, at, end) for n, ((level, at), end) in enumerate(zip(runs, ends), 1)]
+    df = spark.createDataFrame(rows, "user long, at long, level string")
+    got = runs_of_equal(df, "user", "at", "level", pieces=pieces)
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(expected, key=str)
+
+
 def test_phase_zero_after_last_downgrade_and_ties_share(spark):
     df = spark.createDataFrame([("7", 1, "NextSong"), ("7", 2, "Submit Downgrade"),
                                 ("7", 2, "NextSong"), ("7", 3, "NextSong")],

@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import re
 
-from starloom.plans import clickstream, reviews, ssb, weblogs
+from starloom.plans import clickstream, music_star, reviews, ssb, weblogs
 from starloom.tables import read_table
 
 
@@ -31,10 +31,17 @@ def test_access_lines_are_matched_once(spark, sf_small):
         assert plan.count("RLIKE") == 1 and plan.count("regexp_replace") == 1
 
 
-def test_phase_windows_never_span_a_whole_user(spark, sf_small):
-    plan = _plan(clickstream.user_phases_job(spark, sf_small))
-    windows = re.findall(r"Window \[.*?windowspecdefinition\(([^,]+), ([^,]+),", plan)
-    assert windows and all("_bucket" in a or "_bucket" in b for a, b in windows)
+def test_log_windows_never_span_a_whole_user(spark, sf_small):
+    log, before = read_table(spark, sf_small, "play_log"), spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "100")  # so that one user has several partitions' worth of rows
+    try:
+        plans = [_plan(df) for df in (clickstream.user_phases(log), music_star.user_level_history(log))]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    for plan in plans:
+        # Windows over the events; those over the segments' own table come below a broadcast.
+        windows = re.findall(r"Window \[(?:count|sum|lag)\((?:_mark|level)#.*?windowspecdefinition\(([^,]+), ([^,]+),", plan)
+        assert windows and all("_segment" in b for _, b in windows)
 
 
 def test_colocated_join_moves_neither_side(spark, sf_small, tmp_path):
