@@ -20,10 +20,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom.functions.text import groups_from_rewrite, regex_rewrite
-from starloom.operators.keyed import key_lookup, query_table
+from starloom.operators.keyed import query_table
 from starloom.session import new_run_dir
-from starloom.sources.files import write_csv, write_parquet
-from starloom.tables import read_table
+from starloom.sources.files import write_csv
+from starloom.sources.lookups import look_up, store_for_lookups
+from starloom.sources.published import named_table
+from starloom.tables import EVENT_LINES, read_table
 
 EVENT_HEADER = ["artist", "auth", "firstName", "gender", "itemInSession", "lastName", "length",
                 "level", "location", "method", "page", "registration", "sessionId", "song",
@@ -134,10 +136,41 @@ def song_listeners(lines: DataFrame) -> DataFrame:
                              ["song", "user_id", "first_name", "last_name"])
 
 
-def lookup(table: DataFrame, clustering: Sequence[str], **equals) -> DataFrame:
-    """Rows of a query table for one key, e.g. ``lookup(t, ["item_in_session"],
-    user_id=10, session_id=182)``, in clustering order."""
-    return key_lookup(table, equals, list(clustering))
+#: The tables by name, each with the key that its question gives.
+QUERY_TABLES = {
+    "song_at_session_item": (song_at_session_item, ["session_id", "item_in_session"]),
+    "session_playlist": (session_playlist, ["user_id", "session_id"]),
+    "song_listeners": (song_listeners, ["song"]),
+}
+ANSWER = T.StructType([T.StructField("question", T.StringType())] + [SONG_EVENTS[c] for c in (
+    "session_id", "item_in_session", "user_id", "artist", "song", "length", "first_name", "last_name")])
+
+
+def store_query_table(lines: DataFrame, name: str, table: str) -> DataFrame:
+    """Build the query table ``name`` and store it for lookups."""
+    build, key = QUERY_TABLES[name]
+    return store_for_lookups(build(lines), table, key)
+
+
+def latest_play(lines: DataFrame) -> dict[str, object]:
+    """The keys of the last complete play by file and line; empty without one."""
+    key = ["session_id", "item_in_session", "user_id", "song"]
+    plays = song_events(lines, keep_position=True).dropna(subset=key)
+    row = plays.agg(F.max_by(F.struct(*key), F.struct("source_file", "line_no")).alias("play")).first()["play"]
+    return row.asDict() if row else {}
+
+
+def answer_questions(spark: SparkSession, tables: dict[str, str], keys: dict[str, object]) -> DataFrame:
+    """What stood at a session's item, what a user heard in a session, and who heard a song: one lookup in each
+    of the stored ``tables``, each by its part of ``keys``. Columns that a table lacks are NULL."""
+    answers = spark.createDataFrame([], ANSWER)
+    for name, (build, key) in QUERY_TABLES.items():
+        if not keys:
+            continue
+        schema = build(spark.createDataFrame([], EVENT_LINES)).schema
+        rows = look_up(spark, tables[name], schema, {c: keys[c] for c in key})
+        answers = answers.unionByName(rows.withColumn("question", F.lit(name)), allowMissingColumns=True)
+    return answers
 
 
 # ---------------------------------------------------------------- jobs over a table folder
@@ -147,21 +180,25 @@ def consolidate_event_files_job(spark: SparkSession, root: str) -> DataFrame:
     return consolidate_event_files(read_table(spark, root, "event_lines"), path)
 
 
-def _stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    path = f"{new_run_dir(spark, name)}/{name}"
-    write_parquet(df, path)
-    return spark.read.parquet(path)
+def _stored(spark: SparkSession, root: str, name: str) -> DataFrame:
+    return store_query_table(read_table(spark, root, "event_lines"), name, named_table(spark, name))
 
 
 def song_at_session_item_job(spark: SparkSession, root: str) -> DataFrame:
-    return _stored(spark, song_at_session_item(read_table(spark, root, "event_lines")),
-                   "song_at_session_item")
+    return _stored(spark, root, "song_at_session_item")
 
 
 def session_playlist_job(spark: SparkSession, root: str) -> DataFrame:
-    return _stored(spark, session_playlist(read_table(spark, root, "event_lines")),
-                   "session_playlist")
+    return _stored(spark, root, "session_playlist")
 
 
 def song_listeners_job(spark: SparkSession, root: str) -> DataFrame:
-    return _stored(spark, song_listeners(read_table(spark, root, "event_lines")), "song_listeners")
+    return _stored(spark, root, "song_listeners")
+
+
+def event_key_lookups_job(spark: SparkSession, root: str, keys: dict[str, object] | None = None) -> DataFrame:
+    """The three questions for ``keys`` (session_id, item_in_session, user_id and song), by default the latest play's."""
+    for name in QUERY_TABLES:
+        _stored(spark, root, name)
+    keys = keys or latest_play(read_table(spark, root, "event_lines"))
+    return answer_questions(spark, {name: named_table(spark, name) for name in QUERY_TABLES}, keys)

@@ -9,7 +9,11 @@ import duckdb
 import pytest
 
 from conftest import assert_same_rows
+from starloom.operators.keyed import query_table
 from starloom.plans import event_tables as et
+from starloom.sources.lookups import look_up, store_for_lookups
+from starloom.sources.published import named_table
+from starloom.tables import EVENT_LINES
 
 
 def _brute_rows(root: str):
@@ -57,7 +61,8 @@ def test_query_table_keeps_the_last_line_per_key(spark, sf_small):
     df = et.song_at_session_item_job(spark, sf_small)
     assert_same_rows(df, list(latest.values()))
     key = next(iter(latest))
-    hit = et.lookup(df, ["item_in_session"], session_id=key[0], item_in_session=key[1]).collect()
+    table = named_table(spark, "song_at_session_item")
+    hit = look_up(spark, table, df.schema, {"session_id": key[0], "item_in_session": key[1]}).collect()
     assert len(hit) == 1 and tuple(hit[0]) == latest[key]
 
 
@@ -81,3 +86,37 @@ def test_long_padded_and_stray_quoted_fields(spark, tmp_path):
     got = event_tables.consolidate_event_files(lines, str(tmp_path / "events")).collect()
     assert sorted(r.artist for r in got) == [" Pad ", 'x"y,' * 50_000]
     assert {r.song for r in got} == {"Song "}
+
+
+def test_a_lookup_opens_few_files(spark, tmp_path):
+    rows = spark.range(4_000).selectExpr("id % 500 AS user_id", "id AS item", "concat('é', id) AS song")
+    table = query_table(rows, ["user_id"], ["item"], ["song"], num_partitions=20)
+    stored = store_for_lookups(table, str(tmp_path / "t"), ["user_id", "item"])
+    found = look_up(spark, str(tmp_path / "t"), stored.schema, {"user_id": 77})
+    assert len(stored.inputFiles()) == 20 and len(found.inputFiles()) <= 2
+    assert sorted(r.item for r in found.collect()) == list(range(77, 4_000, 500))
+    for missing in (9_999, None):
+        assert look_up(spark, str(tmp_path / "t"), stored.schema, {"user_id": missing}).count() == 0
+    store_for_lookups(table.where("user_id <> 77"), str(tmp_path / "t"), ["user_id", "item"])
+    assert look_up(spark, str(tmp_path / "t"), stored.schema, {"user_id": 77}).count() == 0
+
+
+@pytest.mark.parametrize("root_fixture", ["sf_small", "odd_dir"])
+def test_the_latest_play_answers_all_three_questions(spark, request, root_fixture):
+    root = request.getfixturevalue(root_fixture)
+    plays = sorted((pos, row) for pos, row in _brute_rows(root) if None not in (row[3], row[8], row[9], row[10]))
+    *_, (_, (_, _, _, item, _, _, _, _, session, song, user)) = plays
+    at_item, playlist, listeners = {}, {}, {}
+    for _, (artist, first, _, i, last, length, _, _, s, title, u) in sorted(_brute_rows(root), key=lambda row: row[0]):
+        if (s, i) == (session, item):
+            at_item[0] = ("song_at_session_item", s, i, None, artist, title, length, None, None)
+        if (u, s) == (user, session):
+            playlist[i] = ("session_playlist", s, i, u, artist, title, None, first, last)
+        if title == song:
+            listeners[u] = ("song_listeners", None, None, u, None, title, None, first, last)
+    assert_same_rows(et.event_key_lookups_job(spark, root), [*at_item.values(), *playlist.values(), *listeners.values()])
+
+
+def test_no_plays_no_answers(spark, tmp_path):
+    lines = spark.createDataFrame([], EVENT_LINES)
+    assert et.latest_play(lines) == {} and et.answer_questions(spark, {}, {}).count() == 0
