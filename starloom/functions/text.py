@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +26,24 @@ def blank_to_null(c: ColumnOrName) -> Column:
     return F.when(c.rlike(r"\S"), c)
 
 
+#: Characters with the Unicode property White_Space.
+WHITE_SPACE = "".join(map(chr, [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029,
+                                0x202F, 0x205F, 0x3000]))
+
+
+def plain_spelling(c: ColumnOrName) -> Column:
+    """Text in Unicode form NFC and lower case, without white space at either end.
+
+    Spark has no function for normal forms, so the text goes through Python in batches: pass distinct texts.
+    """
+
+    @F.pandas_udf("string")
+    def plain(texts: pd.Series) -> pd.Series:
+        return texts.str.normalize("NFC").str.lower().str.strip(WHITE_SPACE)
+
+    return plain(_c(c))
+
+
 def split_tokens(c: ColumnOrName, pattern: str = ASCII_WHITESPACE_RUN) -> Column:
     """Split at every match of ``pattern``, keeping empty pieces at either end."""
     return F.split(_c(c), pattern, -1)

@@ -92,10 +92,39 @@ def check_foreign_key(child: DataFrame, parent: DataFrame, on: dict[str, str],
     return _report(missing, "foreign_key", table, ",".join(on.keys()))
 
 
-def reconcile(actual: DataFrame, expected: DataFrame) -> DataFrame:
-    """Rows in one side but not the other, as bags: ``side`` says which."""
-    return (actual.exceptAll(expected).withColumn("side", F.lit("only_actual"))
-            .unionByName(expected.exceptAll(actual).withColumn("side", F.lit("only_expected"))))
+#: Buckets whose checksums are compared before any rows are.
+BUCKETS = 65_536
+
+
+def row_differences(left: DataFrame, right: DataFrame, columns: Sequence[str], left_rows: str = "left_rows",
+                    right_rows: str = "right_rows") -> DataFrame:
+    """Each distinct row that the tables hold a different number of times, with both numbers.
+
+    Rows are equal when all ``columns`` are; NULL equals NULL. The rows of both tables first fall into buckets by
+    their hash, and only sums over each bucket are compared. Rows move only from buckets whose sums differ, so
+    tables that are nearly equal are told apart almost without a shuffle.
+    """
+    digest = F.xxhash64(*columns)
+
+    def sums(df: DataFrame) -> DataFrame:
+        other = F.xxhash64(F.lit("other"), *columns)
+        hashed = df.select(F.pmod(digest, F.lit(BUCKETS)).alias("_bucket"), digest.alias("_a"), other.alias("_b"))
+        return hashed.groupBy("_bucket").agg(F.struct(
+            F.count(F.lit(1)), *[F.sum(F.shiftrightunsigned(h, 32)) for h in ("_a", "_b")]).alias("_sums"))
+
+    ours, theirs = sums(left), sums(right).withColumnRenamed("_sums", "_others")
+    # At most BUCKETS rows.
+    unequal = (ours.join(theirs, "_bucket", "full").where(~F.col("_sums").eqNullSafe(F.col("_others")))
+               .select("_bucket"))
+
+    def counted(df: DataFrame, here: int) -> DataFrame:
+        kept = df.select(*columns, F.pmod(digest, F.lit(BUCKETS)).alias("_bucket")).join(
+            F.broadcast(unequal), "_bucket", "left_semi")
+        return kept.select(*columns, F.lit(here).cast("bigint").alias("_l"), F.lit(1 - here).cast("bigint").alias("_r"))
+
+    return (counted(left, 1).unionAll(counted(right, 0)).groupBy(*columns)
+            .agg(F.sum("_l").alias(left_rows), F.sum("_r").alias(right_rows))
+            .where(F.col(left_rows) != F.col(right_rows)))
 
 
 def gate(report: DataFrame, checks: Sequence[str] | None = None) -> None:

@@ -117,7 +117,8 @@ def runs_of_equal(df: DataFrame, key: str, at: str, value: str, then_by: tuple[s
         key, SEGMENT, "_goes_on",
         (F.coalesce(F.sum(new_runs).over(series.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
          - F.col("_goes_on").cast("int")).alias("_earlier"),
-        F.first("_starts", ignorenulls=True).over(series.rowsBetween(1, Window.unboundedFollowing)).alias("_next"))
+        F.last("_starts", ignorenulls=True).over(Window.partitionBy(key).orderBy(F.desc(SEGMENT)).rowsBetween(
+            Window.unboundedPreceding, -1)).alias("_next"))
     # One row a segment.
     joined = runs.join(F.broadcast(edges), [key, SEGMENT], "left")
     kept = joined.where((F.col("number") > 1) | ~F.coalesce("_goes_on", F.lit(False)))

@@ -26,21 +26,21 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starloom.functions.text import blank_to_null
+from starloom.functions.text import blank_to_null, plain_spelling
 from starloom.functions.time import file_date, from_epoch_millis, from_epoch_whole_seconds
 from starloom.operators.aggregates import top_k
 from starloom.operators.keyed import first_per_key, last_write_wins
 from starloom.operators.keys import dense_ids
 from starloom.operators.quality import (check_foreign_key, check_has_rows, check_not_null,
-                                        check_unique_key, gate)
+                                        check_unique_key, gate, row_differences)
 from starloom.operators.windows import runs_of_equal
 from starloom.session import new_run_dir
 from starloom.sources.catalog import insert_select, reset_tables
-from starloom.sources.files import read_parquet, write_parquet
+from starloom.sources.files import read_parquet, stage_json_records, write_parquet
 from starloom.sources.jdbc import read_jdbc, write_jdbc
 from starloom.sources.published import Part, named_table, publish, read_parts, replace_table, stage
 from starloom.tables import PLAY_LOG, SONG_CATALOG, read_table
@@ -195,6 +195,20 @@ def build_play_star(log: DataFrame, catalog: DataFrame, out: str,
     return paths
 
 
+def build_play_star_from_json(spark: SparkSession, log_path: str, catalog_path: str, out: str) -> dict[str, str]:
+    """:func:`build_play_star` from the raw JSON files of both feeds.
+
+    Lines that can't be read are stored with their file under ``broken_log`` and ``broken_catalog``.
+    """
+    log, broken_log = stage_json_records(spark, log_path, PLAY_LOG, f"{out}/staged_log")
+    catalog, broken_catalog = stage_json_records(spark, catalog_path, SONG_CATALOG, f"{out}/staged_catalog")
+    paths = build_play_star(log, catalog, out)
+    for name, broken in (("broken_log", broken_log), ("broken_catalog", broken_catalog)):
+        paths[name] = f"{out}/{name}"
+        write_parquet(broken, paths[name])
+    return paths
+
+
 SONGPLAYS_LAKE = T.StructType([
     T.StructField("songplay_id", T.LongType()), T.StructField("start_time", T.TimestampType()),
     T.StructField("user_id", T.LongType()), T.StructField("level", T.StringType()),
@@ -336,6 +350,53 @@ def match_audit(log: DataFrame, catalog: DataFrame) -> DataFrame:
                                           F.count_distinct("userId").alias("distinct_users"))
 
 
+def unmatched_play_suggestions(log: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Distinct (song, artist, length) of plays that match no catalogue row exactly, with the song probably meant.
+
+    That is a song whose title and artist name are the same but for case, accents' Unicode form and outer white
+    space; of several the one with the nearest duration, then the smallest id. Without a length it is the
+    smallest id. ``suggested_song_id`` is NULL where there is none.
+    """
+    plays = song_plays(log, known_users=False).groupBy("song", "artist", "length").agg(F.count(F.lit(1)).alias("plays"))
+    exact = catalog.select(F.col("title").alias("song"), F.col("artist_name").alias("artist"), F.col("duration").alias("length"))
+    missed = (plays.join(exact, ["song", "artist", "length"], "left_anti")
+              .withColumns({"_title": plain_spelling("song"), "_name": plain_spelling("artist")}))
+    songs = (catalog.groupBy("title", "artist_name", "duration").agg(F.min("song_id").alias("song_id"))
+             .select(plain_spelling("title").alias("_title"), plain_spelling("artist_name").alias("_name"),
+                     F.col("duration").alias("_length"), "song_id"))
+    key = ["_title", "_name"]
+
+    # Plays with a length stand among the durations of their song, and look at the nearest on either side. So a
+    # title with many durations and many lengths costs a sort, not every pair of them.
+    of_song = songs.groupBy(*key, "_length").agg(F.min("song_id").alias("song_id"))
+    line = of_song.withColumn("_at", F.struct("_length", "song_id")).unionByName(
+        missed.where(F.col("length").isNotNull()).withColumn("_length", F.col("length")), allowMissingColumns=True)
+    shorter, longer = (F.last("_at", ignorenulls=True).over(
+        Window.partitionBy(*key).orderBy(order("_length")).rangeBetween(Window.unboundedPreceding, Window.currentRow))
+        for order in (F.asc, F.desc))
+
+    def near(at: Column) -> Column:
+        return F.when(at.isNotNull(), F.struct(F.abs(at["_length"] - F.col("length")).alias("off"), at["song_id"].alias("id")))
+
+    timed = (line.withColumns({"_shorter": shorter, "_longer": longer}).where(F.col("plays").isNotNull())
+             .select("song", "artist", "length", "plays", *key, F.least(near(F.col("_shorter")), near(F.col("_longer")))["id"].alias("_id")))
+    smallest = songs.groupBy(*key).agg(F.min("song_id").alias("_id"))
+    untimed = missed.where(F.col("length").isNull()).join(smallest, key, "left").select(timed.columns)
+    named = F.col("song").isNotNull() & F.col("artist").isNotNull()
+    return timed.unionByName(untimed).select("song", "artist", "length", "plays", F.when(named, F.col("_id")).alias("suggested_song_id"))
+
+
+def star_differences(log: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Songplays rows that the warehouse star and the lake star hold a different number of times.
+
+    Lake start times are cut to whole seconds, as the warehouse has them; ids don't count.
+    """
+    warehouse = _fact(join_catalog(song_plays(log), catalog, match_duration=True), from_epoch_whole_seconds("ts"), user_id())
+    lake = songplays_lake(log, catalog).withColumn("start_time", F.date_trunc("second", "start_time"))
+    columns = [c for c in SONGPLAY_COLUMNS if c != "songplay_id"]
+    return row_differences(warehouse, lake, columns, "warehouse_rows", "lake_rows")
+
+
 def plays_per_song_and_artist(log: DataFrame, catalog: DataFrame) -> DataFrame:
     """Plays of each catalogue song and artist id; plays that match nothing are counted under two NULLs.
 
@@ -542,6 +603,14 @@ def match_audit_job(spark: SparkSession, root: str) -> DataFrame:
     return match_audit(*_feeds(spark, root))
 
 
+def unmatched_play_suggestions_job(spark: SparkSession, root: str) -> DataFrame:
+    return unmatched_play_suggestions(*_feeds(spark, root))
+
+
+def play_star_reconciliation_job(spark: SparkSession, root: str) -> DataFrame:
+    return star_differences(*_feeds(spark, root))
+
+
 def plays_per_song_and_artist_job(spark: SparkSession, root: str) -> DataFrame:
     return plays_per_song_and_artist(*_feeds(spark, root))
 
@@ -613,6 +682,20 @@ SELECT user_id, version, level, make_timestamp(ts * 1000) AS valid_from, make_ti
 FROM runs
 """
 
+_SPELT = "trim(lower(nfc_normalize({})), ' \t\n\r\u00a0\u2003\u3000')"
+
+UNMATCHED_PLAY_SUGGESTIONS_SQL = f"""
+WITH missed AS (SELECT song, artist, length, count(*) AS plays FROM {_ALL_PLAYS} p
+                WHERE NOT EXISTS (SELECT 1 FROM song_catalog c WHERE c.title = p.song AND c.artist_name = p.artist
+                                                                 AND c.duration = p.length)
+                GROUP BY ALL),
+     spelt AS (SELECT *, {_SPELT.format('song')} AS t, {_SPELT.format('artist')} AS a FROM missed),
+     songs AS (SELECT song_id, duration, {_SPELT.format('title')} AS t, {_SPELT.format('artist_name')} AS a FROM song_catalog)
+SELECT song, artist, length, any_value(plays) AS plays,
+       arg_min(song_id, (coalesce(abs(duration - length), 0), song_id)) AS suggested_song_id
+FROM spelt LEFT JOIN songs USING (t, a) GROUP BY song, artist, length
+"""
+
 # Songplay ids are open, so these two state every column but the id.
 PLAY_STAR_LAKE_BUILD_ROWS_SQL = f"""
 SELECT make_timestamp(p.ts * 1000) AS start_time, TRY_CAST(p.userId AS BIGINT) AS user_id,
@@ -793,3 +876,13 @@ STAR_QUALITY_CHECKS_SQL = "\nUNION ALL\n".join([
              f"(SELECT {k} FROM {q} WHERE {k} IS NOT NULL)")
       for k, q in [("song_id", _Q_SONGS), ("artist_id", _Q_ARTISTS)]],
 ])
+
+PLAY_STAR_RECONCILIATION_SQL = f"""
+WITH warehouse AS ({PLAY_STAR_WAREHOUSE_LOAD_ROWS_SQL}),
+     lake AS (SELECT * EXCLUDE (year, month) REPLACE (date_trunc('second', start_time) AS start_time)
+              FROM ({PLAY_STAR_LAKE_BUILD_ROWS_SQL})),
+     held AS (SELECT *, 1 AS w, 0 AS l FROM warehouse UNION ALL BY NAME SELECT *, 0 AS w, 1 AS l FROM lake)
+SELECT start_time, user_id, level, song_id, artist_id, session_id, location, user_agent,
+       sum(w)::BIGINT AS warehouse_rows, sum(l)::BIGINT AS lake_rows
+FROM held GROUP BY ALL HAVING sum(w) <> sum(l)
+"""

@@ -149,7 +149,9 @@ def test_aggregate_helpers(spark):
     left = spark.createDataFrame([(1, None), (1, None), (2, "b")], "i int, s string")
     right = spark.createDataFrame([(1, None)], "i int, s string")
     assert agg.except_distinct(left, right).count() == 1
-    assert quality.reconcile(left, right).count() == 2
+    assert [tuple(r) for r in quality.row_differences(left.union(left), right, ["i", "s"]).orderBy("i").collect()] == [
+        (1, None, 4, 1), (2, "b", 2, 0)]
+    assert quality.row_differences(left, left, ["s", "i"]).count() == 0
 
 
 def test_udf_surface(spark):
