@@ -55,7 +55,8 @@ def part_of(value: Column) -> Column:
     return F.md5(F.coalesce(value.cast("string"), F.lit("")))
 
 
-def _matching(spark: SparkSession, pattern: str) -> list[str]:
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that fit a pattern, on any file system that Spark reads; none if a folder is missing."""
     path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
     found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
     return sorted(status.getPath().toString() for status in found or [])
@@ -63,7 +64,7 @@ def _matching(spark: SparkSession, pattern: str) -> list[str]:
 
 def current_parts(spark: SparkSession, table: str) -> dict[str, Part]:
     """The parts of the table as it stands; none before its first load."""
-    versions = _matching(spark, f"{table}/versions/*/part-*")
+    versions = matching_paths(spark, f"{table}/versions/*/part-*")
     if not versions:
         return {}
     return {row[PART]: Part(row["folder"], row["made_from"])
@@ -75,14 +76,14 @@ def stage(rows: DataFrame, table: str, part: Column | None = None) -> dict[str,
     spark = rows.sparkSession
     load = f"{table}/data/load={uuid.uuid4().hex}"
     rows.withColumn(PART, F.lit(WHOLE) if part is None else part).write.partitionBy(PART).parquet(load)
-    return {folder.rsplit("=", 1)[1]: Part(folder) for folder in _matching(spark, f"{load}/{PART}=*")}
+    return {folder.rsplit("=", 1)[1]: Part(folder) for folder in matching_paths(spark, f"{load}/{PART}=*")}
 
 
 def publish(spark: SparkSession, table: str, parts: Mapping[str, Part], only: bool = False) -> None:
     """Put ``parts`` in place of those of the same name, or of the whole table with ``only``."""
     state = {} if only else current_parts(spark, table)
     state.update(parts)
-    versions = _matching(spark, f"{table}/versions/*/part-*")
+    versions = matching_paths(spark, f"{table}/versions/*/part-*")
     number = int(versions[-1].split("/")[-2]) + 1 if versions else 0
     rows = [(name, *part) for name, part in sorted(state.items())]
     # One file, which appears under its name once it is complete.
@@ -129,4 +130,11 @@ def refresh(spark: SparkSession, source: str, schema: T.StructType, derived: str
 def unused_folders(spark: SparkSession, table: str) -> list[str]:
     """Folders of parts that the newest state doesn't name."""
     used = {part.folder for part in current_parts(spark, table).values()}
-    return [folder for folder in _matching(spark, f"{table}/data/load=*/{PART}=*") if folder not in used]
+    return [folder for folder in matching_paths(spark, f"{table}/data/load=*/{PART}=*") if folder not in used]
+
+
+def remove_folders(spark: SparkSession, folders: list[str]) -> None:
+    """Delete folders that the caller wrote in this run and that no reader needs any more."""
+    for folder in folders:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

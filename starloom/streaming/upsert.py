@@ -1,13 +1,20 @@
 """Keep a users table current file by file.
 
-Each arriving activity-log file is one micro-batch, merged into the previous
-state in one keyed aggregation: a new user is inserted with the names, gender
-and level of its first play in the file, and every user takes the level of its
-last play in the file. The new state is written to a folder of its
-own (``v<batch id>``) and named in ``published`` once it is complete, which is
-where readers look. The state of batch ``b`` is always computed from the state
-of batch ``b - 1``, and a batch that runs again after its state was published
-changes nothing. A state folder therefore belongs to one stream checkpoint.
+Each arriving activity-log file is one micro-batch and becomes one small part
+of the stored table: a row for each user who plays in it, with the names and
+gender of the user's first play there and the level of the last. Nothing else is
+read or written, so the work for a file depends on the file alone. Readers
+merge the parts: names come from a user's earliest file, the level from the
+latest.
+
+So that readers never merge many parts, every :data:`FAN` parts of one rank are
+merged into one of the next rank. A user's row is therefore rewritten only as
+often as the number of ranks, which grows with the logarithm of the number of
+files.
+
+Files, merged parts and the new state appear together in one step, and a
+part's name says which batches it holds, so a batch that runs again after a
+restart changes nothing.
 """
 
 from __future__ import annotations
@@ -16,71 +23,88 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starloom.operators.keyed import upsert
+from starloom.sources.published import (PART, WHOLE, Part, current_parts, publish, read_parts, read_published,
+                                        remove_folders, stage)
 from starloom.streaming.ingest import arriving_files
 
-USERS = T.StructType([
-    T.StructField("user_id", T.LongType()), T.StructField("first_name", T.StringType()),
-    T.StructField("last_name", T.StringType()), T.StructField("gender", T.StringType()),
-    T.StructField("level", T.StringType())])
-
+#: Parts of one rank that are merged into one.
+FAN = 8
 FILE_ORDER = ["ts", "sessionId", "itemInSession"]
-
-
-def _version(state_dir: str, batch_id: int) -> str:
-    return f"{state_dir}/v{batch_id:09d}"
-
-
-def _publish(spark: SparkSession, state_dir: str, name: str, batch_id: int) -> None:
-    (spark.range(0, 1, 1, 1).select(F.lit(batch_id).cast("bigint").alias("batch_id"))
-     .write.mode("overwrite").parquet(f"{state_dir}/published/{name}"))
-
-
-def last_published_batch(spark: SparkSession, state_dir: str) -> int:
-    """The batch whose state is current; -1 before the first file."""
-    published = (spark.read.schema("batch_id bigint").option("recursiveFileLookup", "true")
-                 .parquet(f"{state_dir}/published"))
-    return published.agg(F.max("batch_id")).first()[0]
-
-
-def apply_file(spark: SparkSession, batch: DataFrame, batch_id: int, state_dir: str) -> None:
-    """Merge one file into the state of the previous batch, store the result and publish it."""
-    if batch_id == 0:
-        previous = spark.createDataFrame([], USERS)
-    else:
-        previous = spark.read.schema(USERS).parquet(_version(state_dir, batch_id - 1))
-    # One aggregation over the previous state and the file's plays: earlier
-    # state rows keep their names, a new user takes its first play's values,
-    # and every user takes the level of its last play in the file.
-    plays = (batch.where((F.col("page") == "NextSong") & (F.col("userId") != ""))
-             .select(F.col("userId").try_cast("bigint").alias("user_id"),
-                     F.col("firstName").alias("first_name"), F.col("lastName").alias("last_name"),
-                     "gender", "level", *FILE_ORDER))
-    merged = upsert(previous, plays, ["user_id"], ["level"], FILE_ORDER)
-    merged.write.mode("overwrite").parquet(_version(state_dir, batch_id))
-    _publish(spark, state_dir, f"v{batch_id:09d}", batch_id)
-
-
-def upsert_users_by_file(spark: SparkSession, source: str, schema: T.StructType, state_dir: str,
-                         checkpoint: str) -> None:
-    """Apply every file that arrived under ``source`` since the last run, one
-    file per batch in arrival order."""
-    _publish(spark, state_dir, "start", -1)
-    published = last_published_batch(spark, state_dir)
+NAMES = ["first_name", "last_name", "gender"]
+#: A user's row in a part, with the first and last batch that it comes from.
+USER_STATES = T.StructType(
+    [T.StructField("user_id", T.LongType()), *[T.StructField(name, T.StringType()) for name in NAMES],
+     T.StructField("level", T.StringType()), T.StructField("first_batch", T.LongType()),
+     T.StructField("last_batch", T.LongType())])
+
+
+def users_in_file(log: DataFrame, batch_id: int) -> DataFrame:
+    """One row for each user who plays in the file."""
+    order = F.struct(*FILE_ORDER)
+    plays = log.where((F.col("page") == "NextSong") & (F.col("userId") != ""))
+    first = F.min_by(F.struct(F.col("firstName").alias("first_name"), F.col("lastName").alias("last_name"), "gender"), order)
+    batch = F.lit(batch_id).cast("bigint")
+    return (plays.groupBy(F.col("userId").try_cast("bigint").alias("user_id"))
+            .agg(first.alias("_first"), F.max_by("level", order).alias("level"))
+            .select("user_id", "_first.*", "level", batch.alias("first_batch"), batch.alias("last_batch")))
+
+
+def merged(states: DataFrame) -> DataFrame:
+    """One row a user: names from the earliest row, the level from the latest."""
+    return (states.groupBy("user_id")
+            .agg(F.min_by(F.struct(*NAMES), "first_batch").alias("_first"), F.max_by("level", "last_batch").alias("level"),
+                 F.min("first_batch").alias("first_batch"), F.max("last_batch").alias("last_batch"))
+            .select("user_id", "_first.*", "level", "first_batch", "last_batch"))
+
+
+def _name(rank: int, batch_id: int) -> str:
+    return f"{rank:02d}-{batch_id:012d}"
+
+
+def _rank_and_batch(name: str) -> tuple[int, int]:
+    rank, batch_id = name.split("-")
+    return int(rank), int(batch_id)
+
+
+def apply_file(spark: SparkSession, log: DataFrame, batch_id: int, table: str) -> list[str]:
+    """Add one file to the users table, merging parts where enough of a rank have gathered.
+
+    Returns the folders that this call wrote. A batch that the table holds already is left out.
+    """
+    parts = current_parts(spark, table)
+    if batch_id <= max((_rank_and_batch(name)[1] for name in parts), default=-1):
+        return []
+    folder = stage(users_in_file(log, batch_id), table).get(WHOLE, Part(None)).folder
+    parts[_name(0, batch_id)] = Part(folder)
+    written, rank = [folder], 0
+    while len(full := {name: part for name, part in parts.items() if _rank_and_batch(name)[0] == rank}) >= FAN:
+        folder = stage(merged(read_parts(spark, table, full, USER_STATES).drop(PART)), table).get(WHOLE, Part(None)).folder
+        parts = {name: part for name, part in parts.items() if name not in full}
+        rank += 1
+        parts[_name(rank, batch_id)] = Part(folder)
+        written.append(folder)
+    publish(spark, table, parts, only=True)
+    return [folder for folder in written if folder]
+
+
+def upsert_users_by_file(spark: SparkSession, source: str, schema: T.StructType, table: str, checkpoint: str) -> None:
+    """Apply every file that arrived under ``source`` since the last run, one file per batch in arrival order.
+
+    At the end, parts that this run wrote and merged into others are removed.
+    """
+    written: list[str] = []
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if batch_id > published:  # else the last run stopped between publishing and committing the batch
-            apply_file(spark, batch, batch_id, state_dir)
+        written.extend(apply_file(spark, batch, batch_id, table))
 
     stream = arriving_files(spark, source, schema, max_files_per_trigger=1)
     query = (stream.writeStream.foreachBatch(apply)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
+    used = {part.folder for part in current_parts(spark, table).values()}
+    remove_folders(spark, [folder for folder in written if folder not in used])
 
 
-def current_users(spark: SparkSession, state_dir: str) -> DataFrame:
+def current_users(spark: SparkSession, table: str) -> DataFrame:
     """The users after the last file that was applied."""
-    last = last_published_batch(spark, state_dir)
-    if last < 0:
-        return spark.createDataFrame([], USERS)
-    return spark.read.schema(USERS).parquet(_version(state_dir, last))
+    return merged(read_published(spark, table, USER_STATES)).drop("first_batch", "last_batch")

@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from starloom.functions.time import from_epoch_millis
 from starloom.plans.weblogs import parsed_requests
+from starloom.sources.published import matching_paths
 from starloom.streaming.ingest import FILES_PER_BATCH, arriving_files
 
 
@@ -60,7 +61,10 @@ def run_hourly_counts(spark: SparkSession, source: str, schema: T.StructType,
 
 def current_counts(spark: SparkSession, updates: str, count_cols: list[str]) -> DataFrame:
     """Per window, the counts written by the latest batch that updated it."""
-    df = spark.read.parquet(updates)
+    schema = "window_start timestamp, window_end timestamp, " + ", ".join(f"{c} long" for c in count_cols)
+    if not matching_paths(spark, f"{updates}/batch_id=*"):
+        return spark.createDataFrame([], schema)
+    df = spark.read.schema(f"{schema}, batch_id long").parquet(updates)
     latest = F.max_by(F.struct("window_end", *count_cols), "batch_id").alias("_last")
     return (df.groupBy("window_start").agg(latest)
             .select("window_start", "_last.window_end", *[f"_last.{c}" for c in count_cols]))

@@ -5,14 +5,16 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 import time
 
 from pyspark.sql import functions as F
 
-from starloom.streaming.ingest import ingest_activity_log, read_ingested
-from starloom.streaming.upsert import current_users, upsert_users_by_file
+from starloom.sources.published import current_parts
+from starloom.streaming.ingest import ingest_activity_log, parse_access_files, read_ingested, read_parsed_requests
+from starloom.streaming.upsert import apply_file, current_users, upsert_users_by_file
 from starloom.streaming.windows import plays_per_hour_stream
-from starloom.tables import PLAY_LOG
+from starloom.tables import ACCESS_LINES, PLAY_LOG
 
 DAY = 86_400_000
 BASE = int(dt.datetime(2024, 9, 1, tzinfo=dt.timezone.utc).timestamp() * 1000)
@@ -84,3 +86,33 @@ def test_users_are_published_file_by_file_and_a_repeated_batch_changes_nothing(s
         os.remove(tmp_path / "ck" / "commits" / name)
     run()
     assert state() == [(1, "paid"), (2, "free")]
+
+
+def test_users_equal_a_full_rebuild_and_each_file_adds_only_its_own_users(spark, tmp_path):
+    table, rnd = str(tmp_path / "users"), random.Random(5)
+    log, written = [], []
+    for batch in range(20):
+        rows = [(BASE + rnd.randrange(50), str(rnd.randrange(1, 9)), rnd.randrange(3), n, "NextSong", rnd.choice(["free", "paid"]),
+                 f"N{batch}") for n in range(4)] + [(BASE, "", 0, 9, "NextSong", "free", None), (BASE, "99", 0, 9, "Home", "free", "x")]
+        df = spark.createDataFrame([(*row[:5], None, None, None, row[5], row[6], *[None] * 9) for row in rows], PLAY_LOG)
+        folders = apply_file(spark, df, batch, table)
+        assert apply_file(spark, df, batch, table) == []
+        written += folders
+        assert spark.read.parquet(folders[0]).count() == len({row[1] for row in rows[:4]})
+        log += [(batch, *row) for row in rows if row[1] and row[4] == "NextSong"]
+    expected = {}
+    for batch, ts, user, session, item, _, level, name in sorted(log, key=lambda row: (row[0], row[1], row[3], row[4])):
+        expected[int(user)] = (expected.get(int(user), (name,))[0], level)
+    assert {r.user_id: (r.first_name, r.level) for r in current_users(spark, table).collect()} == expected
+    parts = current_parts(spark, table)
+    assert len(parts) == 2 + 4 and len(written) == 20 + 2
+
+
+def test_streams_without_files_give_no_rows(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    assert plays_per_hour_stream(spark, landing, PLAY_LOG, str(tmp_path / "updates"), str(tmp_path / "ck1")).count() == 0
+    parse_access_files(spark, landing, out, str(tmp_path / "ck2"), ACCESS_LINES)
+    assert read_parsed_requests(spark, out).count() == 0
+    upsert_users_by_file(spark, landing, PLAY_LOG, str(tmp_path / "users"), str(tmp_path / "ck3"))
+    assert current_users(spark, str(tmp_path / "users")).count() == 0
