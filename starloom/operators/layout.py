@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -42,6 +43,21 @@ def write_sorted(df: DataFrame, path: str, key: str | Sequence[str],
     ranged.sortWithinPartitions(*keys).write.mode("overwrite").parquet(path)
 
 
+#: Stored bytes up to which a dimension is sent to every executor. Unpacked rows take a few times as much.
+REPLICATED_BYTES = 16 << 20
+
+
+def replicate(stored: DataFrame, limit: int = REPLICATED_BYTES) -> DataFrame:
+    """A stored dimension, marked for sending whole to every executor if its files are small enough.
+
+    The files' sizes are summed when this is called, whatever Spark estimates, so facts stay where they lie as
+    long as the dimension fits. Beyond ``limit`` the join is left to Spark, which then shuffles both sides.
+    """
+    files = stored.select("_metadata.file_path", "_metadata.file_size").distinct()
+    size = files.agg(F.sum("file_size")).first()[0] or 0
+    return F.broadcast(stored) if size <= limit else stored
+
+
 def rebalance(df: DataFrame, n: int | None = None, cols: Sequence[str] = ()) -> DataFrame:
     """Set the number of write tasks, optionally hash-partitioned on ``cols``."""
     if n is None:

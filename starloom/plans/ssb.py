@@ -17,7 +17,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.layout import write_colocated
+from starloom.operators.layout import REPLICATED_BYTES, replicate, write_colocated
 from starloom.session import new_run_dir
 from starloom.tables import read_table
 
@@ -115,6 +115,21 @@ def colocated_revenue(fact: DataFrame, part: DataFrame) -> DataFrame:
             .orderBy(F.col("order_date").asc_nulls_first()))
 
 
+def two_dim_on_layout(fact: DataFrame, part: DataFrame, supplier: DataFrame, nation: DataFrame, region: DataFrame,
+                      category: str = "ECONOMY", supplier_region: str = "AMERICA",
+                      replicated_bytes: int = REPLICATED_BYTES) -> DataFrame:
+    """:func:`ssb_two_dim` over the stored layout: the part is joined bucket by bucket, and suppliers come to the
+    facts as long as they are small enough to replicate."""
+    small = replicate(supplier, replicated_bytes)
+    parts = part.where(F.col("p_type") == category).select("p_partkey", F.col("p_brand").alias("brand"))
+    sums = (fact.join(parts, F.col("part_key") == F.col("p_partkey"))
+            .join(small, F.col("supp_key") == F.col("s_suppkey"))
+            .groupBy("s_nationkey", F.year("order_date").alias("year"), "brand").agg(F.sum("revenue").alias("revenue")))
+    nations = _geography(nation, region).where(F.col("r_name") == supplier_region)
+    return (sums.join(nations, F.col("s_nationkey") == F.col("n_nationkey")).groupBy("year", "brand")
+            .agg(F.sum("revenue").alias("revenue")))
+
+
 def write_layout(tables: dict[str, DataFrame], location: str, buckets: int | None = None,
                  database: str | None = None) -> dict[str, str]:
     """Store the benchmark tables under ``location`` and register them in the catalog.
@@ -155,6 +170,11 @@ def ssb_two_dim_job(spark: SparkSession, root: str) -> DataFrame:
     return ssb_two_dim(*_t(spark, root, "lineitem", "orders", "part", "supplier", "nation", "region"))
 
 
+def ssb_two_dim_on_layout_job(spark: SparkSession, root: str) -> DataFrame:
+    names = _layout(spark, root)
+    return two_dim_on_layout(*[spark.table(names[t]) for t in ("lineorder", "part", "supplier", "nation", "region")])
+
+
 def ssb_drill_job(spark: SparkSession, root: str) -> DataFrame:
     return ssb_drill(*_t(spark, root, "lineitem", "orders", "customer", "supplier", "nation", "region"))
 
@@ -196,6 +216,8 @@ WHERE p.p_type = 'ECONOMY' AND r.r_name = 'AMERICA'
 GROUP BY 1, 2
 """
 
+SSB_TWO_DIM_ON_LAYOUT_SQL = SSB_TWO_DIM_SQL
+
 SSB_DRILL_SQL = """
 SELECT cr.r_name AS customer_city, sr.r_name AS supplier_city, year(o.o_orderdate) AS year,
        sum(l.l_extendedprice * (1 - l.l_discount)) AS revenue

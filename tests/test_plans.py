@@ -59,3 +59,18 @@ def test_colocated_join_moves_neither_side(spark, sf_small, tmp_path):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_small_dimensions_are_sent_to_the_facts(spark, sf_small, tmp_path):
+    names = ["lineitem", "orders", "part", "supplier", "nation", "region"]
+    layout = ssb.write_layout({n: read_table(spark, sf_small, n) for n in names}, str(tmp_path / "ssb"), buckets=4)
+    tables = [spark.table(layout[t]) for t in ("lineorder", "part", "supplier", "nation", "region")]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        small, large = (ssb.two_dim_on_layout(*tables, replicated_bytes=limit) for limit in (1 << 20, 10))
+        plans = [_plan(df) for df in (small, large)]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert [plan.count("BroadcastHashJoin") for plan in plans] == [1, 0]
+    rounded = [sorted((r.year, r.brand, round(r.revenue, 2)) for r in df.collect()) for df in (small, large)]
+    assert rounded[0] == rounded[1] and rounded[0]
