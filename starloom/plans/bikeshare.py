@@ -19,12 +19,13 @@ from __future__ import annotations
 import logging
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom.operators.aggregates import group_facts
 from starloom.operators.quality import require_rows
+from starloom.operators.windows import SEGMENT, in_segments
 from starloom.session import work_root
 from starloom.sources.published import (PART, named_table, part_of, publish, read_parts, read_published, refresh,
                                         replace_table, stage)
@@ -243,6 +244,32 @@ def trip_duration_by_bike(trips: DataFrame) -> DataFrame:
     return group_facts(trips, "bikeid", "tripduration")
 
 
+def station_dock_pressure(trips: DataFrame, stations: DataFrame) -> DataFrame:
+    """Lowest and highest balance of bikes brought to and taken from each station, and whether its docks can't
+    hold that range, so that vans must move bikes.
+
+    Each distinct trip counts once, and what happens at one instant counts together. Events of busy stations are
+    cut into segments; each gives its sum and extremes, and the balance before it shifts them.
+    """
+    ends = trips.distinct().select(F.explode(F.array(
+        F.struct(F.col("from_station_id").alias("station_id"), F.col("start_time").alias("at"), F.lit(-1).alias("bikes")),
+        F.struct(F.col("to_station_id").alias("station_id"), F.col("end_time").alias("at"), F.lit(1).alias("bikes")))).alias("e"))
+    changes = ends.groupBy("e.station_id", "e.at").agg(F.sum("e.bikes").alias("bikes"))
+    rows, _ = in_segments(changes, "station_id", "at")
+    balance = F.sum("bikes").over(Window.partitionBy("station_id", SEGMENT).orderBy("at"))
+    parts = (rows.withColumn("_balance", balance).groupBy("station_id", SEGMENT)
+             .agg(F.sum("bikes").alias("_total"), F.min("_balance").alias("_low"), F.max("_balance").alias("_high")))
+    before = F.coalesce(F.sum("_total").over(Window.partitionBy("station_id").orderBy(SEGMENT).rowsBetween(
+        Window.unboundedPreceding, -1)), F.lit(0))
+    reached = (parts.withColumn("_before", before).groupBy("station_id")
+               .agg(F.min(F.col("_before") + F.col("_low")).alias("_low"), F.max(F.col("_before") + F.col("_high")).alias("_high")))
+    zero = F.lit(0).cast("bigint")
+    low, high = F.least(F.coalesce("_low", zero), zero), F.greatest(F.coalesce("_high", zero), zero)
+    return (stations.select(F.col("id").alias("station_id"), "name", "dpcapacity").join(reached, "station_id", "left")
+            .select("station_id", "name", "dpcapacity", low.alias("lowest_balance"), high.alias("highest_balance"),
+                    (high - low > F.col("dpcapacity")).alias("needs_van")))
+
+
 def trip_station_integrity(trips: DataFrame, stations: DataFrame) -> DataFrame:
     """Station ids used by trips (as departure or arrival) that have no station row.
 
@@ -311,6 +338,10 @@ def trip_duration_by_bike_job(spark: SparkSession, root: str) -> DataFrame:
     return replace_table(trip_duration_by_bike(_trips(spark, root)), named_table(spark, "bike_trip_facts"))
 
 
+def station_dock_pressure_job(spark: SparkSession, root: str) -> DataFrame:
+    return station_dock_pressure(_trips(spark, root), read_table(spark, root, "stations"))
+
+
 def trip_station_integrity_job(spark: SparkSession, root: str) -> DataFrame:
     return trip_station_integrity(read_table(spark, root, "trips"), read_table(spark, root, "stations"))
 
@@ -370,3 +401,16 @@ SELECT role, station_id, count(*) AS trips FROM roles
 WHERE station_id IS NOT NULL AND station_id NOT IN (SELECT id FROM stations WHERE id IS NOT NULL)
 GROUP BY role, station_id
 """
+
+STATION_DOCK_PRESSURE_SQL = """
+WITH once AS (SELECT DISTINCT * FROM trips),
+     ends AS (SELECT from_station_id AS id, start_time AS moment, -1 AS bikes FROM once
+              UNION ALL SELECT to_station_id, end_time, 1 FROM once),
+     changes AS (SELECT id, moment, sum(bikes) AS bikes FROM ends GROUP BY ALL),
+     balances AS (SELECT id, sum(bikes) OVER (PARTITION BY id ORDER BY moment) AS balance FROM changes),
+     reached AS (SELECT id, min(balance) AS low, max(balance) AS high FROM balances GROUP BY id)
+SELECT s.id AS station_id, name, dpcapacity, least(coalesce(low, 0), 0)::BIGINT AS lowest_balance,
+       greatest(coalesce(high, 0), 0)::BIGINT AS highest_balance,
+       greatest(coalesce(high, 0), 0) - least(coalesce(low, 0), 0) > dpcapacity AS needs_van
+FROM stations s LEFT JOIN reached r ON s.id = r.id
+"""

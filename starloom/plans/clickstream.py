@@ -90,6 +90,25 @@ def avg_plays_between_visits(log: DataFrame, marker_page: str = HOME,
     return runs.agg(F.avg("plays").alias("avg_plays"))
 
 
+def listener_retention(log: DataFrame) -> DataFrame:
+    """For the listeners who started in one week, how many play something in that and each later week of the log.
+
+    Weeks start on Monday (UTC). Weeks in which nobody of a cohort listened have a row with 0.
+    """
+    week = F.to_date(F.date_trunc("week", from_epoch_millis("ts")))
+    weeks = known_users(log.where(F.col("page") == NEXT_SONG)).select("userId", week.alias("week")).distinct()
+    first = weeks.groupBy("userId").agg(F.min("week").alias("cohort_week"))
+    heard = (weeks.join(first, "userId").groupBy("cohort_week", "week").agg(F.count(F.lit(1)).alias("listeners")))
+    sizes = first.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_size"))
+    # From here on there is a row or less for each pair of weeks.
+    last = weeks.agg(F.max("week").alias("_last"))
+    later = F.expr("explode(sequence(cohort_week, _last, INTERVAL 7 DAYS)) AS week")
+    return (sizes.crossJoin(last).select("cohort_week", "cohort_size", later).join(heard, ["cohort_week", "week"], "left")
+            .select("cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_later"), "cohort_size",
+                    F.coalesce("listeners", F.lit(0)).cast("bigint").alias("listeners"))
+            .withColumn("retention", F.col("listeners") / F.col("cohort_size")))
+
+
 def approx_daily_listeners(log: DataFrame, rsd: float = 0.01, exact_below: int = 100) -> DataFrame:
     """Distinct listening users per UTC day from a HyperLogLog++ sketch, plus
     exact play counts.
@@ -157,6 +176,10 @@ def avg_plays_between_home_visits_job(spark: SparkSession, root: str) -> DataFra
     return avg_plays_between_visits(_log(spark, root))
 
 
+def listener_retention_job(spark: SparkSession, root: str) -> DataFrame:
+    return listener_retention(_log(spark, root))
+
+
 def approx_daily_listeners_job(spark: SparkSession, root: str) -> DataFrame:
     return approx_daily_listeners(_log(spark, root))
 
@@ -210,3 +233,17 @@ WITH p AS (SELECT userId, page,
 SELECT avg(n) AS avg_plays FROM (SELECT userId, period, count(*) AS n FROM p
                                  WHERE page = 'NextSong' GROUP BY userId, period)
 """
+
+LISTENER_RETENTION_SQL = """
+WITH weeks AS (SELECT DISTINCT userId, date_trunc('week', make_timestamp(ts * 1000))::DATE AS week
+               FROM play_log WHERE page = 'NextSong' AND userId <> ''),
+     firsts AS (SELECT userId, min(week) AS cohort_week FROM weeks GROUP BY userId),
+     sizes AS (SELECT cohort_week, count(*) AS cohort_size FROM firsts GROUP BY cohort_week),
+     grid AS (SELECT cohort_week, cohort_size, unnest(range(0, ((SELECT max(week) FROM weeks) - cohort_week) // 7 + 1)) AS later
+              FROM sizes),
+     heard AS (SELECT cohort_week, (week - cohort_week) // 7 AS later, count(*) AS listeners
+               FROM weeks JOIN firsts USING (userId) GROUP BY ALL)
+SELECT cohort_week, later::INT AS weeks_later, cohort_size, coalesce(listeners, 0) AS listeners,
+       coalesce(listeners, 0) / cohort_size AS retention
+FROM grid LEFT JOIN heard USING (cohort_week, later)
+"""

@@ -10,12 +10,13 @@ input row is lost.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.text import groups_from_rewrite, regex_rewrite
 from starloom.functions.time import parse_log_time
 from starloom.operators.aggregates import top_k
+from starloom.operators.windows import SEGMENT, in_segments
 from starloom.tables import read_table
 
 # host identd user [dd/Mon/yyyy:HH:MM:SS +hhmm] "METHOD endpoint[ PROTOCOL]" status size
@@ -97,6 +98,36 @@ def largest_responses(lines: DataFrame, k: int = 10) -> DataFrame:
     return top_k(rows, order, k).select("rank", "endpoint", "content_size", "date_time", "host")
 
 
+VISIT_GAP_MINUTES = 30
+
+
+def web_visits(lines: DataFrame, gap_minutes: int = VISIT_GAP_MINUTES) -> DataFrame:
+    """Visits: longest runs of one host's requests with no more than ``gap_minutes`` between neighbours.
+
+    The requests of busy hosts are cut into segments, which give partial visits. Partial visits that lie close
+    enough are one; of these a host has few, however many requests it sends.
+    """
+    gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
+    rows, frequent = in_segments(parsed_requests(lines).select("host", "date_time", "response_code", "content_size"),
+                                 "host", "date_time")
+
+    def numbered(df: DataFrame, by: list[str], start: str, end: str) -> DataFrame:
+        series = Window.partitionBy(*by).orderBy(start)
+        before = F.lag(end).over(series)
+        opens = df.withColumn("_opens", F.when(before.isNull() | (F.col(start) > before + gap), 1).otherwise(0))
+        return opens.withColumn("_visit", F.sum("_opens").over(series))
+
+    visits = (numbered(rows, ["host", SEGMENT], "date_time", "date_time").groupBy("host", SEGMENT, "_visit")
+              .agg(F.min("date_time").alias("visit_start"), F.max("date_time").alias("visit_end"),
+                   F.count(F.lit(1)).alias("requests"), F.count(F.when(F.col("response_code") >= 500, 1)).alias("errors"),
+                   F.sum("content_size").alias("total_size")))
+    if frequent is not None:
+        visits = (numbered(visits.drop("_visit"), ["host"], "visit_start", "visit_end").groupBy("host", "_visit")
+                  .agg(F.min("visit_start").alias("visit_start"), F.max("visit_end").alias("visit_end"),
+                       *[F.sum(c).alias(c) for c in ("requests", "errors", "total_size")]))
+    return visits.select("host", "visit_start", "visit_end", "requests", "errors", "total_size")
+
+
 # ---------------------------------------------------------------- jobs over a table folder
 
 def access_log_table_job(spark: SparkSession, root: str) -> DataFrame:
@@ -115,6 +146,10 @@ def largest_responses_job(spark: SparkSession, root: str) -> DataFrame:
     return largest_responses(read_table(spark, root, "access_lines"))
 
 
+def web_visits_job(spark: SparkSession, root: str) -> DataFrame:
+    return web_visits(read_table(spark, root, "access_lines"))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB dialect)
 
 _RE = ACCESS_LINE.replace("'", "''")
@@ -156,3 +191,12 @@ SELECT CAST(row_number() OVER (ORDER BY content_size DESC, endpoint, date_time,
        endpoint, content_size, date_time, host
 FROM {_PARSED} ORDER BY rank LIMIT 10
 """
+
+WEB_VISITS_SQL = f"""
+WITH opened AS (SELECT *, coalesce(date_time > lag(date_time) OVER w + INTERVAL 30 MINUTE, true) AS opens
+                FROM {_PARSED} WINDOW w AS (PARTITION BY host ORDER BY date_time)),
+     numbered AS (SELECT *, sum(opens::INT) OVER (PARTITION BY host ORDER BY date_time) AS visit FROM opened)
+SELECT host, min(date_time) AS visit_start, max(date_time) AS visit_end, count(*) AS requests,
+       count(*) FILTER (response_code >= 500) AS errors, sum(content_size) AS total_size
+FROM numbered GROUP BY host, visit
+"""

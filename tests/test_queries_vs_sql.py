@@ -47,6 +47,17 @@ def test_matches_sql_on_odd_rows(spark, odd_dir, mod, name, sql):
     assert_matches_sql(df, odd_dir, sql, ordered=name in ORDERED)
 
 
+@pytest.mark.parametrize("mod,name", [(weblogs, "web_visits"), (bikeshare, "station_dock_pressure"), (clickstream, "user_phases"),
+                                      (clickstream, "avg_plays_between_home_visits"), (music_star, "user_level_history")])
+def test_busy_keys_in_segments_match_sql(spark, sf_small, mod, name):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "60")  # so that the busiest key takes several partitions
+    try:
+        assert_matches_sql(getattr(mod, f"{name}_job")(spark, sf_small), sf_small, getattr(mod, f"{name.upper()}_SQL"))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 @pytest.mark.parametrize("root_fixture", ["sf_small", "odd_dir"])
 def test_songplays_without_ids(spark, request, root_fixture):
     """Songplay ids are open; every other column must match, and ids are unique."""
