@@ -23,30 +23,6 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
-def value_range(df: DataFrame, col: str) -> DataFrame:
-    return df.agg(F.min(col).alias("min"), F.max(col).alias("max"))
-
-
-def count_by(df: DataFrame, keys: Sequence[str], col: str | None = None,
-             name: str = "count") -> DataFrame:
-    """Rows per group; ``COUNT(col)`` skips NULLs, ``COUNT(*)`` does not."""
-    measure = F.count(F.lit(1)) if col is None else F.count(col)
-    return df.groupBy(*keys).agg(measure.alias(name))
-
-
-def sum_by(df: DataFrame, keys: Sequence[str], measure: str | Column, name: str = "total") -> DataFrame:
-    return df.groupBy(*keys).agg(F.sum(measure).alias(name))
-
-
-def avg_by(df: DataFrame, keys: Sequence[str], measure: str | Column, name: str = "average") -> DataFrame:
-    return df.groupBy(*keys).agg(F.avg(measure).alias(name))
-
-
-def count_distinct_by(df: DataFrame, keys: Sequence[str], col: str, name: str = "distinct") -> DataFrame:
-    """Exact distinct count, global (no keys) or grouped."""
-    return df.groupBy(*keys).agg(F.count_distinct(col).alias(name))
-
-
 def aggregate_twice(df: DataFrame, keys: Sequence[str], inner: Column, outer) -> DataFrame:
     """Aggregate of an aggregate, e.g. the mean of per-group counts.
 
@@ -56,10 +32,6 @@ def aggregate_twice(df: DataFrame, keys: Sequence[str], inner: Column, outer) ->
     return grouped.agg(outer(F.col("_inner")))
 
 
-def having(df: DataFrame, keys: Sequence[str], aggs: Sequence[Column], cond: Column) -> DataFrame:
-    return df.groupBy(*keys).agg(*aggs).where(cond)
-
-
 def profile_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Count, mean, sample standard deviation, min and max of each column, typed, in one scan."""
     aggs = []
@@ -162,33 +134,12 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str | None =
     return top.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def sort_rows(df: DataFrame, keys: Sequence[Column]) -> DataFrame:
-    return df.orderBy(*keys)
-
-
 def sort_numeric(df: DataFrame, col: str, ascending: bool = True) -> DataFrame:
     """Order a text column by its numeric value; text that is no number sorts last."""
     num = F.col(col).try_cast("double")
     return df.orderBy(num.asc_nulls_last() if ascending else num.desc_nulls_last())
 
 
-def first_rows(df: DataFrame, n: int, order_by: Sequence[Column] | None = None) -> DataFrame:
-    return (df.orderBy(*order_by) if order_by else df).limit(n)
-
-
-def union_all(frames: Sequence[DataFrame]) -> DataFrame:
-    """Concatenate batches by column name, keeping duplicates."""
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out
-
-
-def except_distinct(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Distinct rows of ``left`` absent from ``right``; NULLs compare equal."""
-    return left.subtract(right)
-
-
 def sql_over_views(spark: SparkSession, query: str, **frames: DataFrame) -> DataFrame:
     """Register ``frames`` as temporary views and run ``query`` over them."""
     for name, df in frames.items():

@@ -13,42 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def join_inner(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    return left.join(right, on, "inner")
-
-
-def join_natural_key(left: DataFrame, right: DataFrame, pairs: Mapping[str, str],
-                     how: str = "inner") -> DataFrame:
-    """Join on several descriptive columns ``{left_col: right_col}``; NULL never matches."""
-    cond = None
-    for lc, rc in pairs.items():
-        c = left[lc] == right[rc]
-        cond = c if cond is None else cond & c
-    return left.join(right, cond, how)
-
-
-def join_chain(base: DataFrame, hops: Sequence[tuple[DataFrame, str | Sequence[str] | Column, str]]
-               ) -> DataFrame:
-    """Follow foreign keys: each hop is ``(table, on, how)``."""
-    out = base
-    for table, on, how in hops:
-        out = out.join(table, on, how)
-    return out
-
-
-def join_star(fact: DataFrame, dims: Sequence[tuple[DataFrame, str | Sequence[str]]]) -> DataFrame:
-    """Label a fact with several dimensions by inner joins."""
-    return join_chain(fact, [(d, on, "inner") for d, on in dims])
-
-
-def join_role(df: DataFrame, dim: DataFrame, key: str, dim_key: str, role: str,
-              cols: Sequence[str], how: str = "left") -> DataFrame:
-    """Join one dimension in a named role; its columns are prefixed ``<role>_``."""
-    d = dim.select(F.col(dim_key).alias(f"_{role}_key"),
-                   *[F.col(c).alias(f"{role}_{c}") for c in cols])
-    return df.join(d, df[key] == d[f"_{role}_key"], how).drop(f"_{role}_key")
-
-
 def lookup_first(df: DataFrame, lookup: DataFrame, on: Mapping[str, str],
                  take: Sequence[str], order_by: str | Column) -> DataFrame:
     """At most one match per row, NULLs on a miss.
@@ -67,11 +31,6 @@ def lookup_first(df: DataFrame, lookup: DataFrame, on: Mapping[str, str],
     return df.join(best, cond, "left").drop(*[best[k] for k in keys])
 
 
-def join_anti(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    """Rows of ``left`` with no partner in ``right``."""
-    return left.join(right, on, "left_anti")
-
-
 def rows_at_max(df: DataFrame, measure: str) -> DataFrame:
     """Rows whose ``measure`` equals its maximum, ties kept.
 
@@ -81,15 +40,6 @@ def rows_at_max(df: DataFrame, measure: str) -> DataFrame:
     return df.join(F.broadcast(top), F.col(measure) == F.col("_max"), "inner").drop("_max")
 
 
-def join_aggregates(df: DataFrame, aggs: Sequence[DataFrame], on: str | Sequence[str],
-                    how: str = "inner") -> DataFrame:
-    """Join a table to grouped summaries of itself."""
-    out = df
-    for a in aggs:
-        out = out.join(a, on, how)
-    return out
-
-
 def broadcast_lookup(df: DataFrame, col: str, mapping: Mapping, out: str,
                      strict: bool = True) -> DataFrame:
     """Translate ``col`` through a small dictionary; a missing key raises when ``strict``.

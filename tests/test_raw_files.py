@@ -15,7 +15,7 @@ from conftest import assert_same_rows
 from starloom.plans import music_star
 from starloom.sources.files import load_unloaded, stage_json_records, unload_delimited
 from starloom.sources.published import read_published, replace_table
-from starloom.tables import PLAY_LOG, SONG_CATALOG, read_table
+from starloom.tables import SONG_CATALOG, read_table
 
 TEXTS = ["", None, " outer ", "a;b", 'say "x"', "line\nbreak\r\n", "\\", "\\n", "\\\\;\\", "\\N", "\\x3b", "é漢\U0001F600", ";", "\u2028", "\t"]
 

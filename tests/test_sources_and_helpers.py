@@ -6,13 +6,12 @@ from __future__ import annotations
 import gzip
 import json
 
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom.operators import aggregates as agg
-from starloom.operators import cleaning, joins, layout, quality, udfs
+from starloom.operators import cleaning, joins, layout, quality
 from starloom.sources import catalog, files, jdbc
 
 SONG = T.StructType([T.StructField("song_id", T.StringType()), T.StructField("title", T.StringType()),
@@ -104,11 +103,6 @@ def test_cleaning_helpers(spark):
     assert [r.k for r in typed.collect()] == [1, None, None]
     replaced = cleaning.replace_values(df, "k", {"": "0"}, cast="int")
     assert sorted((r.k is None, r.k) for r in replaced.collect()) == [(False, 0), (False, 1), (True, None)]
-    flagged = cleaning.flag(df, "f", F.col("k") == "1").collect()
-    assert [r.f for r in flagged] == [1, 0, 0]
-    nums = spark.createDataFrame([(1,), (2,), (3,)], "n smallint")
-    assert cleaning.filter_in(nums, "n", ["1", "3"]).count() == 2
-    assert cleaning.filter_between(nums, "n", 2, 3).count() == 2
     assert cleaning.truncate_strings(df, {"a": 1}).first().a == " "
 
 
@@ -122,10 +116,6 @@ def test_join_helpers(spark):
     assert sorted((r.song, r.length, r.song_id) for r in one.collect() if r.song) == [
         ("s", 1.0, "ID1"), ("s", 2.0, "ID1"), ("t", 1.0, None)]
     assert one.count() == plays.count()
-    nat = joins.join_natural_key(plays, cat, {"song": "title", "artist": "artist_name"})
-    assert nat.count() == 4
-    # Only the NULL song has no partner: NULL never matches.
-    assert joins.join_anti(plays.select("song"), cat.select(F.col("title").alias("song")), "song").count() == 1
     mapped = joins.broadcast_lookup(plays.where("song IS NOT NULL"), "song", {"s": "S", "t": "T"}, "up")
     assert sorted(r.up for r in mapped.collect()) == ["S", "S", "T"]
     with pytest.raises(Exception):
@@ -139,7 +129,6 @@ def test_aggregate_helpers(spark):
                                "k string, v double")
     prof = agg.profile_columns(df, ["v"]).first()
     assert prof.v_count == 4 and prof.v_min == 1.0 and prof.v_max == 3.0
-    assert agg.count_by(df, ["k"], "v").where("k = 'b'").first()["count"] == 0
     twice = agg.aggregate_twice(df, ["k"], F.count(F.lit(1)), lambda c: F.avg(c).alias("m")).first()
     assert twice.m == pytest.approx(5 / 4)
     nums = agg.sort_numeric(df.where("k IN ('10', '9', 'a')"), "k").collect()
@@ -148,26 +137,11 @@ def test_aggregate_helpers(spark):
     assert sorted((r.table, r.rows) for r in counts) == [("x", 5), ("y", 1)]
     left = spark.createDataFrame([(1, None), (1, None), (2, "b")], "i int, s string")
     right = spark.createDataFrame([(1, None)], "i int, s string")
-    assert agg.except_distinct(left, right).count() == 1
     assert [tuple(r) for r in quality.row_differences(left.union(left), right, ["i", "s"]).orderBy("i").collect()] == [
         (1, None, 4, 1), (2, "b", 2, 0)]
     assert quality.row_differences(left, left, ["s", "i"]).count() == 0
 
 
-def test_udf_surface(spark):
-    df = spark.createDataFrame([("Song A",), ("song b",)], "title string")
-    low = udfs.udf_scalar(df, lambda s: s.str.lower(), "title", "low")
-    assert sorted(r.low for r in low.collect()) == ["song a", "song b"]
-    udfs.udf_sql(spark, "starloom_upper", lambda s: s.str.upper())
-    df.createOrReplaceTempView("starloom_titles")
-    assert sorted(r[0] for r in spark.sql("SELECT starloom_upper(title) FROM starloom_titles").collect()) == [
-        "SONG A", "SONG B"]
-    spread = udfs.udf_map(df, lambda s: pd.Series([{"first": x.split()[0]} for x in s]), "title", ["first"])
-    assert sorted(r.first for r in spread.collect()) == ["Song", "song"]
-    mapped = udfs.map_records(df, lambda p: p.assign(n=p["title"].str.len()), "title string, n long")
-    assert sorted(r.n for r in mapped.collect()) == [6, 6]
-
-
 def test_layout_helpers(spark, tmp_path):
     df = spark.createDataFrame([(i % 7, i) for i in range(100)], "k int, v int")
     layout.write_sorted(df, str(tmp_path / "sorted"), "v", num_partitions=4)

@@ -10,7 +10,8 @@ import time
 
 from pyspark.sql import functions as F
 
-from starloom.sources.published import current_parts
+from starloom.sources.published import current_parts, read_published
+from starloom.streaming.deduplicate import store_events_once
 from starloom.streaming.ingest import ingest_activity_log, parse_access_files, read_ingested, read_parsed_requests
 from starloom.streaming.upsert import apply_file, current_users, upsert_users_by_file
 from starloom.streaming.windows import plays_per_hour_stream
@@ -116,3 +117,20 @@ def test_streams_without_files_give_no_rows(spark, tmp_path):
     assert read_parsed_requests(spark, out).count() == 0
     upsert_users_by_file(spark, landing, PLAY_LOG, str(tmp_path / "users"), str(tmp_path / "ck3"))
     assert current_users(spark, str(tmp_path / "users")).count() == 0
+
+
+def test_late_copies_are_stored_once_under_their_first_file(spark, tmp_path):
+    landing, events, now = str(tmp_path / "landing"), str(tmp_path / "events"), time.time() - 1000
+    run = lambda: store_events_once(spark, landing, PLAY_LOG, events, str(tmp_path / "ck"), files_per_batch=1)
+    _land(spark, landing, "f1", [BASE, BASE, BASE + 1], now)
+    _land(spark, landing, "f2", [BASE + DAY, BASE + 1], now + 1)
+    run()
+    _land(spark, landing, "f3", [BASE, BASE + 9 * DAY, None], now + 2)
+    _land(spark, landing, "f4", [None, BASE + DAY], now + 3)
+    run()
+    # As if the last run had stopped after publishing its file and before committing it.
+    for name in ("3", ".3.crc"):
+        os.remove(tmp_path / "ck" / "commits" / name)
+    run()
+    stored = sorted((r.source_file, r.ts or 0) for r in read_published(spark, events, PLAY_LOG).collect())
+    assert stored == [("f1", BASE), ("f1", BASE + 1), ("f2", BASE + DAY), ("f3", 0), ("f3", BASE + 9 * DAY)]
