@@ -73,6 +73,14 @@ def customer_city(customer: DataFrame, nation: DataFrame) -> DataFrame:
             .select("c_custkey", F.col("n_nationkey").alias("city_id"), F.col("n_name").alias("city")))
 
 
+def payments_by_city(lineitem: DataFrame, orders: DataFrame, customer: DataFrame, nation: DataFrame) -> DataFrame:
+    """Payments with the customer's city, which is looked up once per order and not once per line."""
+    placed = (orders.select("o_orderkey", "o_custkey", "o_orderdate")
+              .join(customer_city(customer, nation), F.col("o_custkey") == F.col("c_custkey"), "inner"))
+    return (lineitem.select("l_orderkey", "l_partkey", whole_cents("l_extendedprice").alias("amount"))
+            .join(placed.select("o_orderkey", "o_orderdate", "city"), F.col("l_orderkey") == F.col("o_orderkey"), "inner"))
+
+
 # ---------------------------------------------------------------- cubes
 
 def revenue_cube(lineitem: DataFrame, orders: DataFrame, supplier: DataFrame, nation: DataFrame,
@@ -124,10 +132,9 @@ def revenue_subtotals_by_union(lineitem, orders, supplier, nation, region) -> Da
 def rental_cells(lineitem: DataFrame, orders: DataFrame, part: DataFrame, customer: DataFrame,
                  nation: DataFrame) -> DataFrame:
     """Payments labelled with day of month, film rating and customer city."""
-    return (payments(lineitem, orders)
+    return (payments_by_city(lineitem, orders, customer, nation)
             .join(part.select("p_partkey", F.col("p_type").alias("rating")),
                   F.col("l_partkey") == F.col("p_partkey"), "inner")
-            .join(customer_city(customer, nation), F.col("o_custkey") == F.col("c_custkey"), "inner")
             .select(F.dayofmonth("o_orderdate").alias("day"), "rating", "city", "amount"))
 
 
@@ -309,10 +316,9 @@ def revenue_by_month(lineitem: DataFrame, orders: DataFrame) -> DataFrame:
 
 def revenue_by_product_place_month(lineitem, orders, part, customer, nation, k: int = 10) -> DataFrame:
     """Revenue by title, customer city and month; the first ``k`` by month, then revenue."""
-    rev = (payments(lineitem, orders).where(F.col("o_orderdate").isNotNull())
+    rev = (payments_by_city(lineitem, orders.where(F.col("o_orderdate").isNotNull()), customer, nation)
            .join(part.select("p_partkey", F.col("p_name").alias("title")),
                  F.col("l_partkey") == F.col("p_partkey"), "inner")
-           .join(customer_city(customer, nation), F.col("o_custkey") == F.col("c_custkey"), "inner")
            .groupBy("title", "city", F.month("o_orderdate").alias("month"))
            .agg(as_revenue(F.sum("amount")).alias("revenue")))
     order = [F.col("month").asc(), F.col("revenue").desc(), F.col("title").asc(), F.col("city").asc()]

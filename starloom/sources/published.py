@@ -106,8 +106,9 @@ def read_published(spark: SparkSession, table: str, schema: T.StructType) -> Dat
 
 def replace_table(rows: DataFrame, table: str) -> DataFrame:
     """Replace the whole table by ``rows`` and read it back."""
-    publish(rows.sparkSession, table, stage(rows, table), only=True)
-    return read_published(rows.sparkSession, table, rows.schema)
+    parts = stage(rows, table)
+    publish(rows.sparkSession, table, parts, only=True)
+    return read_parts(rows.sparkSession, table, parts, rows.schema).drop(PART)
 
 
 def refresh(spark: SparkSession, source: str, schema: T.StructType, derived: str,
