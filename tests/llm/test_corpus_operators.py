@@ -232,12 +232,58 @@ def test_shards_are_balanced_and_keep_equal_texts_together(spark):
 
 
 def test_license_notices(spark):
-    docs = spark.createDataFrame([(1, "Some words\nLicensed under the apache license - version 2.0\nmore"),
-                                  (2, "Released under the MIT License."), (3, "Nothing to see"), (4, None), (5, "")],
-                                 "doc_id long, text string")
-    found = {(row["doc_id"], row["line"]): row["license"] for row in licenses.license_notices(docs).collect()}
-    # Line 0 is the whole of a text that is hardly longer than its notice.
-    assert found == {(1, 0): "Apache-2.0", (1, 2): "Apache-2.0", (2, 1): "MIT"}
+    header = next(text for name, text in licenses.NOTICES if name == "GPL-3.0-or-later").split()
+    wrapped = "\n".join(" * " + " ".join(header[k:k + 9]) for k in range(0, len(header), 9))
+    code = "\n".join(f"value_{k} = load({k})" for k in range(1500))
+    permission = max((text for name, text in licenses.NOTICES if name == "MIT"), key=len)
+    docs = spark.createDataFrame([
+        (1, "Some words\nLicensed under the apache license - version 2.0\nmore"), (2, "Released under the MIT License."),
+        (3, "Nothing to see"), (4, None), (5, ""), (6, f"/*\n{wrapped}\n */\n{code}"), (7, f"{code}\n{wrapped}"),
+        (8, f"Copyright A. Writer\n\n{permission}"), (9, "A long line that says it is released under the MIT License, and more"),
+        (10, "Released under the MIT License. Licensed under CC BY-SA 4.0."), (2, "Released under the MIT License.")],
+        "doc_id long, text string")
+    rows = licenses.license_notices(docs).collect()
+    assert sorted((row["doc_id"], row["word"], row["license"]) for row in rows) == [
+        (1, 3, "Apache-2.0"), (2, 1, "MIT"), (6, 1, "GPL-3.0-or-later"), (7, 1500 * 4 + 1, "GPL-3.0-or-later"),
+        (8, 4, "MIT"), (9, 8, "MIT"), (10, 1, "MIT"), (10, 6, "CC-BY-SA-4.0")]
+    assert {row["notice"] for row in rows if row["doc_id"] == 9} == {"released under the mit license"}
+    assert licenses.license_notices(docs.limit(0)).count() == 0
+
+
+def closest_windows(text: str, notices: list[tuple[str, str]], min_dice: float) -> set[tuple[int, str, float]]:
+    """Every window of every notice's length compared, then the closest ones that do not overlap."""
+    words, found = text.split(), []
+    for k, (name, notice) in enumerate(notices):
+        known = notice.split()
+        pairs = set(zip(known, known[1:]))
+        for start in range(len(words)):
+            window = words[start:start + len(known)]
+            own = set(zip(window, window[1:]))
+            shared = len(own & pairs)
+            if tuple(window[:2]) in pairs and (dice := 2 * shared / (len(own) + len(pairs))) >= min_dice:
+                found.append((-shared, -dice, start, k, len(known), name))
+    kept = []
+    for one in sorted(found):
+        if all(one[2] >= other[2] + other[4] or other[2] >= one[2] + one[4] for other in kept):
+            kept.append(one)
+    return {(start + 1, name, round(-dice, 9)) for _, dice, start, _, _, name in kept}
+
+
+def test_license_windows_equal_brute_force(spark):
+    chance = random.Random(5)
+    notices = [(f"L{k}", " ".join(chance.choices(WORDS, k=n))) for k, n in enumerate((2, 4, 9, 20, 45))]
+    texts = []
+    for _ in range(60):
+        words = chance.choices(WORDS, k=chance.randrange(30))
+        for _ in range(chance.randrange(4)):
+            copy = [w if chance.random() > 0.06 else chance.choice(WORDS) for w in chance.choice(notices)[1].split()]
+            words += copy + chance.choices(WORDS, k=chance.randrange(6))
+        texts.append(" ".join(words))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r["doc_id"], r["word"], r["license"], round(r["dice"], 9))
+             for r in licenses.license_notices(docs, notices).collect()}
+    expected = {(k, *one) for k, text in enumerate(texts) for one in closest_windows(text, notices, licenses.MIN_DICE)}
+    assert len(expected) > 60 and found == expected
 
 
 def test_url_rules_and_templates(spark):
