@@ -8,10 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_matches_sql
-from starloom.plans import (bikeshare, clickstream, music_star, playlists, rental, retail, reviews, ssb, text,
-                            weblogs)
+from starloom.plans import (bikeshare, clickstream, erasure, music_star, playlists, rental, retail, reviews, ssb,
+                            text, weblogs)
 
-MODULES = [bikeshare, clickstream, music_star, playlists, rental, retail, reviews, ssb, text, weblogs]
+MODULES = [bikeshare, clickstream, erasure, music_star, playlists, rental, retail, reviews, ssb, text, weblogs]
 
 ORDERED = {"revenue_by_month", "ssb_drill", "ssb_colocated", "ssb_colocated_plain"}
 
