@@ -162,21 +162,24 @@ def quality_report(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with a struct ``quality`` of the base counts, both verdicts and the rule that rejected.
 
     ``base_failed`` is the verdict of the base rules, ``kept`` that of all
-    rules. A NULL or blank text has no words and fails.
+    rules. ``broken_rule`` is the first broken one as the rules are listed, in
+    whatever order the cascade tried them. A NULL or blank text has no words and
+    fails. A column ``quality`` of ``docs`` is replaced.
     """
     order = rule_order(docs, MORE_RULES, text)
-    measured = docs.withColumn("_m", _with_measures(F.col(text), lambda m: F.struct(
+    rules = BASE_RULES | MORE_RULES
+    own = max(docs.columns, key=len) + "_measures"  # a name that no column has
+    measured = docs.withColumn(own, _with_measures(F.col(text), lambda m: F.struct(
         *(m[name].alias(name) for name in REPORTED))))
     # The other measures are computed where a rule asks for them.
     whole = F.coalesce(F.col(text), F.lit(""))
-    m = measures(whole, words_of(whole)) | {name: F.col("_m")[name] for name in REPORTED}
+    m = measures(whole, words_of(whole)) | {name: F.col(own)[name] for name in REPORTED}
     base_failed = too_short(m) | repeats_itself(m)
-    broken = first_broken(MORE_RULES, order, m)
-    return measured.withColumn("quality", F.struct(
+    return measured.withColumn("quality", _let(~base_failed & first_broken(MORE_RULES, order, m).isNull(), lambda kept: F.struct(
         m["n_words"].alias("n_words"), m["word_chars"].alias("word_chars"), m["n_symbols"].alias("n_symbols"),
         m["lines"]["repeated"].alias("n_dup_lines"), m["n_repeat_words"].alias("n_repeat_words"),
-        base_failed.alias("base_failed"), (~base_failed & broken.isNull()).alias("kept"),
-        broken.alias("broken_rule"))).drop("_m")
+        base_failed.alias("base_failed"), kept.alias("kept"),
+        F.when(~kept, first_broken(rules, list(rules), m)).alias("broken_rule")))).drop(own)
 
 
 def keep_good(docs: DataFrame, text: str = "text") -> DataFrame:
