@@ -1,32 +1,87 @@
-"""Token counts of whole documents without making their ids."""
+"""Token counts of whole documents without making their ids.
+
+The tokenizer never merges across certain spaces, so a text has as many tokens
+as its *pre-tokens*, the stretches between such spaces, have together. Every
+distinct pre-token of the corpus is encoded once and stored with its number of
+pieces. That table is joined to the documents' pre-token frequencies, and the
+pieces are summed.
+
+Natural text draws most of its pre-tokens from a small vocabulary. The most
+frequent ones are sent to the documents, so that only the rare rest is shuffled
+and no frequent word ends up in one task.
+"""
 
 from __future__ import annotations
 
+import functools
 import os
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import sentencepiece
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm.pretokens import piece_counts
+from starloom.session import work_root
 
 MAX_TOKENS = 4096
 
+#: Pre-tokens that are sent to the documents, and the most characters that one of them may have.
+FREQUENT = 100_000
+FREQUENT_LENGTH = 50
+
+
+@functools.lru_cache(maxsize=2)
+def _model(model_file: str) -> sentencepiece.SentencePieceProcessor:
+    """The worker's own copy of the model, kept from task to task."""
+    return sentencepiece.SentencePieceProcessor(model_file=model_file)
+
+
+def pretokens_of(text: Column) -> Column:
+    """Stretches of a text that are encoded independently, in order; none for NULL and empty texts.
+
+    A space belongs to the stretch after it, and the model puts one before the
+    text, so each stretch is given without its first space. Runs of spaces stay
+    with the word that follows them.
+    """
+    text = F.replace(text, F.lit("▁"), F.lit(" "))  # the model writes spaces as this character
+    runs = F.transform(F.regexp_extract_all(F.concat(F.lit(" "), text), F.lit(r" *[^ ]+| +\z"), F.lit(0)),
+                       lambda run: F.substring(run, 2, 2147483647))
+    odd = text.contains("  ") | text.startswith(" ") | text.endswith(" ")
+    return F.when(text == "", F.array().cast("array<string>")).when(odd, runs).otherwise(F.split(text, " "))
+
 
 def with_token_count(docs: DataFrame, model_file: str, text: str = "text", name: str = "n_tokens") -> DataFrame:
     """``docs`` with the number of tokens that the sentencepiece model at ``model_file`` gives each text.
 
-    Pieces are counted once per distinct pre-token and summed by each
-    document's pre-tokens. NULL and empty texts have none. The file must lie
-    at the same path on every machine.
+    NULL and empty texts have none. Equal texts are counted together, however
+    many rows have them. The file must lie at the same path on every machine.
     """
+    work_root(docs.sparkSession)
 
-    @F.pandas_udf("long")
-    def count(texts: pd.Series) -> pd.Series:
-        counter = piece_counts(model_file)
-        return pd.Series([counter.count(text) for text in texts], dtype="int64")
+    @F.pandas_udf("int")
+    def pieces(pretokens: pd.Series) -> pd.Series:
+        found = _model(model_file).encode(pretokens.tolist(), num_threads=1)
+        # Nothing but the space in front is one piece.
+        return pd.Series([len(ids) or 1 for ids in found], dtype="int32")
 
-    return docs.withColumn(name, count(F.col(text)))
+    digest = F.struct(F.xxhash64(text).alias("a"), F.xxhash64(F.lit(1), text).alias("b"))
+    used = docs.select(digest.alias("digest"), F.posexplode(pretokens_of(F.col(text))).alias("place", "pretoken"))
+    vocabulary = (used.groupBy("pretoken").agg(F.count(F.lit(1)).alias("n"))
+                  .withColumn("pieces", pieces("pretoken")).checkpoint())
+    frequent = F.broadcast(vocabulary.where(F.length("pretoken") <= FREQUENT_LENGTH).orderBy(F.desc("n"), "pretoken")
+                           .limit(FREQUENT).select("pretoken", "pieces").checkpoint())
+    # A row with the pieces of all frequent pre-tokens of a text, and one for each rare pre-token.
+    rare = F.when(F.col("pieces").isNull(), F.col("pretoken"))
+    counts = (used.join(frequent, "pretoken", "left").groupBy("digest", rare.alias("rare"))
+              .agg(F.sum("pieces").alias("known"), F.count(F.lit(1)).alias("n"), F.count_if(F.col("place") == 0).alias("copies")))
+    # Rows without a rare pre-token are spread by their text; they match nothing.
+    key = F.coalesce("rare", F.col("digest.a").cast("string"))
+    met = counts.withColumns({"pretoken": key, "is_rare": F.col("rare").isNotNull()}).join(
+        vocabulary.select("pretoken", "pieces", F.lit(True).alias("is_rare")), ["pretoken", "is_rare"], "left")
+    tokens = F.coalesce("known", F.col("n") * F.col("pieces"))
+    sums = met.groupBy("digest").agg((F.sum(tokens) / F.sum("copies")).cast("long").alias("_tokens"))
+    return (docs.withColumn("_digest", digest).join(sums, F.col("_digest") == F.col("digest"), "left")
+            .withColumn(name, F.coalesce("_tokens", F.lit(0))).select(*docs.columns, name))
 
 
 def document_token_counts(spark: SparkSession, root: str, model_file: str | None = None,

@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 from starloom.llm import (decontaminate, language, licenses, packing, quality, sharding, simhash, token_counts,
                           toxicity, urls)
 from starloom.llm.graph import connected_components
-from starloom.llm.pretokens import ByteLevelIds, PieceCounts
+from starloom.llm.pretokens import ByteLevelIds
 
 WORDS = "river stone cloud lamp green seven market violin paper winter orange table quiet engine".split()
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, leaks string, toxicity string, _m int"
@@ -70,6 +70,17 @@ def test_quality_counts_match_brute_force(odd_docs):
         assert not (row["base_failed"] and row["kept"])
 
 
+def test_quality_report_keeps_columns_and_names_the_first_listed_rule(odd_docs, monkeypatch):
+    reports = []
+    for order in (list(quality.MORE_RULES), list(quality.MORE_RULES)[::-1]):
+        monkeypatch.setattr(quality, "rule_order", lambda *args, order=order: order)
+        report = quality.quality_report(odd_docs)
+        assert report.columns == [*odd_docs.columns, "quality"]
+        reports.append({(row["text"], row["kept"], row["broken_rule"]) for row in report.select("text", "quality.*").collect()})
+    assert reports[0] == reports[1]
+    assert all(kept == (rule is None) for _, kept, rule in reports[0])
+
+
 def test_quality_report_measures_up_front_only_what_it_gives(odd_docs):
     report = quality.quality_report(odd_docs)
     assert "n_exclamations" not in report._jdf.queryExecution().optimizedPlan().toString()
@@ -184,16 +195,20 @@ def test_leaking_documents_are_dropped(spark, odd_docs):
     assert decontaminate.drop_leaks(odd_docs, benchmark.limit(0)).count() == odd_docs.count()
 
 
-def test_pretoken_lookups_equal_the_tokenizers():
+def test_pretoken_lookups_equal_the_tokenizers(spark):
     ids_file, piece_file = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
-    ids, pieces = ByteLevelIds(ids_file), PieceCounts(piece_file)
+    ids = ByteLevelIds(ids_file)
     whole, model = Tokenizer.from_file(ids_file), sentencepiece.SentencePieceProcessor(model_file=piece_file)
     parts = [" ", " ", "\n", "\t", "a", "É", "1", "▁", "'s", "<|endoftext|>", "<s>", "!", "\xa0", "word", "漢", "\x85"]
     chance = random.Random(0)
     texts = ["".join(chance.choices(parts, k=chance.randint(0, 14))) for _ in range(3000)]
-    for text in texts + [text or "" for text in odd_texts()]:
+    texts += [text or "" for text in odd_texts()]
+    for text in texts:
         assert ids.ids(text).tolist() == whole.encode(text, add_special_tokens=False).ids
-        assert pieces.count(text) == len(model.encode(text))
+    counted = token_counts.with_token_count(spark.createDataFrame([(text,) for text in texts], "text string"), piece_file).collect()
+    assert len(counted) == len(texts)
+    for row in counted:
+        assert row["n_tokens"] == len(model.encode(row["text"]))
 
 
 def test_packing_keeps_every_id_once(odd_docs):
@@ -348,8 +363,13 @@ def test_language_on_held_out_rows(spark, sf_small):
     assert language.letter_pairs("12 !?") is None and language.letter_pairs(None) is None
 
 
-def test_token_counts_of_odd_rows(odd_docs):
+@pytest.mark.parametrize("frequent", [token_counts.FREQUENT, 1])
+def test_token_counts_of_odd_rows(odd_docs, monkeypatch, frequent):
+    monkeypatch.setattr(token_counts, "FREQUENT", frequent)
     file = tokenizer_file("piece_bpe_32k.model")
     model = sentencepiece.SentencePieceProcessor(model_file=file)
-    for row in token_counts.with_token_count(odd_docs, file).collect():
+    counted = token_counts.with_token_count(odd_docs, file)
+    assert counted.columns == [*odd_docs.columns, "n_tokens"] and counted.count() == odd_docs.count()
+    assert token_counts.with_token_count(odd_docs.limit(0), file).count() == 0
+    for row in counted.collect():
         assert row["n_tokens"] == len(model.encode(row["text"] or ""))
