@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import functools
 import re
-from collections.abc import Hashable, Iterator
+from collections.abc import Callable, Hashable, Iterator
 
 import numpy as np
+import sentencepiece
 from tokenizers import Tokenizer
 
 #: Distinct pre-tokens a worker remembers before it starts afresh.
@@ -48,6 +49,46 @@ def codes_for(codes: _Codes, units: list[Hashable]) -> np.ndarray:
     return np.fromiter(map(codes.__getitem__, units), np.int64, len(units))
 
 
+class PieceCounts:
+    """Token counts of whole texts for a sentencepiece model whose pieces never continue past a word.
+
+    A space belongs to the pre-token after it, and the model puts one before
+    the text. Runs of spaces stay with the word that follows them.
+    """
+
+    _RUNS = re.compile(r" *[^ ]+| +$")
+
+    def __init__(self, model_file: str):
+        self._model = sentencepiece.SentencePieceProcessor(model_file=model_file)
+        self._forget()
+
+    def _forget(self) -> None:
+        self._codes = _Codes()
+        self._counts = np.ones(codes_for(self._codes, [""]).size, np.int64)  # a lone space is one piece
+        self._codes.new.clear()
+
+    def _pretokens(self, text: str) -> list[str]:
+        text = text.replace("▁", " ")  # the model writes spaces as this character
+        if "  " in text or text.startswith(" ") or text.endswith(" "):
+            return [run[1:] for run in self._RUNS.findall(" " + text)]
+        return text.split(" ")
+
+    def count(self, text: str | None) -> int:
+        if not text:
+            return 0
+        total = 0
+        for part in portions(text):
+            if len(self._codes) > REMEMBERED:
+                self._forget()
+            codes = codes_for(self._codes, self._pretokens(part))
+            if self._codes.new:
+                added = self._model.encode(self._codes.new, num_threads=1)
+                self._counts = _extended(self._counts, len(self._codes) - len(added), [len(ids) for ids in added])
+                self._codes.new.clear()
+            total += int(self._counts[codes].sum())
+        return total
+
+
 def _extended(array: np.ndarray, used: int, values: list[int] | np.ndarray) -> np.ndarray:
     """``array`` with ``values`` from position ``used`` on, grown by doubling."""
     need = used + len(values)
@@ -139,6 +180,12 @@ class ByteLevelIds:
         return np.concatenate(found)
 
 
+@functools.lru_cache(maxsize=2)
+def piece_counts(model_file: str) -> PieceCounts:
+    """The worker's own counter for ``model_file``, kept from task to task."""
+    return PieceCounts(model_file)
+
+
 @functools.lru_cache(maxsize=2)
 def byte_level_ids(tokenizer_file: str) -> ByteLevelIds:
     """The worker's own encoder for ``tokenizer_file``, kept from task to task."""
