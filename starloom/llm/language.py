@@ -18,10 +18,10 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.classification import LinearSVC
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starloom.llm.sampling import bounded_sample, held_out
+from starloom.llm.sampling import held_out
 
 #: Language codes by family; a language not named here is a family of its own.
 FAMILIES: dict[str, str] = {
@@ -30,8 +30,8 @@ FAMILIES: dict[str, str] = {
     **dict.fromkeys(("ru", "uk", "pl", "cs", "sk", "bg", "sr", "hr", "sl"), "slavic"),
 }
 UNDETERMINED = "und"
-#: Labelled documents that the machines are fitted on, at most.
-MAX_EXAMPLES = 3_000
+#: Labelled documents of each language that the machines are fitted on, at most.
+EXAMPLES_PER_LANGUAGE = 500
 
 CLASSES = 64
 SEGMENT = 1 << 20
@@ -107,17 +107,21 @@ class LanguageModel:
 
 
 def fit_languages(docs: DataFrame, families: Mapping[str, str] = FAMILIES,
-                  max_examples: int = MAX_EXAMPLES) -> LanguageModel:
-    """Learn from ``docs (doc_id, text, lang)``, at most ``max_examples`` of those not held out.
+                  per_language: int = EXAMPLES_PER_LANGUAGE) -> LanguageModel:
+    """Learn from ``docs (doc_id, text, lang)``, at most ``per_language`` rows of each language among those not held out.
 
-    Rows without a language or without a letter teach nothing. Without any
-    such row every text is undetermined.
+    So a language is learnt however small its share of the corpus. Rows without
+    a language or without a letter teach nothing. If no row teaches anything,
+    every text is undetermined.
     """
     pairs = F.pandas_udf(lambda texts: texts.map(lambda text: letter_pairs(text)), "array<double>")
     known = docs.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
-    chosen = F.broadcast(bounded_sample(known.select("doc_id"), "doc_id", max_examples).distinct())
+    # Of a language only the first rows of each task are shuffled.
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
+    chosen = F.broadcast(known.select("doc_id", "lang").withColumn("place", place)
+                         .where(F.col("place") <= per_language).select("doc_id", "lang").distinct())
     # Texts without a letter go after the checkpoint; before it, Spark would test every text of the corpus for one.
-    counted = known.select("doc_id", "text", "lang").join(chosen, "doc_id").select(
+    counted = known.select("doc_id", "text", "lang").join(chosen, ["doc_id", "lang"]).select(
         "lang", pairs("text").alias("pairs")).checkpoint()
     examples = (counted.where(F.col("pairs").isNotNull()).select("lang", array_to_vector("pairs").alias("features"))
                 .withColumn("family", F.col("lang")).replace(dict(families), subset=["family"]))

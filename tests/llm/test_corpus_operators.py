@@ -348,8 +348,17 @@ def test_language_on_held_out_rows(spark, sf_small):
     assert language.letter_pairs("12 !?") is None and language.letter_pairs(None) is None
 
 
+def test_a_rare_language_is_learnt(spark):
+    rows = [(k, prose(k, 30), "en") for k in range(900)] + [(k, f"zwrzyk {k} wkzyz krzw ywz", "pl") for k in range(900, 912)]
+    model = language.fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"), per_language=20)
+    assert model.predict("wkzyz zwrzyk")[0] == "pl" and model.predict("green river, quiet market")[0] == "en"
+
+
 def test_token_counts_of_odd_rows(odd_docs):
     file = tokenizer_file("piece_bpe_32k.model")
     model = sentencepiece.SentencePieceProcessor(model_file=file)
-    for row in token_counts.with_token_count(odd_docs, file).collect():
+    counted = token_counts.with_token_count(odd_docs, file)
+    assert counted.columns == [*odd_docs.columns, "n_tokens"] and counted.count() == odd_docs.count()
+    assert token_counts.with_token_count(odd_docs.limit(0), file).count() == 0
+    for row in counted.collect():
         assert row["n_tokens"] == len(model.encode(row["text"] or ""))
