@@ -116,10 +116,12 @@ def fit_languages(docs: DataFrame, families: Mapping[str, str] = FAMILIES,
     """
     pairs = F.pandas_udf(lambda texts: texts.map(lambda text: letter_pairs(text)), "array<double>")
     known = docs.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
-    # Of a language only the first rows of each task are shuffled.
+    # About twice the rows needed are drawn by hash before they are put in order, so no task gets a whole language.
+    share = 2 * per_language / F.col("count")
+    drawn = (known.select("doc_id", "lang").join(known.groupBy("lang").count(), "lang")
+             .where(F.xxhash64("doc_id") / 2.0 ** 64 + 0.5 <= share).select("doc_id", "lang").distinct())
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = F.broadcast(known.select("doc_id", "lang").withColumn("place", place)
-                         .where(F.col("place") <= per_language).select("doc_id", "lang").distinct())
+    chosen = F.broadcast(drawn.withColumn("place", place).where(F.col("place") <= per_language).select("doc_id", "lang"))
     # Texts without a letter go after the checkpoint; before it, Spark would test every text of the corpus for one.
     counted = known.select("doc_id", "text", "lang").join(chosen, ["doc_id", "lang"]).select(
         "lang", pairs("text").alias("pairs")).checkpoint()
