@@ -117,8 +117,9 @@ def fit_languages(docs: DataFrame, families: Mapping[str, str] = FAMILIES,
     pairs = F.pandas_udf(lambda texts: texts.map(lambda text: letter_pairs(text)), "array<double>")
     known = docs.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
     # About twice the rows needed are drawn by hash before they are put in order, so no task gets a whole language.
+    sizes = F.broadcast(known.groupBy("lang").count())  # one row for each language
     share = 2 * per_language / F.col("count")
-    drawn = (known.select("doc_id", "lang").join(known.groupBy("lang").count(), "lang")
+    drawn = (known.select("doc_id", "lang").join(sizes, "lang")
              .where(F.xxhash64("doc_id") / 2.0 ** 64 + 0.5 <= share).select("doc_id", "lang").distinct())
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
     chosen = F.broadcast(drawn.withColumn("place", place).where(F.col("place") <= per_language).select("doc_id", "lang"))
