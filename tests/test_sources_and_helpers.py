@@ -67,6 +67,16 @@ def test_partition_overwrite_modes(spark, tmp_path):
     assert [r.v for r in spark.read.parquet(path).collect()] == [4]
 
 
+def test_many_small_partition_folders_are_written_by_many_tasks(spark, tmp_path):
+    path = tmp_path / "t"
+    rows = spark.range(400).selectExpr("id AS v", "id % 40 AS p")
+    files.write_parquet(rows, str(path), partition_by=["p"], gather=True)
+    written = [file.name.split("-")[1] for file in path.glob("p=*/part-*.parquet")]
+    assert len(set(written)) > 1 and len(written) < 40 + len(set(written))
+    assert sorted(r.v for r in spark.read.parquet(str(path)).collect()) == list(range(400))
+
+
+
 def test_catalog_tables(spark, tmp_path):
     schema = T.StructType([T.StructField("id", T.IntegerType()), T.StructField("name", T.StringType()),
                            T.StructField("extra", T.StringType())])
