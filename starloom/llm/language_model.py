@@ -5,9 +5,10 @@ Words are counted over all learning documents. A recurrent network
 context and, as one more word, that a rarer word comes; which one follows from
 the counts. So every text has a probability, whatever words it holds.
 
-The network first learns from a bounded number of documents in one task. Then
-every partition carries on from there with its own share of the learning
-documents, and the networks are averaged, a few at a time.
+The network learns from every learning document. A bounded number of them, read
+in one task, gives all partitions a common start. Then every partition carries
+on from there with all of its learning documents, and the networks are averaged,
+a few at a time.
 
 Counts of frequent words, of which there is a bounded number, travel with the
 code. The rarer words of each document meet their counts in a join.
@@ -34,8 +35,6 @@ NETWORK_WORDS = 2_049
 HIDDEN = 32
 #: Documents of the first task that trains.
 FIRST_DOCUMENTS = 2_000
-#: One in so many learning documents trains the network after that. All of them are counted.
-TRAINING_SHARE = 16
 RATE = 0.05
 #: Words whose counts travel with the code.
 FREQUENT_WORDS = 200_000
@@ -166,8 +165,7 @@ def document_log_likelihoods(docs: DataFrame, learn: DataFrame, text: str = "tex
     network = recurrent.new_network(seen, HIDDEN)
     first = bounded_sample(learn.select(doc_id, text), doc_id, FIRST_DOCUMENTS).coalesce(1)
     network = _average(_train(first, text, ids, network, RATE), network)
-    share = learn.where(F.pmod(F.xxhash64(F.col(doc_id).cast("string")), F.lit(TRAINING_SHARE)) == 0)
-    network = _average(_train(share, text, ids, network, RATE), network)
+    network = _average(_train(learn, text, ids, network, RATE), network)
     network.squares = []
 
     of_all = total + 0.5 * (distinct + 1)

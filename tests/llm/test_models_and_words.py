@@ -67,6 +67,21 @@ def test_gradients_match_differences():
         assert full[array][place] == pytest.approx((more - less) / (2 * step), abs=2e-4)
 
 
+def test_the_network_learns_from_every_learning_document(spark, monkeypatch):
+    learnt, train = [], language_model._train
+
+    def watched(docs, *args):
+        learnt.append({r.doc_id for r in docs.select("doc_id").collect()})
+        return train(docs, *args)
+
+    monkeypatch.setattr(language_model, "FIRST_DOCUMENTS", 5)
+    monkeypatch.setattr(language_model, "_train", watched)
+    docs = spark.createDataFrame([(k, "a b c", "x", 1, "x") for k in range(60)], DOCS)
+    language_model.document_log_likelihoods(docs.limit(1), docs)
+    assert learnt[-1] == set(range(60))
+
+
+
 def test_word_counts_alone_match_brute_force_and_context_helps(spark, monkeypatch):
     monkeypatch.setattr(language_model, "FREQUENT_WORDS", 12)
     monkeypatch.setattr(language_model, "NETWORK_WORDS", 10)
