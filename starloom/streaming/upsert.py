@@ -30,6 +30,7 @@ from starloom.streaming.ingest import arriving_files
 #: Parts of one rank that are merged into one.
 FAN = 8
 FILE_ORDER = ["ts", "sessionId", "itemInSession"]
+LOG_COLUMNS = [*FILE_ORDER, "page", "userId", "firstName", "lastName", "gender", "level"]
 NAMES = ["first_name", "last_name", "gender"]
 #: A user's row in a part, with the first and last batch that it comes from.
 USER_STATES = T.StructType(
@@ -97,7 +98,8 @@ def upsert_users_by_file(spark: SparkSession, source: str, schema: T.StructType,
     def apply(batch: DataFrame, batch_id: int) -> None:
         written.extend(apply_file(spark, batch, batch_id, table))
 
-    stream = arriving_files(spark, source, schema, max_files_per_trigger=1)
+    # A batch is read with all columns of its stream, so the stream has only those that users need.
+    stream = arriving_files(spark, source, schema, max_files_per_trigger=1).select(*LOG_COLUMNS)
     query = (stream.writeStream.foreachBatch(apply)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()

@@ -11,6 +11,7 @@ import time
 from pyspark.sql import functions as F
 
 from starloom.sources.published import current_parts, read_published
+from starloom.streaming import upsert
 from starloom.streaming.deduplicate import store_events_once
 from starloom.streaming.ingest import ingest_activity_log, parse_access_files, read_ingested, read_parsed_requests
 from starloom.streaming.upsert import apply_file, current_users, upsert_users_by_file
@@ -134,3 +135,12 @@ def test_late_copies_are_stored_once_under_their_first_file(spark, tmp_path):
     run()
     stored = sorted((r.source_file, r.ts or 0) for r in read_published(spark, events, PLAY_LOG).collect())
     assert stored == [("f1", BASE), ("f1", BASE + 1), ("f2", BASE + DAY), ("f3", 0), ("f3", BASE + 9 * DAY)]
+
+
+def test_users_are_kept_from_the_columns_that_they_need(spark, tmp_path, monkeypatch):
+    landing, seen = str(tmp_path / "landing"), []
+    _land(spark, landing, "f1", [BASE], time.time() - 1000)
+    monkeypatch.setattr(upsert, "apply_file", lambda session, log, *args: seen.append(log.columns) or apply_file(session, log, *args))
+    upsert_users_by_file(spark, landing, PLAY_LOG, str(tmp_path / "users"), str(tmp_path / "ck"))
+    assert seen == [upsert.LOG_COLUMNS] and "userAgent" not in seen[0]
+    assert current_users(spark, str(tmp_path / "users")).count() == 1
