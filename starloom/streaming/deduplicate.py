@@ -33,11 +33,10 @@ def new_events(batch: DataFrame, stored: DataFrame, time: str = "ts", file: str
     for day in days:
         if day is not None:
             same_days |= (F.col(time) >= day * DAY_MS) & (F.col(time) < (day + 1) * DAY_MS)
-    digest = F.xxhash64(*columns)
-    known = stored.where(same_days).select(digest.alias("_digest"), *[F.col(c).alias(f"_{c}") for c in columns])
-    same = F.col("_own") == F.col("_digest")
-    for c in columns:
-        same &= F.col(c).eqNullSafe(F.col(f"_{c}"))
+    # One comparison of whole events: with one for each column, planning takes longer than the join.
+    digest, event = F.xxhash64(*columns), F.struct(*columns)
+    known = stored.where(same_days).select(digest.alias("_digest"), event.alias("_event"))
+    same = (F.col("_own") == F.col("_digest")) & event.eqNullSafe(F.col("_event"))
     return once.withColumn("_own", digest).join(known, same, "left_anti").drop("_own")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starloom.sources.published import current_parts, read_published
 from starloom.streaming import upsert
-from starloom.streaming.deduplicate import store_events_once
+from starloom.streaming.deduplicate import new_events, store_events_once
 from starloom.streaming.ingest import ingest_activity_log, parse_access_files, read_ingested, read_parsed_requests
 from starloom.streaming.upsert import apply_file, current_users, upsert_users_by_file
 from starloom.streaming.windows import plays_per_hour_stream
@@ -144,3 +144,12 @@ def test_users_are_kept_from_the_columns_that_they_need(spark, tmp_path, monkeyp
     upsert_users_by_file(spark, landing, PLAY_LOG, str(tmp_path / "users"), str(tmp_path / "ck"))
     assert seen == [upsert.LOG_COLUMNS] and "userAgent" not in seen[0]
     assert current_users(spark, str(tmp_path / "users")).count() == 1
+
+
+def test_whole_events_are_compared_at_once(spark):
+    log = spark.createDataFrame([(BASE, "1")], "ts long, userId string").selectExpr(
+        "*", *[f"CAST(NULL AS string) AS c{k}" for k in range(20)], "'f' AS source_file")
+    other = log.selectExpr("* EXCEPT (c19)", "'x' AS c19").select(*log.columns)
+    found = new_events(log, log.union(other))
+    assert found._jdf.queryExecution().analyzed().toString().count("<=>") == 1
+    assert found.count() == 0 and new_events(log, other).count() == 1
