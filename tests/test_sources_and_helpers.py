@@ -76,6 +76,11 @@ def test_many_small_partition_folders_are_written_by_many_tasks(spark, tmp_path)
     assert sorted(r.v for r in spark.read.parquet(str(path)).collect()) == list(range(400))
 
 
+def test_small_partition_folders_hold_one_file_each(spark, tmp_path):
+    rows = spark.createDataFrame([(k, f"p{k}") for k in range(5)], "v int, p string")
+    files.write_parquet(rows, str(tmp_path / "t"), partition_by=["p"], gather=True)
+    assert [len(list(folder.iterdir())) for folder in (tmp_path / "t").glob("p=*")] == [1] * 5
+
 
 def test_catalog_tables(spark, tmp_path):
     schema = T.StructType([T.StructField("id", T.IntegerType()), T.StructField("name", T.StringType()),
