@@ -84,9 +84,13 @@ def matched_plays(plays: DataFrame, catalog: DataFrame, match_duration: bool = F
 
 
 def join_catalog(plays: DataFrame, catalog: DataFrame, match_duration: bool = False) -> DataFrame:
-    """Inner join of plays to catalogue rows: a play matching k rows gives k rows."""
+    """Inner join of plays to catalogue rows: a play matching k rows gives k rows.
+
+    Tasks hold their share of the catalogue in memory and read the plays past it. Sorting plays instead would
+    gather all plays of a popular song in one task's memory.
+    """
     keys = _match_keys(match_duration)
-    cat = catalog.select("song_id", "artist_id", *[F.col(c).alias(f"_{p}") for p, c in keys])
+    cat = catalog.select("song_id", "artist_id", *[F.col(c).alias(f"_{p}") for p, c in keys]).hint("shuffle_hash")
     cond = None
     for p, _ in keys:
         c = F.col(p) == F.col(f"_{p}")

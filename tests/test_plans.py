@@ -74,3 +74,12 @@ def test_small_dimensions_are_sent_to_the_facts(spark, sf_small, tmp_path):
     assert [plan.count("BroadcastHashJoin") for plan in plans] == [1, 0]
     rounded = [sorted((r.year, r.brand, round(r.revenue, 2)) for r in df.collect()) for df in (small, large)]
     assert rounded[0] == rounded[1] and rounded[0]
+
+
+def test_plays_are_not_sorted_to_meet_the_catalogue(spark, sf_small):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(music_star.songplays_lake(read_table(spark, sf_small, "play_log"), read_table(spark, sf_small, "song_catalog")))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
