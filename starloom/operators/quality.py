@@ -122,7 +122,8 @@ def row_differences(left: DataFrame, right: DataFrame, columns: Sequence[str], l
             F.broadcast(unequal), "_bucket", "left_semi")
         return kept.select(*columns, F.lit(here).cast("bigint").alias("_l"), F.lit(1 - here).cast("bigint").alias("_r"))
 
-    return (counted(left, 1).unionAll(counted(right, 0)).groupBy(*columns)
+    # Hardly any rows are equal within a task, so they are dealt out before they are counted, not held until then.
+    return (counted(left, 1).unionAll(counted(right, 0)).repartition(*columns).groupBy(*columns)
             .agg(F.sum("_l").alias(left_rows), F.sum("_r").alias(right_rows))
             .where(F.col(left_rows) != F.col(right_rows)))
 

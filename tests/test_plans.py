@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import re
 
+from starloom.operators.quality import row_differences
 from starloom.plans import clickstream, music_star, reviews, ssb, weblogs
 from starloom.tables import read_table
 
@@ -83,3 +84,9 @@ def test_plays_are_not_sorted_to_meet_the_catalogue(spark, sf_small):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "ShuffledHashJoin" in plan and "Sort" not in plan
+
+
+def test_differing_rows_are_dealt_out_before_they_are_counted(spark):
+    rows = spark.range(5)
+    assert re.search(r"HashAggregate\(keys=\[id#\S+\], functions=\[partial_sum.*\n.*Exchange hashpartitioning\(id#",
+                     _plan(row_differences(rows, rows, ["id"])))
