@@ -30,8 +30,10 @@ PERSONAL = ("songplays", "users", "time")
 def store_star(log: DataFrame, catalog: DataFrame, star: str) -> dict[str, T.StructType]:
     """Store the five tables of the play star under ``star``, each replaced in one step; returns their schemas."""
     month = F.format_string("%s-%s", "year", "month")
+    # Writers sort their rows by month. Dealt out evenly, the plays of a popular song don't meet in one of them.
+    plays = songplays_lake(log, catalog).hint("rebalance", F.col("year"), F.col("month"))
     tables = {"songs": (dim_songs(catalog), None), "artists": (dim_artists(catalog), None), "users": (dim_users(log), None),
-              "time": (dim_time(log), month), "songplays": (songplays_lake(log, catalog), month)}
+              "time": (dim_time(log), month), "songplays": (plays, month)}
     for name, (rows, part) in tables.items():
         publish(log.sparkSession, f"{star}/{name}", stage(rows, f"{star}/{name}", part), only=True)
     return {name: rows.schema for name, (rows, _) in tables.items()}
