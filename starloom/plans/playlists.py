@@ -33,8 +33,9 @@ def _first(rows: DataFrame, key: str, order: list[Column], n: int) -> DataFrame:
 def _pair_counts(heard: DataFrame) -> DataFrame:
     """``(number, other, sessions)`` for songs that share a session, from either side."""
     others = heard.select(*SESSION, F.col("number").alias("other"))
-    counts = (heard.join(others, SESSION).where(F.col("number") < F.col("other"))
-              .groupBy("number", "other").agg(F.count(F.lit(1)).alias("sessions")))
+    # Most pairs are rare, so they are dealt out before they are counted, not held until then.
+    counts = (heard.join(others, SESSION).where(F.col("number") < F.col("other")).select("number", "other")
+              .repartition("number", "other").groupBy("number", "other").agg(F.count(F.lit(1)).alias("sessions")))
     sides = F.array(F.struct("number", "other"), F.struct(F.col("other").alias("number"), F.col("number").alias("other")))
     return counts.select("sessions", F.explode(sides).alias("pair")).select("pair.*", "sessions")
 

@@ -7,7 +7,7 @@ from __future__ import annotations
 import re
 
 from starloom.operators.quality import row_differences
-from starloom.plans import clickstream, music_star, reviews, ssb, weblogs
+from starloom.plans import clickstream, music_star, playlists, reviews, ssb, weblogs
 from starloom.tables import read_table
 
 
@@ -90,3 +90,9 @@ def test_differing_rows_are_dealt_out_before_they_are_counted(spark):
     rows = spark.range(5)
     assert re.search(r"HashAggregate\(keys=\[id#\S+\], functions=\[partial_sum.*\n.*Exchange hashpartitioning\(id#",
                      _plan(row_differences(rows, rows, ["id"])))
+
+
+def test_song_pairs_are_dealt_out_before_they_are_counted(spark):
+    heard = spark.createDataFrame([("7", 1, 1), ("7", 1, 2)], "userId string, sessionId long, number long")
+    assert re.search(r"HashAggregate\(keys=\[number#\S+, other#\S+\], functions=\[partial_count.*\n.*Exchange hashpartitioning\(number#",
+                     _plan(playlists._pair_counts(heard)))
