@@ -102,67 +102,83 @@ def windows(texts: Sequence[np.ndarray], lanes: int, steps: int = STEPS) -> Iter
         yield Window(*(np.ascontiguousarray(x[:live, at:at + steps].T) for x in (read, follows, starts, text)))
 
 
-def _run(net: Network, window: Window, state: np.ndarray, keep: list | None = None) -> np.ndarray:
-    """The state after each step, from ``state`` before the first."""
+def _given(net: Network, window: Window) -> np.ndarray:
+    """What the words read add to both gates and to the fresh state: ``(step, 3, lane, hidden)``."""
     enter, recur = net.weights[:2]
-    hidden = recur.shape[0]
-    out = np.empty((*window.read.shape, hidden), np.float32)
-    given = enter[window.read]
-    for t in range(len(out)):
-        if window.starts[t].any():
+    return np.ascontiguousarray(enter.reshape(len(enter), 3, len(recur))[window.read].transpose(0, 2, 1, 3))
+
+
+def _run(net: Network, window: Window, state: np.ndarray, given: np.ndarray | None = None) -> np.ndarray:
+    """The state after each step, from ``state`` before the first.
+
+    ``given`` comes from :func:`_given` and afterwards holds both gates and the fresh state of each step.
+    """
+    given = _given(net, window) if given is None else given
+    recur = net.weights[1]
+    recur = np.ascontiguousarray(recur.reshape(len(recur), 3, -1).transpose(1, 0, 2))
+    past = np.empty_like(given[0])
+    out = np.empty_like(given[:, 0])
+    for t, starts in enumerate(window.starts.any(axis=1).tolist()):
+        if starts:
             state = state * ~window.starts[t][:, None]
-        past = state @ recur
-        gates = given[t, :, :2 * hidden] + past[:, :2 * hidden]
+        np.matmul(state, recur, out=past)
+        gates, fresh = given[t, :2], given[t, 2]
+        gates += past[:2]
         # The logistic function, in place.
         np.negative(gates, out=gates)
         np.exp(gates, out=gates)
         gates += 1
         np.reciprocal(gates, out=gates)
-        take, reset = gates[:, :hidden], gates[:, hidden:]
-        fresh = reset * past[:, 2 * hidden:]
-        fresh += given[t, :, 2 * hidden:]
+        past[2] *= gates[1]
+        fresh += past[2]
         np.tanh(fresh, out=fresh)
-        if keep is not None:
-            keep.append((state, gates, fresh, past[:, 2 * hidden:]))
-        step = fresh - state
-        step *= take
-        state = state + step
-        out[t] = state
+        step = np.subtract(fresh, state, out=out[t])
+        step *= gates[0]
+        step += state
+        state = step
     return out
 
 
 def _shares(scores: np.ndarray) -> np.ndarray:
-    """Probabilities that go with each row of ``scores``, in the same memory."""
-    scores -= scores.max(axis=1, keepdims=True)
+    """Probabilities that go with each column of ``scores``, in the same memory."""
+    scores -= scores.max(axis=0)
     np.exp(scores, out=scores)
-    scores /= scores.sum(axis=1, keepdims=True)
+    scores /= scores.sum(axis=0)
     return scores
 
 
 def _log_share(scores: np.ndarray, place: np.ndarray) -> np.ndarray:
-    """Logarithm of the probability that goes with one place in each row of ``scores``."""
-    scores -= scores.max(axis=1, keepdims=True)
-    chosen = scores[np.arange(len(scores)), place]
+    """Logarithm of the probability that goes with one place in each column of ``scores``."""
+    scores -= scores.max(axis=0)
+    chosen = scores[place, np.arange(len(place))]
     np.exp(scores, out=scores)
-    return chosen - np.log(scores.sum(axis=1))
+    return chosen - np.log(scores.sum(axis=0))
+
+
+def _by_class(classes: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice]]]:
+    """The rows of all classes but that of ``RARE``, class by class, and where each class lies among them."""
+    rows = np.argsort(classes.astype(np.int16), kind="stable")
+    sizes = np.bincount(classes, minlength=1)
+    ends = np.cumsum(sizes) - sizes[0]
+    return rows[sizes[0]:], [(c, slice(ends[c - 1], ends[c])) for c in np.flatnonzero(sizes).tolist() if c]
 
 
-def _by_class(classes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each class but that of ``RARE`` with the rows that have it."""
-    order = np.argsort(classes, kind="stable")
-    found, first = np.unique(classes[order], return_index=True)
-    for c, rows in zip(found.tolist(), np.split(order, first[1:])):
-        if c:
-            yield c, rows
+def _word_scores(net: Network, states: np.ndarray, parts: list[tuple[int, slice]]) -> np.ndarray:
+    """How each word of its class scores after each state, a column for each state."""
+    to_word, word_bias = net.weights[4:]
+    scores = np.empty((CLASS_WORDS, len(states)), states.dtype)
+    for c, part in parts:
+        np.add(to_word[c] @ states[part].T, word_bias[c][:, None], out=scores[:, part])
+    return scores
 
 
 def _log_chances(net: Network, states: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """Natural logarithm of the probability of each id after each state."""
-    _, _, to_class, class_bias, to_word, word_bias = net.weights
+    to_class, class_bias = net.weights[2:4]
     classes = class_of(ids)
-    out = _log_share(states @ to_class.T + class_bias, classes)
-    for c, rows in _by_class(classes):
-        out[rows] += _log_share(states[rows] @ to_word[c].T + word_bias[c], (ids[rows] - 1) % CLASS_WORDS)
+    out = _log_share(to_class @ states.T + class_bias[:, None], classes)
+    rows, parts = _by_class(classes)
+    out[rows] += _log_share(_word_scores(net, states[rows], parts), (ids[rows] - 1) % CLASS_WORDS)
     return out
 
 
@@ -181,53 +197,88 @@ def log_likelihoods(net: Network, texts: Sequence[np.ndarray], lanes: int = 256)
     return out
 
 
+def _sums_by(keys: np.ndarray, rows: np.ndarray, few: int = 8) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``keys``, the most frequent first, and the sum of the ``rows`` of each.
+
+    Keys of up to ``few`` rows are summed side by side, the others one by one.
+    """
+    order = np.argsort(keys, kind="stable")
+    found, first, sizes = np.unique(keys[order], return_index=True, return_counts=True)
+    by_size = np.argsort(-sizes, kind="stable")
+    found, first, sizes = found[by_size], first[by_size], sizes[by_size]
+    rows = rows[order]
+    sums = rows[first]
+    many = int((sizes > few).sum())
+    for k, (at, size) in enumerate(zip(first[:many].tolist(), sizes[:many].tolist())):
+        np.add.reduce(rows[at:at + size], axis=0, out=sums[k])
+    for k in range(1, few):
+        more = int((sizes > k).sum())
+        sums[many:more] += rows[first[many:more] + k]
+    return found, sums
+
+
 def gradients(net: Network, window: Window, state: np.ndarray) -> tuple[list, np.ndarray]:
     """``(place, gradient)`` for each weight array or the parts of it that the window touches, and the last state.
 
     The gradient is that of the mean negative log probability.
     """
-    enter, recur, to_class, class_bias, to_word, word_bias = net.weights
-    hidden = recur.shape[0]
-    kept: list = []
-    states = _run(net, window, state, kept)
+    recur, to_class, class_bias, to_word = net.weights[1:5]
+    hidden = len(recur)
+    given = _given(net, window)
+    states = _run(net, window, state, given)
     real = window.text >= 0
     flat, ids = states[real], window.follows[real]
     share = np.float32(1 / max(len(ids), 1))
     classes = class_of(ids)
 
-    wrong = _shares(flat @ to_class.T + class_bias)
-    wrong[np.arange(len(ids)), classes] -= 1
+    wrong = _shares(to_class @ flat.T + class_bias[:, None])
+    wrong[classes, np.arange(len(ids))] -= 1
+    wrong *= share
+    found = [((2, slice(None)), wrong @ flat), ((3, slice(None)), wrong.sum(axis=1))]
+    back = wrong.T @ to_class
+    rows, parts = _by_class(classes)
+    of_rows = flat[rows]
+    wrong = _shares(_word_scores(net, of_rows, parts))
+    wrong[(ids[rows] - 1) % CLASS_WORDS, np.arange(len(rows))] -= 1
     wrong *= share
-    found = [((2, slice(None)), wrong.T @ flat), ((3, slice(None)), wrong.sum(axis=0))]
-    back = wrong @ to_class
-    for c, rows in _by_class(classes):
-        wrong = _shares(flat[rows] @ to_word[c].T + word_bias[c])
-        wrong[np.arange(len(rows)), (ids[rows] - 1) % CLASS_WORDS] -= 1
-        wrong *= share
-        found += [((4, c), wrong.T @ flat[rows]), ((5, c), wrong.sum(axis=0))]
-        back[rows] += wrong @ to_word[c]
+    at_word = np.empty((len(parts), *to_word.shape[1:]), to_word.dtype)
+    at_rows = np.empty_like(of_rows)
+    for k, (c, part) in enumerate(parts):
+        np.matmul(wrong[:, part], of_rows[part], out=at_word[k])
+        np.matmul(wrong[:, part].T, to_word[c], out=at_rows[part])
+    back[rows] += at_rows
+    if parts:
+        touched = [c for c, _ in parts]
+        found += [((4, touched), at_word), ((5, touched), np.add.reduceat(wrong, [part.start for _, part in parts], axis=1).T)]
 
     at_state = np.zeros_like(states)
     at_state[real] = back
-    at_given = np.empty((*states.shape[:2], 3 * hidden), np.float32)
-    at_past = np.empty_like(at_given)
-    carried = np.zeros_like(state)
+    entered = np.concatenate([state[None], states[:-1]])
+    entered[window.starts] = 0
+    take, reset, fresh = given[:, 0], given[:, 1], given[:, 2]
+    stay = 1 - take
+    into = take * (1 - fresh * fresh)
+    # How far each step's state moves with its gates and its fresh state; times the error, that is the error there.
+    at_past = np.empty((*states.shape[:2], 3, hidden), states.dtype)
+    at_past[:, :, 0] = (fresh - entered) * take * stay
+    by_past = into * reset
+    at_past[:, :, 1] = by_past * (1 - reset) * (entered @ recur[:, 2 * hidden:])
+    at_past[:, :, 2] = by_past
+    to_past = np.ascontiguousarray(recur.T)
+    starts = window.starts.any(axis=1).tolist()
     for t in range(len(states) - 1, -1, -1):
-        before, gates, fresh, past = kept[t]
-        take, reset = gates[:, :hidden], gates[:, hidden:]
-        at = at_state[t] + carried
-        into = at * take * (1 - fresh * fresh)
-        at_given[t, :, :hidden] = at * (fresh - before) * take * (1 - take)
-        at_given[t, :, hidden:2 * hidden] = into * past * reset * (1 - reset)
-        at_given[t, :, 2 * hidden:] = into
-        at_past[t] = at_given[t]
-        at_past[t, :, 2 * hidden:] *= reset
-        carried = (at * (1 - take) + at_past[t] @ recur.T) * ~window.starts[t][:, None]
-    entered = np.stack([k[0] for k in kept]).reshape(-1, hidden)
-    found.append(((1, slice(None)), entered.T @ at_past.reshape(-1, 3 * hidden)))
-    order = np.argsort(window.read, axis=None, kind="stable")
-    words, first = np.unique(window.read.ravel()[order], return_index=True)
-    found.append(((0, words), np.add.reduceat(at_given.reshape(-1, 3 * hidden)[order], first)))
+        at = at_state[t]
+        at_past[t] *= at[:, None]
+        if t:
+            carried = at_past[t].reshape(-1, 3 * hidden) @ to_past
+            carried += np.multiply(at, stay[t], out=stay[t])
+            if starts[t]:
+                carried[window.starts[t]] = 0
+            at_state[t - 1] += carried
+    found.append(((1, slice(None)), entered.reshape(-1, hidden).T @ at_past.reshape(-1, 3 * hidden)))
+    at_past[:, :, 2] = at_state * into
+    words, sums = _sums_by(window.read.ravel(), at_past.reshape(-1, 3 * hidden))
+    found.append(((0, words), sums))
     return found, states[-1]
 
 

@@ -67,6 +67,23 @@ def test_gradients_match_differences():
         assert full[array][place] == pytest.approx((more - less) / (2 * step), abs=2e-4)
 
 
+def test_rows_are_summed_by_key_however_often_it_occurs():
+    keys = np.array([7] * 30 + [3] * 9 + [5] * 8 + [0, 0, 2])
+    np.random.default_rng(5).shuffle(keys)
+    rows = np.random.default_rng(6).standard_normal((len(keys), 4))
+    found, sums = recurrent._sums_by(keys, rows)
+    assert found.tolist() == [7, 3, 5, 0, 2]
+    assert sums == pytest.approx(np.array([rows[keys == key].sum(axis=0) for key in found]))
+
+
+def test_network_learns_from_windows_of_rare_words_alone():
+    net = recurrent.new_network(np.array([50, 1, 20]), 4)
+    text = np.array([recurrent.RARE] * 100 + [recurrent.END], np.int32)
+    before = recurrent.log_likelihoods(net, [text])[0]
+    recurrent.learn(net, [text], 0.05)
+    assert recurrent.log_likelihoods(net, [text])[0] > before
+
+
 def test_the_network_learns_from_every_learning_document(spark, monkeypatch):
     learnt, train = [], language_model._train
 
